@@ -11,8 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlens.operators import appearances, quality, roster
-from matchlens.plans import reports
+from matchlens.plans import feedchecks, reports
+from matchlens.plans.loader import HEROES, load_run as run_loader, replay_snapshots, refresh_heroes, seed_store
+from matchlens.plans.loader import ensure_tables as ensure_store_tables
+from matchlens.plans.loader import sync_log as read_sync_log
+from matchlens.plans.loader import table_sizes
+from matchlens.plans.sync import MATCHES, late_rows, sync
+from matchlens.schemas import HERO_SCHEMA, MATCH_SCHEMA
+from matchlens.session import scratch_dir
+from matchlens.sources import feed
 from matchlens.sources.inputs import heroes_in, matches_in, responses_in, snapshots_in
+from matchlens.sources.store import KeyViolation
 
 CHOSEN_HERO = 14
 FIRST_MATCHES = 100_000
@@ -165,14 +174,11 @@ def high_water_mark(spark: SparkSession, folder: str) -> DataFrame:
 # stored tables into a fresh store under the checkpoint folder first.
 
 def _store(spark: SparkSession, folder: str, label: str):
-    from matchlens.plans.loader import seed_store
-    from matchlens.session import scratch_dir
 
     return seed_store(spark, scratch_dir(spark, label), matches_in(spark, folder), heroes_in(spark, folder))
 
 
 def _synced(spark: SparkSession, folder: str, label: str):
-    from matchlens.plans.sync import sync
 
     store = _store(spark, folder, label)
     result = sync(store, responses_in(spark, folder))
@@ -181,34 +187,23 @@ def _synced(spark: SparkSession, folder: str, label: str):
 
 def match_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Load the landed feed into the stored matches; the table afterwards."""
-    from matchlens.plans.sync import MATCHES
-    from matchlens.schemas import MATCH_SCHEMA
-
     store, _ = _synced(spark, folder, "match-sync")
     return store.read(MATCHES, MATCH_SCHEMA)
 
 
 def sync_log(spark: SparkSession, folder: str) -> DataFrame:
     """What the load did with each response: cursor, rows found and loaded, status."""
-    from matchlens.plans.loader import sync_log as read_log
-
     store, _ = _synced(spark, folder, "sync-log")
-    return read_log(store).select("response_id", "landed_at", "cursor", "matches", "loaded", "status")
+    return read_sync_log(store).select("response_id", "landed_at", "cursor", "matches", "loaded", "status")
 
 
 def late_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Qualifying feed rows never stored because their key was behind the cursor."""
-    from matchlens.plans.sync import MATCHES, late_rows
-    from matchlens.schemas import MATCH_SCHEMA
-
     store, result = _synced(spark, folder, "late-rows")
-    return late_rows(result.planned, store.read(MATCHES, MATCH_SCHEMA))
+    return late_rows(result.plan, store.read(MATCHES, MATCH_SCHEMA))
 
 
 def _after_sync(spark: SparkSession, folder: str, label: str):
-    from matchlens.plans.loader import HEROES
-    from matchlens.plans.sync import MATCHES
-    from matchlens.schemas import HERO_SCHEMA, MATCH_SCHEMA
 
     store, _ = _synced(spark, folder, label)
     return store.read(MATCHES, MATCH_SCHEMA), store.read(HEROES, HERO_SCHEMA)
@@ -232,16 +227,11 @@ def synergy_after_sync(spark: SparkSession, folder: str) -> DataFrame:
 
 def ensure_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Create the match and roster tables where absent; report their sizes."""
-    from matchlens.plans.loader import ensure_tables as ensure
-
-    return ensure(_store(spark, folder, "ensure-tables"))
+    return ensure_store_tables(_store(spark, folder, "ensure-tables"))
 
 
 def hero_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the stored roster by the latest snapshot; the roster afterwards."""
-    from matchlens.plans.loader import HEROES, refresh_heroes
-    from matchlens.schemas import HERO_SCHEMA
-
     store = _store(spark, folder, "hero-refresh")
     refresh_heroes(store, roster.latest_snapshot(snapshots_in(spark, folder)))
     return store.read(HEROES, HERO_SCHEMA)
@@ -249,10 +239,6 @@ def hero_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def hero_refresh_invalid(spark: SparkSession, folder: str) -> DataFrame:
     """Attempt a refresh from the broken snapshot 5; the roster is unchanged."""
-    from matchlens.plans.loader import HEROES, refresh_heroes
-    from matchlens.schemas import HERO_SCHEMA
-    from matchlens.sources.store import KeyViolation
-
     store = _store(spark, folder, "hero-refresh-invalid")
     try:
         refresh_heroes(store, roster.snapshot(snapshots_in(spark, folder), 5))
@@ -265,8 +251,6 @@ def hero_refresh_invalid(spark: SparkSession, folder: str) -> DataFrame:
 
 def hero_refresh_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Apply every snapshot in order, skipping invalid ones; one row per snapshot."""
-    from matchlens.plans.loader import replay_snapshots
-
     store = _store(spark, folder, "hero-refresh-replay")
     outcomes = replay_snapshots(store, snapshots_in(spark, folder))
     return spark.createDataFrame(
@@ -276,23 +260,15 @@ def hero_refresh_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_run(spark: SparkSession, folder: str) -> DataFrame:
     """Tables, roster refresh, match load; the two tables' sizes afterwards."""
-    from matchlens.plans.loader import load_run as run
-    from matchlens.plans.loader import table_sizes
-
     store = _store(spark, folder, "load-run")
-    run(store, snapshots_in(spark, folder), responses_in(spark, folder))
+    run_loader(store, snapshots_in(spark, folder), responses_in(spark, folder))
     return table_sizes(store)
 
 
 def report_after_load(spark: SparkSession, folder: str) -> DataFrame:
     """Per-name win rates on the refreshed roster after a full loader run."""
-    from matchlens.plans.loader import HEROES
-    from matchlens.plans.loader import load_run as run
-    from matchlens.plans.sync import MATCHES
-    from matchlens.schemas import HERO_SCHEMA, MATCH_SCHEMA
-
     store = _store(spark, folder, "report-after-load")
-    run(store, snapshots_in(spark, folder), responses_in(spark, folder))
+    run_loader(store, snapshots_in(spark, folder), responses_in(spark, folder))
     return reports.hero_win_rate(store.read(MATCHES, MATCH_SCHEMA), store.read(HEROES, HERO_SCHEMA))
 
 
@@ -300,30 +276,53 @@ def report_after_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def response_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Typed match rows of every usable response, with response and position."""
-    from matchlens.sources.feed import response_rows as rows
-
-    return rows(responses_in(spark, folder))
+    return feed.response_rows(responses_in(spark, folder))
 
 
 def response_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Responses without a usable rows array, with the reason."""
-    from matchlens.sources.feed import response_errors as errors
-
-    return errors(responses_in(spark, folder))
+    return feed.response_errors(responses_in(spark, folder))
 
 
 def duplicate_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Response ids landed more than once and whether the copies are identical."""
-    from matchlens.sources.feed import duplicate_responses as dups
-
-    return dups(responses_in(spark, folder))
+    return feed.duplicate_responses(responses_in(spark, folder))
 
 
 def qualifying_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Feed rows of the lobby type and game mode the loader keeps."""
-    from matchlens.sources.feed import qualifying_rows
-    from matchlens.sources.feed import response_rows as rows
-
-    return qualifying_rows(rows(responses_in(spark, folder))).select(
+    return feed.qualifying_rows(feed.response_rows(responses_in(spark, folder))).select(
         "response_id", "position", "match_id", "radiant_win", "radiant_team", "dire_team"
     )
+
+
+def feed_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Null, repeated and already stored keys among qualifying feed rows."""
+    return feedchecks.feed_key_violations(responses_in(spark, folder), matches_in(spark, folder))
+
+
+def feed_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed rows that restate a stored match with different values."""
+    return feedchecks.feed_corrections(responses_in(spark, folder), matches_in(spark, folder))
+
+
+def feed_page(spark: SparkSession, folder: str) -> DataFrame:
+    """The next page the loader would fetch: 100,000 smallest new keys."""
+    return feedchecks.feed_page(responses_in(spark, folder), matches_in(spark, folder))
+
+
+def feed_paging(spark: SparkSession, folder: str) -> DataFrame:
+    """Successive keyset pages over the feed from the stored maximum."""
+    return feedchecks.feed_paging(
+        responses_in(spark, folder), matches_in(spark, folder), partitions=spark.sparkContext.defaultParallelism
+    )
+
+
+def match_sync_paged(spark: SparkSession, folder: str) -> DataFrame:
+    """The catch-up loop, page by page; the stored table afterwards."""
+    store = _store(spark, folder, "match-sync-paged")
+    try:
+        feedchecks.paged_sync(store, responses_in(spark, folder), scratch_dir(spark, "paged-feed"))
+    except KeyViolation:
+        pass
+    return store.read(MATCHES, MATCH_SCHEMA)

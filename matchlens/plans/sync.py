@@ -11,12 +11,11 @@ Semantics, per response in landing order (``landed_at``, then
 * if two new rows share a key, or a value cannot be read as its type, the
   response loads nothing; otherwise all its new rows are appended.
 
-Plan: parse each response once (map-side), summarise it with array functions
-(no explode, no shuffle), run the cursor as a parallel scan over the
-summaries (:mod:`matchlens.operators.cursor`), then join the per-response
-outcome back and filter each response's rows array against its own cursor.
-The only wide operations are the de-duplication of twice-landed responses and
-that one join of two per-response tables.
+Plan: parse each response once and explode its elements (map-side, whole-stage
+code), summarise each response with two aggregates that reuse the clustering
+of the de-duplication, run the cursor as a parallel scan over the summaries
+(:mod:`matchlens.operators.cursor`), then join each element to its response's
+outcome and keep the qualifying keys above that response's own cursor.
 """
 
 from __future__ import annotations
@@ -27,9 +26,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlens.operators.cursor import ALWAYS, NEVER, scan
+from matchlens.operators.cursor import ALWAYS, LOADED, NEVER, scan
 from matchlens.schemas import MATCH_COLUMNS, MATCH_SCHEMA, SYNC_LOG_SCHEMA
-from matchlens.sources.feed import DEFAULT_GAME_MODE, DEFAULT_LOBBY_TYPE, typed_responses
+from matchlens.sources.feed import DEFAULT_GAME_MODE, DEFAULT_LOBBY_TYPE, elements, parsed_responses
 from matchlens.sources.store import TableStore
 
 MATCHES = "public_matches"
@@ -40,40 +39,39 @@ def _qualifies(x: Column, lobby_type: int, game_mode: int) -> Column:
     return F.coalesce((x["lobby_type"] == F.lit(lobby_type)) & (x["game_mode"] == F.lit(game_mode)), F.lit(False))
 
 
-def response_steps(typed: DataFrame, lobby_type: int = DEFAULT_LOBBY_TYPE,
+def _row_qualifies(lobby_type: int, game_mode: int) -> Column:
+    return F.coalesce(
+        (F.col("lobby_type") == F.lit(lobby_type)) & (F.col("game_mode") == F.lit(game_mode)), F.lit(False)
+    )
+
+
+def response_steps(meta: DataFrame, elems: DataFrame, lobby_type: int = DEFAULT_LOBBY_TYPE,
                    game_mode: int = DEFAULT_GAME_MODE) -> DataFrame:
     """One summary per response for the cursor scan.
 
     ``top`` is the largest qualifying key; ``guard`` the largest qualifying
     key given twice (``ALWAYS`` when a value is unreadable, ``NEVER`` when
-    nothing blocks the response).  Computed per response row with array
-    functions over its sorted keys.
+    nothing blocks the response).  Both aggregates group by ``response_id``
+    first, which the de-duplication already clustered on, so they add no
+    exchange.
     """
-    keys = F.array_sort(
-        F.transform(
-            F.filter("rows", lambda x: _qualifies(x, lobby_type, game_mode) & x["match_id"].isNotNull()),
-            lambda x: x["match_id"],
-        )
+    per_key = elems.groupBy("response_id", "match_id").agg(
+        F.count_if(_row_qualifies(lobby_type, game_mode)).alias("_q"),
+        F.bool_or("bad").alias("_bad"),
     )
-    with_keys = typed.select(
-        "response_id", "landed_at", "reason", keys.alias("_k"), F.exists("rows", lambda x: x["bad"]).alias("_bad")
+    keyed = F.col("match_id").isNotNull()
+    per_response = per_key.groupBy("response_id").agg(
+        F.max(F.when(keyed & (F.col("_q") > 0), F.col("match_id"))).alias("top"),
+        F.max(F.when(keyed & (F.col("_q") > 1), F.col("match_id"))).alias("_dup"),
+        F.bool_or("_bad").alias("_bad"),
     )
-    repeats = F.filter(
-        F.transform(
-            F.sequence(F.lit(2), F.greatest(F.size("_k"), F.lit(2))),
-            lambda i: F.when(
-                (i <= F.size("_k")) & (F.element_at("_k", i) == F.element_at("_k", i - 1)), F.element_at("_k", i)
-            ),
-        ),
-        lambda k: k.isNotNull(),
-    )
-    return with_keys.select(
+    return meta.join(per_response, "response_id", "left").select(
         "response_id",
         "landed_at",
         F.col("reason").isNull().alias("usable"),
-        F.array_max("_k").alias("top"),
+        "top",
         F.when(F.coalesce(F.col("_bad"), F.lit(False)), F.lit(ALWAYS))
-        .otherwise(F.coalesce(F.array_max(repeats), F.lit(NEVER)))
+        .otherwise(F.coalesce(F.col("_dup"), F.lit(NEVER)))
         .cast("long")
         .alias("guard"),
         F.col("reason").alias("why"),
@@ -85,52 +83,59 @@ def high_water_mark(matches: DataFrame) -> int:
     return int(matches.agg(F.coalesce(F.max("match_id"), F.lit(0).cast("long"))).first()[0])
 
 
-def plan_responses(typed: DataFrame, start: int, lobby_type: int = DEFAULT_LOBBY_TYPE,
-                   game_mode: int = DEFAULT_GAME_MODE) -> DataFrame:
-    """Each response with its outcome and ``new_rows``, the rows it appends.
-
-    Columns: ``response_id``, ``landed_at``, ``cursor``, ``matches``,
-    ``loaded``, ``status``, ``reason``, ``rows`` (all typed elements) and
-    ``new_rows``.
-    """
-    outcomes = scan(response_steps(typed, lobby_type, game_mode), start)
-    joined = typed.join(outcomes.withColumnRenamed("reason", "why"), "response_id")
-    new_rows = F.when(
-        F.col("status") == F.lit("loaded"),
-        F.filter(
-            "rows",
-            lambda x: _qualifies(x, lobby_type, game_mode) & (x["match_id"] > F.col("cursor")),
-        ),
-    )
-    return joined.select(
-        "response_id",
-        "landed_at",
-        "cursor",
-        F.when(F.col("rows").isNotNull(), F.size("rows")).cast("long").alias("matches"),
-        F.coalesce(F.size(new_rows), F.lit(0)).cast("long").alias("loaded"),
-        "status",
-        F.coalesce(F.col("reason"), F.col("why")).alias("reason"),
-        "rows",
-        new_rows.alias("new_rows"),
-    )
-
+@dataclass
+class SyncPlan:
+    """A planned load: per-response ``outcomes`` (with the ``cursor`` each
+    saw) and the typed ``elements`` of every usable response."""
+
+    meta: DataFrame
+    elements: DataFrame
+    outcomes: DataFrame
+    lobby_type: int = DEFAULT_LOBBY_TYPE
+    game_mode: int = DEFAULT_GAME_MODE
+
+    def new_rows(self) -> DataFrame:
+        """The match rows the load appends: qualifying rows of loaded
+        responses with a key above their response's cursor."""
+        loaded = self.outcomes.where(F.col("status") == F.lit(LOADED)).select("response_id", "cursor")
+        return self.elements.join(loaded, "response_id").where(
+            _row_qualifies(self.lobby_type, self.game_mode) & (F.col("match_id") > F.col("cursor"))
+        )
 
-def log_rows(planned: DataFrame) -> DataFrame:
-    """The sync log part of :func:`plan_responses`."""
-    return planned.select(*[f.name for f in SYNC_LOG_SCHEMA.fields])
+    def log(self) -> DataFrame:
+        """One sync log row per response."""
+        counts = self.new_rows().groupBy("response_id").agg(F.count(F.lit(1)).alias("_n"))
+        return (
+            self.meta.join(self.outcomes.withColumnRenamed("reason", "why"), "response_id")
+            .join(counts, "response_id", "left")
+            .select(
+                "response_id",
+                "landed_at",
+                "cursor",
+                "matches",
+                F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("loaded"),
+                "status",
+                F.coalesce(F.col("reason"), F.col("why")).alias("reason"),
+            )
+        )
 
 
-def loaded_rows(planned: DataFrame) -> DataFrame:
-    """The match rows :func:`plan_responses` appends."""
-    return planned.select(F.explode("new_rows").alias("m")).select(*[F.col(f"m.{c}").alias(c) for c in MATCH_COLUMNS])
+def plan_sync(responses: DataFrame, start: int, lobby_type: int = DEFAULT_LOBBY_TYPE,
+              game_mode: int = DEFAULT_GAME_MODE) -> SyncPlan:
+    """Parse ``responses`` once, run the cursor from ``start`` and return the
+    plan.  The parsed responses and their elements are checkpointed so the
+    rows that are checked are the rows that are written."""
+    parsed = parsed_responses(responses).checkpoint(eager=True)
+    meta = parsed.drop("_rows")
+    elems = elements(parsed).checkpoint(eager=True)
+    outcomes = scan(response_steps(meta, elems, lobby_type, game_mode), start).checkpoint(eager=True)
+    return SyncPlan(meta, elems, outcomes, lobby_type, game_mode)
 
 
 @dataclass
 class SyncResult:
     start: int
-    responses: int
-    loaded: int
-    planned: DataFrame
+    plan: SyncPlan
 
 
 def sync(store: TableStore, responses: DataFrame, lobby_type: int = DEFAULT_LOBBY_TYPE,
@@ -139,20 +144,19 @@ def sync(store: TableStore, responses: DataFrame, lobby_type: int = DEFAULT_LOBB
 
     Responses already in the store's sync log are skipped, so a rerun over
     the same responses adds nothing.  The new matches are published as one
-    commit, then the log entries as another.
+    commit, then the log entries as another, both under ``run_tag``; a tag
+    already committed is not written again.
     """
     store.ensure(MATCHES, MATCH_SCHEMA)
     store.ensure(SYNC_LOG, SYNC_LOG_SCHEMA)
     done = store.read(SYNC_LOG, SYNC_LOG_SCHEMA).select("response_id")
     fresh = responses.join(done, "response_id", "left_anti")
-    typed = typed_responses(fresh).checkpoint(eager=True)
     start = high_water_mark(store.read(MATCHES, MATCH_SCHEMA))
-    planned = plan_responses(typed, start, lobby_type, game_mode).checkpoint(eager=True)
+    plan = plan_sync(fresh, start, lobby_type, game_mode)
     tag = run_tag or uuid.uuid4().hex[:12]
-    store.append(MATCHES, loaded_rows(planned), tag=tag)
-    store.append(SYNC_LOG, log_rows(planned), tag=tag)
-    totals = planned.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("loaded"), F.lit(0)).alias("loaded")).first()
-    return SyncResult(start, int(totals["n"]), int(totals["loaded"]), planned)
+    store.append(MATCHES, plan.new_rows().select(*MATCH_COLUMNS), tag=tag)
+    store.append(SYNC_LOG, plan.log(), tag=tag)
+    return SyncResult(start, plan)
 
 
 def stored_among(stored: DataFrame, keys: DataFrame) -> DataFrame:
@@ -164,22 +168,19 @@ def stored_among(stored: DataFrame, keys: DataFrame) -> DataFrame:
     return stored.select("match_id").join(keys.select("match_id").distinct(), "match_id", "left_semi")
 
 
-def late_rows(planned: DataFrame, stored_after: DataFrame,
-              lobby_type: int = DEFAULT_LOBBY_TYPE, game_mode: int = DEFAULT_GAME_MODE) -> DataFrame:
+def late_rows(plan: SyncPlan, stored_after: DataFrame) -> DataFrame:
     """Qualifying rows of usable responses whose key was at or below the
     cursor their response saw and that never reached the table.
 
     Columns ``(response_id, position, match_id, cursor)``.  The table after
     the run contains the table before it, so one check covers both.
     """
-    rows = planned.where(F.col("rows").isNotNull()).select(
-        "response_id", "cursor", F.posexplode("rows").alias("position", "m")
+    late = (
+        plan.elements.where(_row_qualifies(plan.lobby_type, plan.game_mode) & F.col("match_id").isNotNull())
+        .join(plan.outcomes.select("response_id", "cursor"), "response_id")
+        .where(F.col("match_id") <= F.col("cursor"))
+        .select("response_id", "position", "match_id", "cursor")
     )
-    late = rows.where(
-        _qualifies(F.col("m"), lobby_type, game_mode)
-        & F.col("m.match_id").isNotNull()
-        & (F.col("m.match_id") <= F.col("cursor"))
-    ).select("response_id", "position", F.col("m.match_id").alias("match_id"), "cursor")
     return late.join(stored_among(stored_after, late), "match_id", "left_anti").select(
         "response_id", "position", "match_id", "cursor"
     )

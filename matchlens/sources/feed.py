@@ -63,8 +63,12 @@ def _present(e: Column, name: str) -> Column:
     return raw.isNotNull() & ~F.is_variant_null(raw)
 
 
-def _typed_element(e: Column) -> Column:
-    """One ``rows`` element as a struct of the ten match columns plus ``bad``."""
+def _typed_fields(e: Column) -> list[Column]:
+    """The ten match columns of one ``rows`` element plus ``bad``.
+
+    These are plain expressions over an exploded element, so they compile
+    into whole-stage code (array lambdas would be interpreted per element).
+    """
     fields, bad = [], F.lit(False)
     for name, sql_type in _SQL_TYPES.items():
         typed = F.try_variant_get(e, f"$.{name}", sql_type)
@@ -78,12 +82,12 @@ def _typed_element(e: Column) -> Column:
             typed_values = F.size(F.filter(typed, lambda x: x.isNotNull()))
             unreadable = unreadable | (typed.isNotNull() & (raw_values != typed_values))
         bad = bad | unreadable
-    return F.struct(*fields, bad.alias("bad"))
+    return fields + [bad.alias("bad")]
 
 
-def typed_responses(responses: DataFrame) -> DataFrame:
-    """Distinct responses with ``reason`` and ``rows``, an array of typed
-    match structs (null for an unusable body)."""
+def parsed_responses(responses: DataFrame) -> DataFrame:
+    """Distinct responses with ``reason``, ``matches`` (the length of ``rows``,
+    null for an unusable body) and the raw ``_rows`` variant array."""
     env = envelopes(distinct_responses(responses))
     return env.select(
         "response_id",
@@ -91,10 +95,19 @@ def typed_responses(responses: DataFrame) -> DataFrame:
         "after_id",
         "page_size",
         "reason",
-        F.transform("_rows", _typed_element).alias("rows"),
+        F.when(F.col("_rows").isNotNull(), F.size("_rows")).cast("long").alias("matches"),
+        "_rows",
     )
 
 
+def elements(parsed: DataFrame) -> DataFrame:
+    """One row per element of each usable response: ``response_id``,
+    ``position`` (0-based), the ten typed match columns and ``bad``."""
+    return parsed.where(F.col("reason").isNull()).select(
+        "response_id", F.posexplode("_rows").alias("position", "_e")
+    ).select("response_id", "position", *_typed_fields(F.col("_e")))
+
+
 def response_errors(responses: DataFrame) -> DataFrame:
     """``(response_id, landed_at, reason)`` for every unusable response."""
     return envelopes(distinct_responses(responses)).where(F.col("reason").isNotNull()).select(
@@ -102,18 +115,9 @@ def response_errors(responses: DataFrame) -> DataFrame:
     )
 
 
-def rows_of(typed: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per element of the usable responses of ``typed_responses``:
-    ``response_id``, ``position`` (0-based) and the ten match columns."""
-    keep = keep or []
-    return typed.where(F.col("reason").isNull()).select(
-        "response_id", *keep, F.posexplode("rows").alias("position", "m")
-    ).select("response_id", *keep, "position", *[F.col(f"m.{c}").alias(c) for c in _SQL_TYPES], F.col("m.bad").alias("bad"))
-
-
 def response_rows(responses: DataFrame) -> DataFrame:
     """Typed match rows of every usable response, with where each came from."""
-    return rows_of(typed_responses(responses)).drop("bad")
+    return elements(parsed_responses(responses)).drop("bad")
 
 
 def qualifies(lobby_type: int = DEFAULT_LOBBY_TYPE, game_mode: int = DEFAULT_GAME_MODE,

@@ -111,3 +111,73 @@ def match_sync(folder: str, responses=None, stored=None):
             entry["status"] = "empty"
         log.append(entry)
     return stored, log
+
+
+def response_rows(folder: str) -> list[dict]:
+    out = []
+    for r in responses_in_order(folder):
+        reason, rows = parse(r["body"])
+        if reason or rows == "bad":
+            continue
+        for pos, m in enumerate(rows):
+            out.append({"response_id": r["response_id"], "position": pos, **m})
+    return out
+
+
+def response_errors(folder: str) -> list[tuple]:
+    out = []
+    for r in responses_in_order(folder):
+        reason, _ = parse(r["body"])
+        if reason:
+            out.append((r["response_id"], r["landed_at"], reason))
+    return out
+
+
+def feed_key_violations(folder: str) -> list[tuple]:
+    from collections import Counter
+
+    stored = {m["match_id"] for m in load_table(folder, "public_matches")}
+    c = Counter(m["match_id"] for m in response_rows(folder) if qualifies(m))
+    out = []
+    for k, n in c.items():
+        if k is None:
+            out.append((None, "null", n))
+            continue
+        if n > 1:
+            out.append((k, "repeated", n))
+        if k in stored:
+            out.append((k, "stored", n))
+    return out
+
+
+def feed_corrections(folder: str) -> list[tuple]:
+    stored = {m["match_id"]: m for m in load_table(folder, "public_matches")}
+    out = []
+    for m in response_rows(folder):
+        s = stored.get(m["match_id"])
+        if s is None:
+            continue
+        changed = [f for f in FIELDS[1:] if (list(s[f]) if isinstance(s[f], (list, tuple)) else s[f]) != m[f]]
+        if changed:
+            out.append((m["response_id"], m["position"], m["match_id"], changed))
+    return out
+
+
+def distinct_feed(folder: str) -> list[tuple]:
+    seen = set()
+    for m in response_rows(folder):
+        if qualifies(m) and m["match_id"] is not None:
+            seen.add(tuple(tuple(m[f]) if isinstance(m[f], list) else m[f] for f in FIELDS))
+    return sorted(seen, key=lambda t: t[0])
+
+
+def late_feed_rows(folder: str) -> list[tuple]:
+    before = {m["match_id"] for m in load_table(folder, "public_matches")}
+    after, log = match_sync(folder)
+    cursor_of = {e["response_id"]: e["cursor"] for e in log}
+    out = []
+    for m in response_rows(folder):
+        c = cursor_of[m["response_id"]]
+        if qualifies(m) and m["match_id"] is not None and m["match_id"] <= c and m["match_id"] not in before and m["match_id"] not in after:
+            out.append((m["response_id"], m["position"], m["match_id"], c))
+    return out
