@@ -118,16 +118,45 @@ def pairs_above_threshold(matches: DataFrame, heroes: DataFrame, min_total: int
     return min_support(pair_match_count(matches, heroes), min_total)
 
 
-def synergy_by_id(matches: DataFrame, heroes: DataFrame, min_total: int) -> DataFrame:
-    """Synergy rows keyed by ids, before names are attached.
+def hero_match_count_from_counts(id_counts: DataFrame, heroes: DataFrame) -> DataFrame:
+    """``hero_match_count`` from per-id ``(id, total)`` partial counts, which
+    may hold several rows per id (one per increment)."""
+    per_id = id_counts.groupBy("id").agg(F.sum("total").alias("total"))
+    return per_id.join(_names(heroes), "id").groupBy("localized_name").agg(F.sum("total").alias("Count"))
+
+
+def hero_win_rate_from_counts(id_counts: DataFrame, heroes: DataFrame) -> DataFrame:
+    """``hero_win_rate`` from per-id ``(id, wins, total)`` partial counts.
+
+    Rates come from the summed counts, never from averaged rates.
+    """
+    per_id = id_counts.groupBy("id").agg(F.sum("wins").alias("wins"), F.sum("total").alias("total"))
+    by_name = per_id.join(_names(heroes), "id").groupBy("localized_name").agg(
+        F.sum("wins").alias("Wins"), F.sum("total").alias("Total")
+    )
+    return by_name.select(
+        "localized_name",
+        "Wins",
+        (F.col("Total") - F.col("Wins")).alias("Losses"),
+        "Total",
+        win_percent("Wins", "Total").alias("Win_Rate"),
+    ).orderBy(F.desc("Win_Rate"), F.asc("localized_name"))
+
+
+def synergy_from_counts(id_counts: DataFrame, pair_counts: DataFrame, heroes: DataFrame,
+                        min_total: int) -> DataFrame:
+    """Synergy rows keyed by ids from per-id ``(id, wins, total)`` and per-pair
+    ``(id1, id2, wins, total)`` counts (several rows per key allowed).
 
-    Hero rates use every match of the input, pair rates only the pairs above
-    the threshold; both sides of each pair must be in the roster.
+    Hero rates use every match counted, pair rates only the pairs above the
+    threshold; both members of a pair must be in the roster.
     """
-    hero_rates = hero_outcome_counts(matches, heroes).select(
+    per_id = id_counts.groupBy("id").agg(F.sum("wins").alias("wins"), F.sum("total").alias("total"))
+    hero_rates = per_id.join(_names(heroes), "id").select(
         "id", "localized_name", win_percent("wins", "total").alias("rate")
     )
-    pairs = min_support(pair_outcome_counts(matches), min_total).select(
+    per_pair = pair_counts.groupBy("id1", "id2").agg(F.sum("wins").alias("wins"), F.sum("total").alias("total"))
+    pairs = min_support(per_pair, min_total).select(
         "id1", "id2", win_percent("wins", "total").alias("pair_win_rate"), "total"
     )
     h1 = hero_rates.select(F.col("id").alias("id1"), F.col("localized_name").alias("hero1"), F.col("rate").alias("hero1_win_rate"))
@@ -145,3 +174,8 @@ def synergy_by_id(matches: DataFrame, heroes: DataFrame, min_total: int) -> Data
         synergy("pair_win_rate", "hero1_win_rate", "hero2_win_rate").alias("synergy"),
         "total",
     )
+
+
+def synergy_by_id(matches: DataFrame, heroes: DataFrame, min_total: int) -> DataFrame:
+    """Synergy rows keyed by ids, before names are attached."""
+    return synergy_from_counts(id_outcome_counts(matches), pair_outcome_counts(matches), heroes, min_total)

@@ -92,6 +92,13 @@ class TableStore:
             raise FileNotFoundError(f"table {name!r} does not exist in {self.root}")
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def read_tag(self, name: str, tag: str, schema: StructType) -> DataFrame:
+        """Only the rows one tagged commit added."""
+        paths = [v.path for v in self.versions(name) if v.tag == tag]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     # Writing.
 
     def ensure(self, name: str, schema: StructType) -> bool:
