@@ -159,6 +159,25 @@ def sync(store: TableStore, responses: DataFrame, lobby_type: int = DEFAULT_LOBB
     return SyncResult(start, plan)
 
 
+def sync_rows(store: TableStore, rows: DataFrame, lobby_type: int = DEFAULT_LOBBY_TYPE,
+              game_mode: int = DEFAULT_GAME_MODE) -> int:
+    """Append the qualifying ``rows`` above the stored maximum, all or nothing.
+
+    The form of the load for a feed that is already a table of match rows.
+    The batch's keys are checked on the staged copy (no null, none twice,
+    none stored); a violation raises and writes nothing.  Returns the number
+    of rows appended.
+    """
+    store.ensure(MATCHES, MATCH_SCHEMA)
+    cursor = high_water_mark(store.read(MATCHES, MATCH_SCHEMA))
+    new = rows.where(_row_qualifies(lobby_type, game_mode) & (F.col("match_id") > F.lit(cursor))).select(*MATCH_COLUMNS)
+    staged = new.checkpoint(eager=True)
+    count = staged.count()
+    if count:
+        store.append(MATCHES, staged, key="match_id", schema=MATCH_SCHEMA)
+    return count
+
+
 def stored_among(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The ``match_id`` values of ``keys`` that ``stored`` holds.
 
