@@ -8,6 +8,8 @@ checkpoint folder and change that copy, never the input folder.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlens.operators import appearances, quality, roster
@@ -23,6 +25,8 @@ from matchlens.sources import feed
 from matchlens.sources.inputs import heroes_in, matches_in, responses_in, snapshots_in
 from matchlens.sources.store import KeyViolation
 
+log = logging.getLogger(__name__)
+
 CHOSEN_HERO = 14
 FIRST_MATCHES = 100_000
 
@@ -231,9 +235,15 @@ def ensure_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hero_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace the stored roster by the latest snapshot; the roster afterwards."""
+    """Replace the stored roster by the latest snapshot; the roster afterwards.
+
+    An invalid snapshot is reported and leaves the roster as it was.
+    """
     store = _store(spark, folder, "hero-refresh")
-    refresh_heroes(store, roster.latest_snapshot(snapshots_in(spark, folder)))
+    try:
+        refresh_heroes(store, roster.latest_snapshot(snapshots_in(spark, folder)))
+    except KeyViolation as problem:
+        log.warning("roster refresh failed: %s", problem)
     return store.read(HEROES, HERO_SCHEMA)
 
 
@@ -242,8 +252,8 @@ def hero_refresh_invalid(spark: SparkSession, folder: str) -> DataFrame:
     store = _store(spark, folder, "hero-refresh-invalid")
     try:
         refresh_heroes(store, roster.snapshot(snapshots_in(spark, folder), 5))
-    except KeyViolation:
-        pass
+    except KeyViolation as problem:
+        log.warning("roster refresh failed: %s", problem)
     else:
         raise AssertionError("snapshot 5 was accepted")
     return store.read(HEROES, HERO_SCHEMA)
@@ -323,6 +333,6 @@ def match_sync_paged(spark: SparkSession, folder: str) -> DataFrame:
     store = _store(spark, folder, "match-sync-paged")
     try:
         feedchecks.paged_sync(store, responses_in(spark, folder), scratch_dir(spark, "paged-feed"))
-    except KeyViolation:
-        pass
+    except KeyViolation as problem:
+        log.warning("paged load stopped: %s", problem)
     return store.read(MATCHES, MATCH_SCHEMA)
