@@ -22,7 +22,7 @@ DEFAULT_FINAL_ROWS = 200_000
 
 @dataclass(frozen=True)
 class KeyCut:
-    """The ``k`` smallest rows are those with ``key < below`` plus ``at_count``
+    """The ``k`` smallest rows are those with ``key < at`` plus ``at_count``
     rows with ``key == at``.  ``at`` is None when the input has at most ``k``
     rows with a non-null key (then every such row is among the smallest)."""
 
@@ -79,6 +79,10 @@ def smallest_rows(df: DataFrame, key: str, k: int, tie_order: list[str] | None =
     if cut.at_count == 0:
         return below
     ties = present.where(F.col(key) == F.lit(cut.at))
+    if ties.count() == cut.at_count:
+        # Every row of the boundary key is taken (always so for a unique
+        # key): the result is a plain range predicate.
+        return present.where(F.col(key) <= F.lit(cut.at))
     order = tie_order or [c for c in df.columns if c != key]
     ordered_ties = ties.orderBy(*[F.asc_nulls_first(c) for c in order]).limit(cut.at_count)
     return below.unionByName(ordered_ties)
