@@ -1,12 +1,11 @@
 """Column expressions: team sets, pairs and rate arithmetic."""
 
 from matchlens.functions.rates import expected_rate, synergy, win_percent
-from matchlens.functions.teams import contains, match_pairs, members, no_ids, team_pairs, winners
+from matchlens.functions.teams import contains, members, no_ids, team_pairs, winners
 
 __all__ = [
     "contains",
     "expected_rate",
-    "match_pairs",
     "members",
     "no_ids",
     "synergy",

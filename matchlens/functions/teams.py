@@ -21,7 +21,7 @@ def no_ids() -> Column:
 def members(team: Column | str) -> Column:
     """Distinct non-null ids of a team; an empty array for a null team."""
     team = F.col(team) if isinstance(team, str) else team
-    return F.array_distinct(F.filter(F.coalesce(team, no_ids()), lambda x: x.isNotNull()))
+    return F.array_distinct(F.array_compact(F.coalesce(team, no_ids())))
 
 
 def winners(radiant_win: Column | str, radiant: Column | str, dire: Column | str) -> Column:
@@ -60,16 +60,3 @@ def team_pairs(team: Column) -> Column:
             ),
         )
     )
-
-
-def match_pairs(radiant: Column, dire: Column) -> Column:
-    """Teammate pairs of one match, each pair once.
-
-    A pair that played together on both sides is kept from the radiant side
-    only; two heroes on opposite sides never pair.
-    """
-    dire_only = F.filter(
-        team_pairs(dire),
-        lambda p: ~(F.array_contains(radiant, p["id1"]) & F.array_contains(radiant, p["id2"])),
-    )
-    return F.concat(team_pairs(radiant), dire_only)

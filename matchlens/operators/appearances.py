@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlens.functions.teams import contains, match_pairs, members, winners
+from matchlens.functions.teams import contains, members, winners
 
 
 def team_sets(matches: DataFrame) -> DataFrame:
@@ -48,18 +48,25 @@ def member_outcomes(matches: DataFrame) -> DataFrame:
 def pair_outcomes(matches: DataFrame) -> DataFrame:
     """One row per match and teammate pair ``id1 < id2``, with ``win``.
 
-    A pair together on both sides counts once; opponents never pair.  The
-    pair's result is the result of ``id1``.
+    Each side's member set is exploded twice and ``id1 < id2`` kept; a dire
+    pair whose two members are also both radiant was already counted from the
+    radiant side, so a pair together on both sides counts once and opponents
+    never pair.  The pair's result is the result of ``id1``.  Generators and
+    filters here compile into whole-stage code; the work per match is bounded
+    by its team sizes.
     """
-    t = team_sets(matches).select(
-        "match_id", winners("radiant_win", "r", "d").alias("w"), match_pairs(F.col("r"), F.col("d")).alias("pairs")
-    )
-    return t.select("match_id", "w", F.explode("pairs").alias("p")).select(
+    sides = team_sets(matches).select(
         "match_id",
-        F.col("p.id1").alias("id1"),
-        F.col("p.id2").alias("id2"),
-        F.array_contains("w", F.col("p.id1")).alias("win"),
+        winners("radiant_win", "r", "d").alias("w"),
+        "r",
+        F.posexplode(F.array("r", "d")).alias("side", "team"),
+    )
+    firsts = sides.select("match_id", "w", "r", "side", "team", F.explode("team").alias("id1"))
+    pairs = firsts.select("match_id", "w", "r", "side", "id1", F.explode("team").alias("id2")).where(
+        F.col("id1") < F.col("id2")
     )
+    fresh = (F.col("side") == 0) | ~(F.array_contains("r", F.col("id1")) & F.array_contains("r", F.col("id2")))
+    return pairs.where(fresh).select("match_id", "id1", "id2", F.array_contains("w", F.col("id1")).alias("win"))
 
 
 def _label(win: str = "win"):

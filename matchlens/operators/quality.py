@@ -35,10 +35,10 @@ def _shape_flags(matches: DataFrame) -> DataFrame:
     mr, md = members(r), members(d)
 
     def has_null(team):
-        return F.coalesce(F.exists(team, lambda x: x.isNull()), F.lit(False))
+        return F.coalesce(F.size(team) != F.size(F.array_compact(team)), F.lit(False))
 
     def repeats(team):
-        present = F.filter(team, lambda x: x.isNotNull())
+        present = F.array_compact(team)
         return F.coalesce(F.size(present) != F.size(F.array_distinct(present)), F.lit(False))
 
     def odd(team):
@@ -70,7 +70,7 @@ def team_anomalies(matches: DataFrame, heroes: DataFrame) -> DataFrame:
     rows = collect_if_small(heroes.where(F.col("id").isNotNull()).select("id").distinct(), ROSTER_LIMIT)
     if rows is not None:
         known = F.array(*[F.lit(r["id"]) for r in rows]).cast("array<int>") if rows else F.array().cast("array<int>")
-        flagged = flags.withColumn("unknown_id", F.exists("_ids", lambda x: ~F.array_contains(known, x)))
+        flagged = flags.withColumn("unknown_id", F.size(F.array_except("_ids", known)) > 0)
     else:
         ids = heroes.select(F.col("id").alias("_id"), F.lit(True).alias("_known")).distinct()
         unknown = (
