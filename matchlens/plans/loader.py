@@ -28,7 +28,7 @@ def ensure_tables(store: TableStore) -> DataFrame:
     Returns ``(table, row_count, columns)`` for both tables afterwards.
     """
     for name, schema in DECLARED.items():
-        store.ensure(name, schema)
+        store.ensure(name, schema, key_stats="match_id" if name == MATCHES else None)
     spark = store.spark
     rows = []
     for name, schema in DECLARED.items():
@@ -40,7 +40,7 @@ def ensure_tables(store: TableStore) -> DataFrame:
 def seed_store(spark: SparkSession, root: str, matches: DataFrame, heroes: DataFrame) -> TableStore:
     """A store at ``root`` whose tables start as copies of the given ones."""
     store = TableStore(spark, root)
-    store.replace(MATCHES, matches.select(*[f.name for f in MATCH_SCHEMA.fields]))
+    store.replace(MATCHES, matches.select(*[f.name for f in MATCH_SCHEMA.fields]), key_stats="match_id")
     store.replace(HEROES, heroes.select(*HERO_COLUMNS))
     return store
 
@@ -101,7 +101,7 @@ def load_run(store: TableStore, snapshots: DataFrame, responses: DataFrame) -> L
     A rejected roster keeps the old one and the match load still runs.
     """
     for name, schema in DECLARED.items():
-        store.ensure(name, schema)
+        store.ensure(name, schema, key_stats="match_id" if name == MATCHES else None)
     latest = snapshots.agg(F.max("snapshot_id")).first()[0]
     refreshed = False
     if latest is not None:

@@ -83,6 +83,12 @@ def high_water_mark(matches: DataFrame) -> int:
     return int(matches.agg(F.coalesce(F.max("match_id"), F.lit(0).cast("long"))).first()[0])
 
 
+def store_cursor(store: TableStore) -> int:
+    """The load cursor of a store's match table, from its commit records."""
+    top = store.key_max(MATCHES, "match_id")
+    return 0 if top is None else int(top)
+
+
 @dataclass
 class SyncPlan:
     """A planned load: per-response ``outcomes`` (with the ``cursor`` each
@@ -147,14 +153,14 @@ def sync(store: TableStore, responses: DataFrame, lobby_type: int = DEFAULT_LOBB
     commit, then the log entries as another, both under ``run_tag``; a tag
     already committed is not written again.
     """
-    store.ensure(MATCHES, MATCH_SCHEMA)
+    store.ensure(MATCHES, MATCH_SCHEMA, key_stats="match_id")
     store.ensure(SYNC_LOG, SYNC_LOG_SCHEMA)
     done = store.read(SYNC_LOG, SYNC_LOG_SCHEMA).select("response_id")
     fresh = responses.join(done, "response_id", "left_anti")
-    start = high_water_mark(store.read(MATCHES, MATCH_SCHEMA))
+    start = store_cursor(store)
     plan = plan_sync(fresh, start, lobby_type, game_mode)
     tag = run_tag or uuid.uuid4().hex[:12]
-    store.append(MATCHES, plan.new_rows().select(*MATCH_COLUMNS), tag=tag)
+    store.append(MATCHES, plan.new_rows().select(*MATCH_COLUMNS), tag=tag, key_stats="match_id")
     store.append(SYNC_LOG, plan.log(), tag=tag)
     return SyncResult(start, plan)
 
@@ -168,13 +174,13 @@ def sync_rows(store: TableStore, rows: DataFrame, lobby_type: int = DEFAULT_LOBB
     none stored); a violation raises and writes nothing.  Returns the number
     of rows appended.
     """
-    store.ensure(MATCHES, MATCH_SCHEMA)
-    cursor = high_water_mark(store.read(MATCHES, MATCH_SCHEMA))
+    store.ensure(MATCHES, MATCH_SCHEMA, key_stats="match_id")
+    cursor = store_cursor(store)
     new = rows.where(_row_qualifies(lobby_type, game_mode) & (F.col("match_id") > F.lit(cursor))).select(*MATCH_COLUMNS)
     staged = new.checkpoint(eager=True)
     count = staged.count()
     if count:
-        store.append(MATCHES, staged, key="match_id", schema=MATCH_SCHEMA)
+        store.append(MATCHES, staged, key="match_id", schema=MATCH_SCHEMA, key_stats="match_id")
     return count
 
 

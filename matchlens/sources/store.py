@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_VERSION = re.compile(r"^v(\d{12})-(base|append)-([A-Za-z0-9_.=-]+)$")
+_VERSION = re.compile(r"^v(\d{12})-(base|append)-([A-Za-z0-9_.=-]+?)(?:~(-?\d+|none))?$")
 
 
 class KeyViolation(ValueError):
@@ -42,6 +42,8 @@ class Version:
     kind: str
     tag: str
     path: str
+    key_max: int | None = None
+    has_key_max: bool = False
 
 
 class TableStore:
@@ -68,7 +70,11 @@ class TableStore:
             base = status.getPath().getName()
             m = _VERSION.match(base)
             if m and status.isDirectory():
-                found.append(Version(int(m.group(1)), m.group(2), m.group(3), status.getPath().toString()))
+                stat = m.group(4)
+                found.append(Version(
+                    int(m.group(1)), m.group(2), m.group(3), status.getPath().toString(),
+                    None if stat in (None, "none") else int(stat), stat is not None,
+                ))
         return sorted(found, key=lambda v: v.seq)
 
     def live_versions(self, name: str) -> list[Version]:
@@ -99,18 +105,32 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def key_max(self, name: str, key: str) -> int | None:
+        """The largest ``key`` in the table, from the maxima recorded with
+        each commit; a scan of the column only if some commit lacks one.
+        None for an empty table."""
+        live = self.live_versions(name)
+        if live and all(v.has_key_max for v in live):
+            values = [v.key_max for v in live if v.key_max is not None]
+            return max(values) if values else None
+        return self.read_columns(name, key).agg(F.max(key)).first()[0]
+
+    def read_columns(self, name: str, *columns: str) -> DataFrame:
+        paths = [v.path for v in self.live_versions(name)]
+        return self.spark.read.parquet(*paths).select(*columns)
+
     # Writing.
 
-    def ensure(self, name: str, schema: StructType) -> bool:
+    def ensure(self, name: str, schema: StructType, key_stats: str | None = None) -> bool:
         """Create ``name`` empty with ``schema`` if absent; True if created."""
         if self.exists(name):
             return False
         empty = self.spark.createDataFrame([], schema)
-        self._commit(name, empty, "base", "created")
+        self._commit(name, empty, "base", "created", key_stats=key_stats)
         return True
 
     def append(self, name: str, rows: DataFrame, tag: str | None = None, key: str | None = None,
-               schema: StructType | None = None) -> bool:
+               schema: StructType | None = None, key_stats: str | None = None) -> bool:
         """Add ``rows`` in one commit; False if ``tag`` was committed before.
 
         With ``key``, the staged rows are checked first: no null key, no key
@@ -123,37 +143,46 @@ class TableStore:
         if key is not None:
             def check(staged: DataFrame) -> None:
                 self._check_keys(name, staged, key, schema or staged.schema)
-        self._commit(name, rows, "append", tag, check)
+        self._commit(name, rows, "append", tag, check, key_stats)
         return True
 
-    def replace(self, name: str, rows: DataFrame, check=None) -> None:
+    def replace(self, name: str, rows: DataFrame, check=None, key_stats: str | None = None) -> None:
         """Make ``rows`` the whole table in one commit.
 
         ``check(staged)`` may raise to abandon the write; the old table stays
         readable throughout and is kept after a failure.
         """
-        self._commit(name, rows, "base", None, check)
+        self._commit(name, rows, "base", None, check, key_stats)
 
     def _next_seq(self, name: str) -> int:
         vs = self.versions(name)
         return vs[-1].seq + 1 if vs else 1
 
-    def _commit(self, name: str, rows: DataFrame, kind: str, tag: str | None, check=None) -> None:
+    def _commit(self, name: str, rows: DataFrame, kind: str, tag: str | None, check=None,
+                key_stats: str | None = None) -> None:
+        """Stage, check and publish one version.  With ``key_stats`` the
+        staged rows' largest value of that column is kept in the version's
+        name, so :meth:`key_max` needs no scan."""
         folder = self._Path(self.path(name))
         self._fs.mkdirs(folder)
         token = uuid.uuid4().hex[:12]
         staging = f"{self.path(name)}/_staging-{token}"
         try:
             rows.write.mode("errorifexists").parquet(staging)
+            staged = self.spark.read.schema(rows.schema).parquet(staging)
             if check is not None:
-                check(self.spark.read.schema(rows.schema).parquet(staging))
-            target = f"{self.path(name)}/v{self._next_seq(name):012d}-{kind}-{tag or token}"
+                check(staged)
+            suffix = ""
+            if key_stats is not None:
+                top = staged.agg(F.max(key_stats)).first()[0]
+                suffix = f"~{'none' if top is None else int(top)}"
+            target = f"{self.path(name)}/v{self._next_seq(name):012d}-{kind}-{tag or token}{suffix}"
             if not self._fs.rename(self._Path(staging), self._Path(target)):
                 raise OSError(f"could not publish {staging} as {target}")
         finally:
-            staged = self._Path(staging)
-            if self._fs.exists(staged):
-                self._fs.delete(staged, True)
+            leftover = self._Path(staging)
+            if self._fs.exists(leftover):
+                self._fs.delete(leftover, True)
 
     def _check_keys(self, name: str, staged: DataFrame, key: str, schema: StructType) -> None:
         stats = staged.agg(
