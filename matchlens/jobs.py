@@ -80,7 +80,7 @@ def synergy_with_hero(spark: SparkSession, folder: str) -> DataFrame:
 
 def synergy_first_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Pair synergy over the 100,000 matches with the smallest ids."""
-    subset = reports.first_matches(matches_in(spark, folder), FIRST_MATCHES)
+    subset = reports.match_subset(matches_in(spark, folder), limit=FIRST_MATCHES)
     return reports.hero_synergy(subset, heroes_in(spark, folder), 0)
 
 

@@ -74,6 +74,17 @@ def synergy_with_hero(matches: DataFrame, heroes: DataFrame, hero_id: int, min_t
     ).orderBy(F.desc("synergy"), "partner")
 
 
+def match_subset(matches: DataFrame, predicate=None, limit: int | None = None) -> DataFrame:
+    """The one place a report's input is narrowed: rows meeting ``predicate``
+    (a Column or SQL text), then the ``limit`` smallest ``match_id`` values.
+
+    Hero and pair rates are both computed from the result, so both see the
+    same matches.  With neither argument the input passes through.
+    """
+    subset = matches if predicate is None else matches.where(predicate)
+    return subset if limit is None else first_matches(subset, limit)
+
+
 def first_matches(matches: DataFrame, n: int) -> DataFrame:
     """The ``n`` stored matches with the smallest ``match_id``.
 
