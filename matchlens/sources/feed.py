@@ -103,9 +103,14 @@ def parsed_responses(responses: DataFrame) -> DataFrame:
 def elements(parsed: DataFrame) -> DataFrame:
     """One row per element of each usable response: ``response_id``,
     ``position`` (0-based), the ten typed match columns and ``bad``."""
-    return parsed.where(F.col("reason").isNull()).select(
-        "response_id", F.posexplode("_rows").alias("position", "_e")
-    ).select("response_id", "position", *_typed_fields(F.col("_e")))
+    # An unusable body has a null ``_rows``, which the generator skips.  The
+    # outer generator with the filter above it keeps the parse in a single
+    # projection: a filter below would be rewritten into copies of the parse.
+    return (
+        parsed.select("response_id", F.posexplode_outer("_rows").alias("position", "_e"))
+        .where(F.col("position").isNotNull())
+        .select("response_id", "position", *_typed_fields(F.col("_e")))
+    )
 
 
 def response_errors(responses: DataFrame) -> DataFrame:
