@@ -17,6 +17,27 @@ def key_violations(rows: DataFrame, key: str) -> DataFrame:
     return key_problems(rows, key).select(key, "reason", "rows")
 
 
+def batch_key_violations(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """``(key, reason, rows)`` for the problems that would make appending
+    ``batch`` to ``stored`` break the key: ``'null'`` keys, keys ``'repeated'``
+    within the batch, and keys already ``'stored'``.  ``rows`` counts the
+    batch rows with that key.
+
+    The batch is counted per key first; the stored table is only scanned on
+    its key column and semi-joined onto the batch's keys, so the small side
+    is the build side.
+    """
+    counts = batch.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    nulls = counts.where(F.col(key).isNull()).select(key, F.lit("null").alias("reason"), "rows")
+    repeated = counts.where(F.col(key).isNotNull() & (F.col("rows") > 1)).select(
+        key, F.lit("repeated").alias("reason"), "rows"
+    )
+    present = counts.where(F.col(key).isNotNull())
+    hits = stored.select(key).join(present.select(key), key, "left_semi")
+    already = present.join(hits, key, "left_semi").select(key, F.lit("stored").alias("reason"), "rows")
+    return nulls.unionByName(repeated).unionByName(already)
+
+
 def high_water_mark(matches: DataFrame) -> DataFrame:
     """One row, ``max_match_id``: the largest stored key, 0 when empty."""
     return matches.agg(F.coalesce(F.max("match_id"), F.lit(0).cast("long")).alias("max_match_id"))

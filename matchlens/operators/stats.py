@@ -20,9 +20,19 @@ def _names(heroes: DataFrame) -> DataFrame:
     return heroes.select("id", "localized_name")
 
 
+def count_by(rows: DataFrame, *keys: str, name: str = "total") -> DataFrame:
+    """``(keys..., total)``: rows per group."""
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+
+def outcome_counts(rows: DataFrame, *keys: str, win: str = "win") -> DataFrame:
+    """``(keys..., wins, total)`` in one pass; losses are ``total - wins``."""
+    return rows.groupBy(*keys).agg(F.count_if(F.col(win)).alias("wins"), F.count(F.lit(1)).alias("total"))
+
+
 def id_match_counts(matches: DataFrame) -> DataFrame:
     """``(id, matches)`` for every id on a team, known to the roster or not."""
-    return member_ids(matches).groupBy("id").agg(F.count(F.lit(1)).alias("matches"))
+    return count_by(member_ids(matches), "id", name="matches")
 
 
 def hero_match_count_by_id(matches: DataFrame, heroes: DataFrame) -> DataFrame:
@@ -44,9 +54,7 @@ def hero_match_count(matches: DataFrame, heroes: DataFrame) -> DataFrame:
 
 def id_outcome_counts(matches: DataFrame) -> DataFrame:
     """``(id, wins, total)`` for every id on a team, known or not."""
-    return member_outcomes(matches).groupBy("id").agg(
-        F.count_if(F.col("win")).alias("wins"), F.count(F.lit(1)).alias("total")
-    )
+    return outcome_counts(member_outcomes(matches), "id")
 
 
 def hero_outcome_counts(matches: DataFrame, heroes: DataFrame) -> DataFrame:
@@ -83,9 +91,7 @@ def hero_win_rate(matches: DataFrame, heroes: DataFrame) -> DataFrame:
 
 def pair_outcome_counts(matches: DataFrame) -> DataFrame:
     """``(id1, id2, wins, total)`` for every teammate pair, known or not."""
-    return pair_outcomes(matches).groupBy("id1", "id2").agg(
-        F.count_if(F.col("win")).alias("wins"), F.count(F.lit(1)).alias("total")
-    )
+    return outcome_counts(pair_outcomes(matches), "id1", "id2")
 
 
 def known_pairs(pairs: DataFrame, heroes: DataFrame) -> DataFrame:
