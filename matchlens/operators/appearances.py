@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.functions.teams import contains, members, winners
+from matchlens.operators.bounded import roster_side
 
 
 def team_sets(matches: DataFrame) -> DataFrame:
@@ -75,20 +76,20 @@ def _label(win: str = "win"):
 
 def hero_appearances(matches: DataFrame, heroes: DataFrame) -> DataFrame:
     """``(match_id, id, localized_name)``: one row per known hero in a match."""
-    return member_ids(matches).join(heroes.select("id", "localized_name"), "id").select(
+    return member_ids(matches).join(roster_side(heroes.select("id", "localized_name")), "id").select(
         "match_id", "id", "localized_name"
     )
 
 
 def hero_results(matches: DataFrame, heroes: DataFrame) -> DataFrame:
     """Each hero appearance labelled ``Win`` or ``Loss``."""
-    return member_outcomes(matches).join(heroes.select("id", "localized_name"), "id").select(
+    return member_outcomes(matches).join(roster_side(heroes.select("id", "localized_name")), "id").select(
         "match_id", "id", "localized_name", _label().alias("result")
     )
 
 
 def _known_pairs(pairs: DataFrame, heroes: DataFrame) -> DataFrame:
-    ids = heroes.select("id")
+    ids = roster_side(heroes.select("id"))
     return pairs.join(ids.withColumnRenamed("id", "id1"), "id1", "left_semi").join(
         ids.withColumnRenamed("id", "id2"), "id2", "left_semi"
     )
