@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlens.operators import appearances, quality, roster
 from matchlens.plans import feedchecks, reports
-from matchlens.plans.loader import HEROES, load_run as run_loader, replay_snapshots, refresh_heroes, seed_store
+from matchlens.plans.loader import HEROES, attach_store, load_run as run_loader, replay_snapshots, refresh_heroes
 from matchlens.plans.loader import ensure_tables as ensure_store_tables
 from matchlens.plans.loader import sync_log as read_sync_log
 from matchlens.plans.loader import table_sizes
@@ -22,7 +22,7 @@ from matchlens.plans.sync import MATCHES, late_rows, sync
 from matchlens.schemas import HERO_SCHEMA, MATCH_SCHEMA
 from matchlens.session import scratch_dir
 from matchlens.sources import feed
-from matchlens.sources.inputs import heroes_in, matches_in, responses_in, snapshots_in
+from matchlens.sources.inputs import heroes_in, matches_in, responses_in, snapshots_in, table_path
 from matchlens.sources.store import KeyViolation
 
 log = logging.getLogger(__name__)
@@ -174,12 +174,13 @@ def high_water_mark(spark: SparkSession, folder: str) -> DataFrame:
     return quality.high_water_mark(matches_in(spark, folder))
 
 
-# The incremental load and the loader's table work.  Each job copies the
-# stored tables into a fresh store under the checkpoint folder first.
+# The incremental load and the loader's table work.  Each job starts a fresh
+# store under the checkpoint folder that reads the given tables in place.
 
 def _store(spark: SparkSession, folder: str, label: str):
-
-    return seed_store(spark, scratch_dir(spark, label), matches_in(spark, folder), heroes_in(spark, folder))
+    return attach_store(
+        spark, scratch_dir(spark, label), table_path(folder, "public_matches"), table_path(folder, "heroes")
+    )
 
 
 def _synced(spark: SparkSession, folder: str, label: str):

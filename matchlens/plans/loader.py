@@ -45,6 +45,17 @@ def seed_store(spark: SparkSession, root: str, matches: DataFrame, heroes: DataF
     return store
 
 
+def attach_store(spark: SparkSession, root: str, matches_path: str, heroes_path: str) -> TableStore:
+    """A store at ``root`` that starts from the Parquet tables at the given
+    paths, read in place: the match history is not copied, and the inputs
+    are never written to.  New matches and rosters are committed in the
+    store beside them."""
+    store = TableStore(spark, root)
+    store.attach(MATCHES, matches_path, MATCH_SCHEMA, key_stats="match_id")
+    store.attach(HEROES, heroes_path, HERO_SCHEMA)
+    return store
+
+
 def _check_roster(staged: DataFrame) -> None:
     problems = key_problems(staged, "id").limit(3).collect()
     if problems:

@@ -10,7 +10,9 @@ both with versions published by a single directory rename:
 * it is then renamed to ``v<seq>-<kind>-<tag>``: ``kind`` is ``base`` for a
   whole new table (replace) or ``append`` for rows added to it;
 * a reader lists the folder, takes the newest ``base`` and every ``append``
-  after it.
+  after it;
+* a base may instead *attach* an existing Parquet table by path, so a store
+  can start from a large table without copying it.
 
 One writer at a time is assumed.  The rename must be atomic, as it is on HDFS
 and POSIX file systems; object stores need a transactional table format
@@ -32,6 +34,9 @@ from pyspark.sql.types import StructType
 _VERSION = re.compile(r"^v(\d{12})-(base|append)-([A-Za-z0-9_.=-]+?)(?:~(-?\d+|none))?$")
 
 
+SOURCE_FILE = "_source"
+
+
 class KeyViolation(ValueError):
     """A batch would break a table's primary key; nothing was written."""
 
@@ -52,9 +57,10 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark.sparkContext._jvm
+        self._Path = self._jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._sources: dict[str, str | None] = {}
 
     # Paths and listing.
 
@@ -91,16 +97,32 @@ class TableStore:
 
     # Reading.
 
+    def _data_path(self, version: Version) -> str:
+        """Where a version's rows are: its own folder, or for an attached
+        base the existing table it names in its ``_source`` file."""
+        if version.path not in self._sources:
+            marker = self._Path(f"{version.path}/{SOURCE_FILE}")
+            source = None
+            if self._fs.exists(marker):
+                stream = self._fs.open(marker)
+                try:
+                    reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+                    source = reader.readLine()
+                finally:
+                    stream.close()
+            self._sources[version.path] = source
+        return self._sources[version.path] or version.path
+
     def read(self, name: str, schema: StructType) -> DataFrame:
         """The table's current rows, bound to ``schema``."""
-        paths = [v.path for v in self.live_versions(name)]
+        paths = [self._data_path(v) for v in self.live_versions(name)]
         if not paths:
             raise FileNotFoundError(f"table {name!r} does not exist in {self.root}")
         return self.spark.read.schema(schema).parquet(*paths)
 
     def read_tag(self, name: str, tag: str, schema: StructType) -> DataFrame:
         """Only the rows one tagged commit added."""
-        paths = [v.path for v in self.versions(name) if v.tag == tag]
+        paths = [self._data_path(v) for v in self.versions(name) if v.tag == tag]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -116,7 +138,7 @@ class TableStore:
         return self.read_columns(name, key).agg(F.max(key)).first()[0]
 
     def read_columns(self, name: str, *columns: str) -> DataFrame:
-        paths = [v.path for v in self.live_versions(name)]
+        paths = [self._data_path(v) for v in self.live_versions(name)]
         return self.spark.read.parquet(*paths).select(*columns)
 
     # Writing.
@@ -146,6 +168,36 @@ class TableStore:
         self._commit(name, rows, "append", tag, check, key_stats)
         return True
 
+    def attach(self, name: str, source: str, schema: StructType, key_stats: str | None = None) -> None:
+        """Make the existing Parquet table at ``source`` the whole of ``name``
+        without copying it.
+
+        The new base version holds only a ``_source`` file naming the path;
+        later appends are written beside it, and ``source`` itself is never
+        written to.  With ``key_stats`` its largest key is read once now.
+        """
+        suffix = ""
+        if key_stats is not None:
+            top = self.spark.read.schema(schema).parquet(source).agg(F.max(key_stats)).first()[0]
+            suffix = f"~{'none' if top is None else int(top)}"
+        folder = self._Path(self.path(name))
+        self._fs.mkdirs(folder)
+        token = uuid.uuid4().hex[:12]
+        staging = self._Path(f"{self.path(name)}/_staging-{token}")
+        try:
+            self._fs.mkdirs(staging)
+            out = self._fs.create(self._Path(f"{self.path(name)}/_staging-{token}/{SOURCE_FILE}"), False)
+            try:
+                out.write(bytearray(source.encode("utf-8")))
+            finally:
+                out.close()
+            target = self._Path(f"{self.path(name)}/v{self._next_seq(name):012d}-base-attached{suffix}")
+            if not self._fs.rename(staging, target):
+                raise OSError(f"could not publish {staging} as {target}")
+        finally:
+            if self._fs.exists(staging):
+                self._fs.delete(staging, True)
+
     def replace(self, name: str, rows: DataFrame, check=None, key_stats: str | None = None) -> None:
         """Make ``rows`` the whole table in one commit.
 
