@@ -12,6 +12,7 @@ from matchlens.operators.stats import min_support
 from matchlens.plans import reports
 from matchlens.schemas import HERO_SCHEMA, MATCH_SCHEMA
 
+# A made-up roster and match set; 6 shares a name with 5 and 7 never plays.
 HEROES = [(1, "a", "Ash", None, None), (2, "b", "Birch", None, None), (3, "c", "Cedar", None, None),
           (4, "d", "Dune", None, None), (5, "e", "Elm", None, None), (6, "f", "Elm", None, None),
           (7, "g", "Fern", None, None)]

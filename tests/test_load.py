@@ -17,6 +17,7 @@ from matchlens.sources.store import KeyViolation, TableStore
 
 
 def _row(mid, mode=22, win=True):
+    """A made-up match row."""
     return (mid, win, 0, 0, 7, mode, None, None, [1, 2], [3, 4])
 
 
