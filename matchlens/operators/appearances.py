@@ -46,6 +46,20 @@ def member_outcomes(matches: DataFrame) -> DataFrame:
     )
 
 
+def _side_pairs(matches: DataFrame, diagonal: bool) -> DataFrame:
+    sides = team_sets(matches).select(
+        "match_id",
+        winners("radiant_win", "r", "d").alias("w"),
+        "r",
+        F.posexplode(F.array("r", "d")).alias("side", "team"),
+    )
+    firsts = sides.select("match_id", "w", "r", "side", "team", F.explode("team").alias("id1"))
+    ordered = (F.col("id1") <= F.col("id2")) if diagonal else (F.col("id1") < F.col("id2"))
+    pairs = firsts.select("match_id", "w", "r", "side", "id1", F.explode("team").alias("id2")).where(ordered)
+    fresh = (F.col("side") == 0) | ~(F.array_contains("r", F.col("id1")) & F.array_contains("r", F.col("id2")))
+    return pairs.where(fresh).select("match_id", "id1", "id2", F.array_contains("w", F.col("id1")).alias("win"))
+
+
 def pair_outcomes(matches: DataFrame) -> DataFrame:
     """One row per match and teammate pair ``id1 < id2``, with ``win``.
 
@@ -56,18 +70,17 @@ def pair_outcomes(matches: DataFrame) -> DataFrame:
     filters here compile into whole-stage code; the work per match is bounded
     by its team sizes.
     """
-    sides = team_sets(matches).select(
-        "match_id",
-        winners("radiant_win", "r", "d").alias("w"),
-        "r",
-        F.posexplode(F.array("r", "d")).alias("side", "team"),
-    )
-    firsts = sides.select("match_id", "w", "r", "side", "team", F.explode("team").alias("id1"))
-    pairs = firsts.select("match_id", "w", "r", "side", "id1", F.explode("team").alias("id2")).where(
-        F.col("id1") < F.col("id2")
-    )
-    fresh = (F.col("side") == 0) | ~(F.array_contains("r", F.col("id1")) & F.array_contains("r", F.col("id2")))
-    return pairs.where(fresh).select("match_id", "id1", "id2", F.array_contains("w", F.col("id1")).alias("win"))
+    return _side_pairs(matches, diagonal=False)
+
+
+def team_outcomes(matches: DataFrame) -> DataFrame:
+    """:func:`pair_outcomes` plus the diagonal ``id1 == id2``: one row per
+    hero appearance, by the same rule (a hero on both sides once).
+
+    One scan and one generator then feed both the per-hero and the per-pair
+    counts of the synergy report.
+    """
+    return _side_pairs(matches, diagonal=True)
 
 
 def _label(win: str = "win"):
