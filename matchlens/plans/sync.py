@@ -12,8 +12,8 @@ Semantics, per response in landing order (``landed_at``, then
   response loads nothing; otherwise all its new rows are appended.
 
 Plan: parse each response once and explode its elements (map-side, whole-stage
-code), summarise each response with two aggregates that reuse the clustering
-of the de-duplication, run the cursor as a parallel scan over the summaries
+code), summarise each response with two aggregates over key columns only, run
+the cursor as a parallel scan over the summaries
 (:mod:`matchlens.operators.cursor`), then join each element to its response's
 outcome and keep the qualifying keys above that response's own cursor.
 """
@@ -52,8 +52,8 @@ def response_steps(meta: DataFrame, elems: DataFrame, lobby_type: int = DEFAULT_
     ``top`` is the largest qualifying key; ``guard`` the largest qualifying
     key given twice (``ALWAYS`` when a value is unreadable, ``NEVER`` when
     nothing blocks the response).  Both aggregates group by ``response_id``
-    first, which the de-duplication already clustered on, so they add no
-    exchange.
+    first and aggregate partially before their one exchange of small key
+    columns.
     """
     per_key = elems.groupBy("response_id", "match_id").agg(
         F.count_if(_row_qualifies(lobby_type, game_mode)).alias("_q"),

@@ -9,8 +9,8 @@ declared match types; a quoted integer key is accepted, an absent field or a
 JSON null is null, and a value that is present but cannot be read as its type
 is flagged so the loader can reject the response instead of storing a null.
 
-Everything here is per row (per response or per element): no shuffle other
-than the de-duplication of responses landed twice.
+Everything here is per row (per response or per element); the only shuffle is
+of response ids, to find responses landed twice.
 """
 
 from __future__ import annotations
@@ -28,8 +28,21 @@ _TEAMS = ("radiant_team", "dire_team")
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Each response once: rows sharing a ``response_id`` are copies."""
-    return responses.dropDuplicates(["response_id"])
+    """Each response once: rows sharing a ``response_id`` are copies.
+
+    Only the ids are shuffled to find repeats.  Responses landed once pass
+    through an anti-join against the repeated ids (a broadcast when, as
+    usual, few are repeated), and only the repeated ones are de-duplicated,
+    so the raw bodies of the rest never cross the network.
+    """
+    repeated = (
+        responses.groupBy("response_id").agg(F.count(F.lit(1)).alias("_copies"))
+        .where(F.col("_copies") > 1)
+        .select("response_id")
+    )
+    once = responses.join(repeated, "response_id", "left_anti")
+    copies = responses.join(repeated, "response_id", "left_semi").dropDuplicates(["response_id"])
+    return once.unionByName(copies)
 
 
 def envelopes(responses: DataFrame) -> DataFrame:
