@@ -12,7 +12,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlens.operators import appearances, quality, roster
+from matchlens.operators import appearances, quality, roster, stats
 from matchlens.plans import feedchecks, reports
 from matchlens.plans.loader import HEROES, attach_store, load_run as run_loader, replay_snapshots, refresh_heroes
 from matchlens.plans.loader import ensure_tables as ensure_store_tables
@@ -109,6 +109,11 @@ def pairs_above_threshold(spark: SparkSession, folder: str) -> DataFrame:
     return reports.pairs_above_threshold(matches_in(spark, folder), heroes_in(spark, folder), reports.DEFAULT_MIN_TOTAL)
 
 
+def hero_matchups(spark: SparkSession, folder: str) -> DataFrame:
+    """Wins and win rate of each hero against each opponent it faced."""
+    return stats.hero_matchups(matches_in(spark, folder), heroes_in(spark, folder))
+
+
 def hero_appearances(spark: SparkSession, folder: str) -> DataFrame:
     """One row per known hero in each stored match."""
     return appearances.hero_appearances(matches_in(spark, folder), heroes_in(spark, folder))

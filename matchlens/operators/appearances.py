@@ -83,6 +83,34 @@ def team_outcomes(matches: DataFrame) -> DataFrame:
     return _side_pairs(matches, diagonal=True)
 
 
+def opponent_outcomes(matches: DataFrame) -> DataFrame:
+    """One row per match, hero and opponent: ``id`` played on one side only,
+    ``opponent`` on the other side only; ``win`` is whether ``id``'s side won.
+
+    A hero listed on both sides has no opponents in that match.  Each side
+    is exploded against the other (at most team size squared rows per match).
+    """
+    t = team_sets(matches).select(
+        "match_id",
+        "radiant_win",
+        F.array_except("r", "d").alias("ro"),
+        F.array_except("d", "r").alias("do"),
+    )
+    sides = t.select(
+        "match_id",
+        F.explode(
+            F.array(
+                F.struct(F.col("ro").alias("mine"), F.col("do").alias("theirs"), F.col("radiant_win").alias("won")),
+                F.struct(F.col("do").alias("mine"), F.col("ro").alias("theirs"), (~F.col("radiant_win")).alias("won")),
+            )
+        ).alias("s"),
+    )
+    mine = sides.select("match_id", F.col("s.theirs").alias("theirs"), F.col("s.won").alias("won"),
+                        F.explode("s.mine").alias("id"))
+    return mine.select("match_id", "id", F.explode("theirs").alias("opponent"),
+                       F.coalesce(F.col("won"), F.lit(False)).alias("win"))
+
+
 def _label(win: str = "win"):
     return F.when(F.col(win), F.lit("Win")).otherwise(F.lit("Loss"))
 

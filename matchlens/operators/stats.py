@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.functions.rates import expected_rate, synergy, win_percent
-from matchlens.operators.appearances import member_ids, member_outcomes, pair_outcomes, team_outcomes
+from matchlens.operators.appearances import member_ids, member_outcomes, opponent_outcomes, pair_outcomes, team_outcomes
 
 
 def _names(heroes: DataFrame) -> DataFrame:
@@ -196,3 +196,13 @@ def synergy_by_id(matches: DataFrame, heroes: DataFrame, min_total: int) -> Data
     id_counts = counts.where(F.col("id1") == F.col("id2")).select(F.col("id1").alias("id"), "wins", "total")
     pair_counts = counts.where(F.col("id1") < F.col("id2"))
     return synergy_from_counts(id_counts, pair_counts, heroes, min_total)
+
+
+def hero_matchups(matches: DataFrame, heroes: DataFrame, min_total: int = 0) -> DataFrame:
+    """``(id, opponent, wins, total, win_rate)``: how each known hero did
+    against each known opponent it faced, for pairs of more than
+    ``min_total`` matches.  Counted per id pair, then kept to roster ids."""
+    counts = min_support(outcome_counts(opponent_outcomes(matches), "id", "opponent"), min_total)
+    ids = heroes.select("id")
+    known = counts.join(ids, "id", "left_semi").join(ids.withColumnRenamed("id", "opponent"), "opponent", "left_semi")
+    return known.select("id", "opponent", "wins", "total", win_percent("wins", "total").alias("win_rate"))
