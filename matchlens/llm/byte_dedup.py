@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from matchlens.llm.arrays import text_buffer
 from matchlens.llm.repeats import SPAN_COLUMNS, Windows, blocks, collapse, repeated_cells
 from matchlens.llm.spans import without_spans
-from matchlens.llm.storage import written
+from matchlens.llm.storage import discard, written
 from matchlens.llm.suffixes import sorted_suffixes
 
 SHARD_BYTES = 1 << 23
@@ -95,10 +95,13 @@ def drop_repeated_strings(docs: DataFrame, width: int = 50) -> DataFrame:
     kind = Windows(by_word=False, width=width, gram=min(16, width))
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.lit(0).cast("long").alias("start"), "text")
     found = written(blocks(texts, "text", kind, repeated_cells(texts, "text", kind)), "blocks")
-    long_spans, rest = collapse(found, width)
-    segments = written(blocks(written(rest, "distinct-blocks"), "body", kind, None, per_anchor=True), "segments")
+    long_spans, rest = (written(part, "blocks") for part in collapse(found, width))
+    discard(found)
+    segments = written(blocks(rest, "body", kind, None, per_anchor=True), "segments")
+    discard(rest)
     short_spans, distinct = collapse(segments, width)
-    spans = long_spans.unionByName(short_spans).unionByName(repeated_strings(distinct, width))
+    spans = long_spans.unionByName(written(short_spans.unionByName(repeated_strings(distinct, width)), "spans"))
+    discard(segments)
     cut = without_spans(docs, spans, by_word=False)
     return cut.select("row", F.col("n_items").alias("n_bytes"), "n_removed", "n_spans", F.col("kept").alias("kept_bytes"))
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from matchlens.llm.arrays import BYTE_VALUES, Chunk, chunks, mix, rolling, sliding_min, word_hashes, words
 
-SLICE_BITS = 20
+SLICE_BITS = 16
 ROWS = 2
 BLOCK_COLUMNS = "doc_id long, start long, windows long, anchor long, digest binary, body binary"
 SPAN_COLUMNS = "doc_id long, begin long, end long"
@@ -42,7 +42,7 @@ class Windows:
     by_word: bool
     width: int
     gram: int
-    anchors_per_block: int = 16
+    anchors_per_block: int = 4
     max_cell_bits: int = 29
 
 
@@ -90,8 +90,9 @@ def repeated_cells(texts: DataFrame, column: str, kind: Windows) -> Broadcast:
     """
     spark = texts.sparkSession
     size = texts.agg(F.sum(F.octet_length(column))).first()[0] or 0
-    bits = int(np.clip(np.ceil(np.log2(size / (8 if kind.by_word else 4) + 1)), 16, kind.max_cell_bits))
-    low = min(bits, SLICE_BITS)
+    per_anchor = (6 if kind.by_word else 1) * (kind.width - kind.gram + 2) / 2
+    bits = int(np.clip(np.ceil(np.log2(4 * size / per_anchor + 1)), SLICE_BITS, kind.max_cell_bits))
+    low = SLICE_BITS
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,7 +102,7 @@ def repeated_cells(texts: DataFrame, column: str, kind: Windows) -> Broadcast:
                 cells = np.sort(_cells(anchors, row, bits))
                 cells = cells[np.concatenate([np.ones(min(2, len(cells)), bool), cells[2:] != cells[:-2]])]
                 ends = np.searchsorted(cells, np.arange(1, (1 << (bits - low)) + 1, dtype=np.uint64) << np.uint64(low))
-                pieces = np.split(cells & np.uint32((1 << low) - 1), ends[:-1])
+                pieces = np.split(cells.astype(np.uint16), ends[:-1])
                 kept = [i for i, piece in enumerate(pieces) if len(piece)]
                 yield pa.RecordBatch.from_arrays([pa.array([row] * len(kept), pa.int32()), pa.array(kept, pa.int32()), pa.array([pieces[i].tobytes() for i in kept], pa.binary())], ["sketch_row", "slice", "cells"])
 
@@ -110,7 +111,7 @@ def repeated_cells(texts: DataFrame, column: str, kind: Windows) -> Broadcast:
         for batch in batches:
             for row, part, cells in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 once, twice = counts.setdefault((row, part), (np.zeros(1 << low, bool), np.zeros(1 << low, bool)))
-                cells = np.frombuffer(cells, np.uint32)
+                cells = np.frombuffer(cells, np.uint16)
                 again = cells[1:] == cells[:-1]
                 single = cells[np.concatenate([[True], ~again])]
                 twice[single[once[single]]] = True

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 from matchlens.session import scratch_dir
 
+_made: set[str] = set()
+
 
 def written(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet under ``spark.checkpoint.dir`` and read it back.
@@ -15,4 +17,17 @@ def written(df: DataFrame, label: str) -> DataFrame:
     """
     path = scratch_dir(df.sparkSession, label)
     df.write.parquet(path)
+    _made.add(path.rsplit("/", 1)[-1])
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``written`` made in this process, once all that came of them is written too."""
+    for table in tables:
+        jvm = table.sparkSession._jvm
+        for folder in {file.rsplit("/", 1)[0] for file in table.inputFiles()}:
+            name = folder.rsplit("/", 1)[-1]
+            if name in _made:
+                path = jvm.org.apache.hadoop.fs.Path(folder)
+                path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
+                _made.remove(name)

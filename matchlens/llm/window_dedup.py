@@ -15,13 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.llm.arrays import BASES, chunks, rolling, word_hashes, words
-from matchlens.llm.repeats import Windows, blocks, collapse, estimated_repeated, repeated_cells, scan
+from matchlens.llm.repeats import SPAN_COLUMNS, Windows, blocks, collapse, estimated_repeated, repeated_cells, scan
 from matchlens.llm.spans import without_spans
-from matchlens.llm.storage import written
+from matchlens.llm.storage import discard, written
 
 
-def repeated_windows(found: DataFrame, kind: Windows) -> DataFrame:
+KEYED = "key1 long, key2 long, doc_id long, begin long"
+
+
+def repeated_windows(found: DataFrame, width: int) -> DataFrame:
     """Spans of the windows in ``found`` (blocks) that also start in a smaller ``doc_id``."""
+    kind = Windows(by_word=True, width=width, gram=width)
     repeated = repeated_cells(found, "body", kind)
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -30,19 +34,30 @@ def repeated_windows(found: DataFrame, kind: Windows) -> DataFrame:
             ids, starts = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
             for chunk in chunks(batch.column(2)):
                 seen, items = scan(chunk, kind), words(chunk)
-                at = seen.changes()
-                if not len(at):
-                    continue
-                order = np.zeros(len(seen.anchor), np.int64)
-                order[at] = 1
-                kept = np.flatnonzero(seen.valid & estimated_repeated(seen.anchor[at], bitmap)[np.cumsum(order) - 1])
+                kept = np.flatnonzero(seen.valid)
+                kept = kept[estimated_repeated(seen.anchor[kept], bitmap)]
                 rows = chunk.rows[seen.text[kept]]
-                keys = [rolling(word_hashes(chunk, items, which), kind.width, BASES[which])[kept].view(np.int64) for which in (0, 1)]
+                keys = [rolling(word_hashes(chunk, items, which), width, BASES[which])[kept].view(np.int64) for which in (0, 1)]
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (*keys, ids[rows], starts[rows] + kept - seen.first[seen.text[kept]])], ["key1", "key2", "doc_id", "begin"])
 
-    keys = written(found.select("doc_id", "start", "body").mapInArrow(keyed, "key1 long, key2 long, doc_id long, begin long"), "windows")
-    firsts = keys.groupBy("key1", "key2").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
-    return keys.join(firsts, ["key1", "key2"]).where("doc_id > first_id").select("doc_id", "begin", (F.col("begin") + kind.width).alias("end"))
+    def later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come by key and then id, so the first row of a key has its smallest id, also if the key began in an earlier batch."""
+        last = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            key1, key2, ids, begin = (c.to_numpy() for c in batch.columns)
+            new = np.ones(len(ids), bool)
+            new[1:] = (key1[1:] != key1[:-1]) | (key2[1:] != key2[:-1])
+            first = ids[np.maximum.accumulate(np.where(new, np.arange(len(ids)), 0))]
+            if last and last[:2] == (key1[0], key2[0]):
+                first[np.cumsum(new) == 1] = last[2]
+            last = (key1[-1], key2[-1], first[-1])
+            gone = ids > first
+            yield pa.RecordBatch.from_arrays([pa.array(x[gone]) for x in (ids, begin, begin + width)], ["doc_id", "begin", "end"])
+
+    keys = found.select("doc_id", "start", "body").mapInArrow(keyed, KEYED)
+    return keys.repartition("key1").sortWithinPartitions("key1", "key2", "doc_id").mapInArrow(later, SPAN_COLUMNS)
 
 
 def drop_repeated_windows(docs: DataFrame, width: int = 13) -> DataFrame:
@@ -56,11 +71,13 @@ def drop_repeated_windows(docs: DataFrame, width: int = 13) -> DataFrame:
     Rows with a null id are kept whole and repeat nothing.  Rows that share an
     id count as one text and lose the same word positions.
     """
-    kind = Windows(by_word=True, width=width, gram=min(5, width))
+    kind = Windows(by_word=True, width=width, gram=min(8, width))
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.lit(0).cast("long").alias("start"), "text")
     found = written(blocks(texts, "text", kind, repeated_cells(texts, "text", kind)), "blocks")
-    whole, rest = collapse(found, width)
-    spans = whole.unionByName(repeated_windows(written(rest, "distinct-blocks"), kind))
+    long_spans, rest = (written(part, "blocks") for part in collapse(found, width))
+    discard(found)
+    spans = long_spans.unionByName(written(repeated_windows(rest, width), "spans"))
+    discard(rest)
     cut = without_spans(docs, spans, by_word=True)
     return cut.select("row", F.col("n_items").alias("n_words"), "n_removed", F.col("kept").cast("string").alias("kept_text"))
 
