@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from matchlens.llm.arrays import BYTE_VALUES, Chunk, chunks, mix, rolling, sliding_min, word_hashes, words
 
-SLICE_BITS = 16
+SLICES = 64
 ROWS = 2
 BLOCK_COLUMNS = "doc_id long, start long, windows long, anchor long, digest binary, body binary"
 SPAN_COLUMNS = "doc_id long, begin long, end long"
@@ -43,7 +43,7 @@ class Windows:
     width: int
     gram: int
     anchors_per_block: int = 4
-    max_cell_bits: int = 29
+    max_cell_bits: int = 28
 
 
 @dataclass
@@ -91,39 +91,43 @@ def repeated_cells(texts: DataFrame, column: str, kind: Windows) -> Broadcast:
     spark = texts.sparkSession
     size = texts.agg(F.sum(F.octet_length(column))).first()[0] or 0
     per_anchor = (6 if kind.by_word else 1) * (kind.width - kind.gram + 2) / 2
-    bits = int(np.clip(np.ceil(np.log2(4 * size / per_anchor + 1)), SLICE_BITS, kind.max_cell_bits))
-    low = SLICE_BITS
+    bits = int(np.clip(np.ceil(np.log2(4 * size / per_anchor + 1)), 22, kind.max_cell_bits))
+    low = bits - SLICES.bit_length() + 1
+    columns = "sketch_row int, slice int, ends binary, cells binary"
+    names = [c.split()[0] for c in columns.split(", ")]
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The cells of each batch, sorted: their last 16 bits, and where each value of the bits before ends."""
         for batch in batches:
             parts = [found.anchor[found.changes()] for found in (scan(c, kind) for c in chunks(batch.column(0)))]
             anchors = np.concatenate([np.zeros(0, np.uint64), *parts])
             for row in range(ROWS):
                 cells = np.sort(_cells(anchors, row, bits))
                 cells = cells[np.concatenate([np.ones(min(2, len(cells)), bool), cells[2:] != cells[:-2]])]
-                ends = np.searchsorted(cells, np.arange(1, (1 << (bits - low)) + 1, dtype=np.uint64) << np.uint64(low))
-                pieces = np.split(cells.astype(np.uint16), ends[:-1])
-                kept = [i for i, piece in enumerate(pieces) if len(piece)]
-                yield pa.RecordBatch.from_arrays([pa.array([row] * len(kept), pa.int32()), pa.array(kept, pa.int32()), pa.array([pieces[i].tobytes() for i in kept], pa.binary())], ["sketch_row", "slice", "cells"])
+                ends = np.searchsorted(cells, np.arange(1, (1 << (bits - 16)) + 1, dtype=np.uint64) << np.uint64(16)).reshape(SLICES, -1)
+                begins = np.concatenate([[0], ends[:-1, -1]])
+                last = cells.astype(np.uint16)
+                yield pa.RecordBatch.from_arrays([pa.array([row] * SLICES, pa.int32()), pa.array(range(SLICES), pa.int32()), pa.array([(e - b).astype(np.uint32).tobytes() for b, e in zip(begins, ends, strict=True)], pa.binary()), pa.array([last[b : e[-1]].tobytes() for b, e in zip(begins, ends, strict=True)], pa.binary())], names)
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Bitmaps of the cells that all batches together counted twice, one for each slice."""
         counts: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
-            for row, part, cells in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for row, part, ends, cells in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 once, twice = counts.setdefault((row, part), (np.zeros(1 << low, bool), np.zeros(1 << low, bool)))
-                cells = np.frombuffer(cells, np.uint16)
+                sizes = np.diff(np.frombuffer(ends, np.uint32).astype(np.int64), prepend=0)
+                cells = np.frombuffer(cells, np.uint16) + (np.repeat(np.arange(len(sizes)), sizes) << 16)
                 again = cells[1:] == cells[:-1]
-                single = cells[np.concatenate([[True], ~again])]
+                single = cells[np.concatenate([np.ones(min(1, len(cells)), bool), ~again])]
                 twice[single[once[single]]] = True
                 twice[cells[1:][again]] = True
                 once[single] = True
-        keys = list(counts)
-        yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in keys], pa.int32()), pa.array([k[1] for k in keys], pa.int32()), pa.array([np.packbits(counts[k][1]).tobytes() for k in keys], pa.binary())], ["sketch_row", "slice", "cells"])
+        for (row, part), (_, twice) in counts.items():
+            yield pa.RecordBatch.from_arrays([pa.array([row], pa.int32()), pa.array([part], pa.int32()), pa.array([b""], pa.binary()), pa.array([np.packbits(twice).tobytes()], pa.binary())], names)
 
-    columns = "sketch_row int, slice int, cells binary"
     parts = texts.select(column).mapInArrow(sketched, columns).repartition("sketch_row", "slice").mapInArrow(merged, columns)
     bitmap = np.zeros((ROWS, 1 << (bits - 3)), np.uint8)
-    for part in parts.toLocalIterator():
+    for part in parts.collect():
         at = part.slice << (low - 3)
         bitmap[part.sketch_row, at : at + (1 << (low - 3))] = np.frombuffer(part.cells, np.uint8)
     return spark.sparkContext.broadcast(bitmap)
