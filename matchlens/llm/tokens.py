@@ -8,19 +8,23 @@ once and remembered, up to a fixed number of them.
 from __future__ import annotations
 
 import re
+import string
 
 import numpy as np
 from tokenizers import Tokenizer
 
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 CUT = re.compile(f" (?=[^{SPACE}])")
-MARKS = ".,;:!?"
+MARKS = string.punctuation.replace("'", "")
+# Byte-level BPE writes printing Latin-1 characters as they are and the other bytes, in order, as characters from 256 on.
+PRINTING = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_NAMES = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTING)}
 
 
 class ByteLevelEncoder:
     """Token ids of texts as little-endian unsigned 32-bit numbers; ``description`` is the text of a tokenizer file."""
 
-    def __init__(self, description: str, remembered: int = 400_000):
+    def __init__(self, description: str, remembered: int = 800_000):
         self.tokenizer = Tokenizer.from_str(description)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
@@ -28,10 +32,10 @@ class ByteLevelEncoder:
         self.known: dict[str, bytes] = {}
 
     def _encode(self, piece: str) -> bytes:
-        """Ids of a piece and the blank before it."""
+        """Ids of a piece and the blank before it.  Letters and then marks are two words of the model; others are left to the library to split."""
         word = piece.rstrip(MARKS)
-        if word.isascii() and word.isalpha():
-            parts = ["Ġ" + word, piece[len(word) :]]
+        if word.isalpha():
+            parts = [(" " + word).encode().decode("latin-1").translate(BYTE_NAMES), piece[len(word) :]]
             ids = [t.id for p in parts if p for t in self.model.tokenize(p)]
         else:
             ids = self.tokenizer.encode(" " + piece, add_special_tokens=False).ids
