@@ -144,6 +144,21 @@ def hero_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return roster.hero_pairs(heroes_in(spark, folder))
 
 
+def roster_history(spark: SparkSession, folder: str) -> DataFrame:
+    """What changed about each hero from one roster snapshot to the next."""
+    return roster.roster_history(snapshots_in(spark, folder))
+
+
+def pair_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Synergy of every teammate pair, month by month."""
+    return reports.pair_trend(matches_in(spark, folder), heroes_in(spark, folder))
+
+
+def synergy_high_tier(spark: SparkSession, folder: str) -> DataFrame:
+    """Synergy of every teammate pair in matches of skilled players."""
+    return reports.synergy_high_tier(matches_in(spark, folder), heroes_in(spark, folder))
+
+
 def shared_hero_names(spark: SparkSession, folder: str) -> DataFrame:
     """Display names held by more than one hero id."""
     return roster.shared_hero_names(heroes_in(spark, folder))

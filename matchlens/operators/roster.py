@@ -6,11 +6,9 @@ whole roster in one place check its size first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlens.functions.teams import team_pairs
-from matchlens.operators.bounded import ROSTER_LIMIT, at_most
 from matchlens.schemas import HERO_COLUMNS
 
 HERO_VALUE_COLUMNS = HERO_COLUMNS[1:]
@@ -75,27 +73,34 @@ def shared_hero_names(heroes: DataFrame) -> DataFrame:
     )
 
 
-def hero_pairs(heroes: DataFrame) -> DataFrame:
+def hero_pairs(heroes: DataFrame, blocks: int = 16) -> DataFrame:
     """``(id1, id2, hero1, hero2)``: every unordered pair of roster rows.
 
-    The pairs are generated from the sorted id list of the roster, which is
-    checked to be small; the output has h(h-1)/2 rows for h heroes.
+    Ids are dealt into ``blocks`` and each two blocks meet under one join key,
+    so the h(h-1)/2 rows for h heroes come from many tasks.
     """
-    ids = heroes.where(F.col("id").isNotNull()).select("id")
-    if not at_most(ids, ROSTER_LIMIT):
-        raise ValueError(f"roster larger than {ROSTER_LIMIT} rows; all-pairs output would not be bounded")
-    names = heroes.select("id", "localized_name")
-    pairs = ids.agg(F.array_distinct(F.sort_array(F.collect_list("id"))).alias("ids")).select(
-        F.explode(team_pairs(F.col("ids"))).alias("p")
-    )
-    n1 = names.select(F.col("id").alias("id1"), F.col("localized_name").alias("hero1"))
-    n2 = names.select(F.col("id").alias("id2"), F.col("localized_name").alias("hero2"))
-    return (
-        pairs.select(F.col("p.id1").alias("id1"), F.col("p.id2").alias("id2"))
-        .join(n1, "id1")
-        .join(n2, "id2")
-        .select("id1", "id2", "hero1", "hero2")
-    )
+    names = heroes.where(F.col("id").isNotNull()).select("id", "localized_name")
+    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
+    dealt = names.withColumn("own", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    keyed = dealt.select("id", "localized_name", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    first = keyed.select("low", "high", F.col("id").alias("id1"), F.col("localized_name").alias("hero1"))
+    second = keyed.select("low", "high", F.col("id").alias("id2"), F.col("localized_name").alias("hero2"))
+    return first.join(second, ["low", "high"]).where("id1 < id2").select("id1", "id2", "hero1", "hero2")
+
+
+def roster_history(snapshots: DataFrame) -> DataFrame:
+    """``(id, snapshot_id, attribute, old_value, new_value)``: changes of each hero from snapshot to snapshot.
+
+    A snapshot that gives an attribute of an id several values is passed over
+    for it.  A value is compared with the latest one before it, also across
+    snapshots that lack the hero; null is a value like any other.
+    """
+    attributes = F.explode(F.array(*(F.struct(F.lit(c).alias("attribute"), F.col(c).alias("value")) for c in HERO_VALUE_COLUMNS)))
+    values = snapshots.where(F.col("id").isNotNull()).select("id", "snapshot_id", attributes.alias("a")).select("id", "snapshot_id", "a.*").distinct()
+    clear = values.groupBy("id", "snapshot_id", "attribute").agg(F.count(F.lit(1)).alias("n"), F.max("value").alias("value")).where("n = 1")
+    before = F.lag(F.struct("value")).over(Window.partitionBy("id", "attribute").orderBy("snapshot_id"))
+    changes = clear.withColumn("old", before).where(F.col("old").isNotNull() & ~F.col("old.value").eqNullSafe(F.col("value")))
+    return changes.select("id", "snapshot_id", "attribute", F.col("old.value").alias("old_value"), F.col("value").alias("new_value"))
 
 
 def _same(columns: list[str], left: str, right: str):

@@ -198,6 +198,26 @@ def synergy_by_id(matches: DataFrame, heroes: DataFrame, min_total: int) -> Data
     return synergy_from_counts(id_counts, pair_counts, heroes, min_total)
 
 
+def synergy_by_month(matches: DataFrame, heroes: DataFrame) -> DataFrame:
+    """:func:`synergy_by_id` without a threshold for each month, ``month`` being its first day (UTC).
+
+    The month takes the place of the match id in the outcomes, so one
+    aggregate counts heroes and pairs of all months.
+    """
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("start_time") / 86_400).cast("int"))
+    dated = matches.where(F.col("start_time").isNotNull()).withColumn("match_id", F.trunc(day, "month"))
+    counts = outcome_counts(team_outcomes(dated).withColumnRenamed("match_id", "month"), "month", "id1", "id2").checkpoint(eager=True)
+    known = counts.join(heroes.select(F.col("id").alias("id1")), "id1", "left_semi").join(heroes.select(F.col("id").alias("id2")), "id2", "left_semi")
+    rated = known.select("month", "id1", "id2", win_percent("wins", "total").alias("pair_win_rate"), "total")
+    single = rated.where("id1 = id2")
+    h1 = single.select("month", "id1", F.col("pair_win_rate").alias("hero1_win_rate"))
+    h2 = single.select("month", "id2", F.col("pair_win_rate").alias("hero2_win_rate"))
+    pairs = rated.where("id1 < id2").join(h1, ["month", "id1"]).join(h2, ["month", "id2"])
+    return pairs.withColumn("expected_win_rate", expected_rate("hero1_win_rate", "hero2_win_rate")).withColumn(
+        "synergy", synergy("pair_win_rate", "hero1_win_rate", "hero2_win_rate")
+    )
+
+
 def hero_matchups(matches: DataFrame, heroes: DataFrame, min_total: int = 0) -> DataFrame:
     """``(id, opponent, wins, total, win_rate)``: how each known hero did
     against each known opponent it faced, for pairs of more than

@@ -95,8 +95,23 @@ def first_matches(matches: DataFrame, n: int) -> DataFrame:
 
 
 def sample_matches(matches: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Keep each match whole and independently with probability ``fraction``."""
-    return matches.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Keep each match whole with probability ``fraction``, by a seeded hash of
+    its id: the same matches however the table is split."""
+    return matches.where(F.xxhash64(F.lit(seed), F.col("match_id")) / F.lit(2.0**64) + 0.5 < fraction)
+
+
+def synergy_high_tier(matches: DataFrame, heroes: DataFrame, min_tier: float = 60.0) -> DataFrame:
+    """Synergy of all pairs over the matches whose players' mean tier is at least
+    ``min_tier``; ``supported`` marks pairs above the full report's threshold."""
+    tier = F.col("avg_rank_tier")
+    rows = stats.synergy_by_id(match_subset(matches, (tier >= min_tier) & ~F.isnan(tier)), heroes, 0)
+    supported = (F.col("total") > DEFAULT_MIN_TOTAL).alias("supported")
+    return rows.orderBy(F.desc("synergy"), "id1", "id2").select("id1", "id2", "hero1", "hero2", *SYNERGY_VALUES, supported)
+
+
+def pair_trend(matches: DataFrame, heroes: DataFrame) -> DataFrame:
+    """Synergy of every pair in each calendar month (UTC) of ``start_time``, each month on its own."""
+    return stats.synergy_by_month(matches, heroes).select("id1", "id2", "month", *SYNERGY_VALUES)
 
 
 def hero_win_rate_sample(matches: DataFrame, heroes: DataFrame, fraction: float = 0.1, seed: int = 17) -> DataFrame:

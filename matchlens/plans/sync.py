@@ -23,28 +23,18 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.operators.cursor import ALWAYS, LOADED, NEVER, scan
 from matchlens.schemas import MATCH_COLUMNS, MATCH_SCHEMA, SYNC_LOG_SCHEMA
-from matchlens.sources.feed import DEFAULT_GAME_MODE, DEFAULT_LOBBY_TYPE, elements, parsed_responses
+from matchlens.sources.feed import DEFAULT_GAME_MODE, DEFAULT_LOBBY_TYPE, elements, parsed_responses, qualifies
 from matchlens.sources.store import TableStore
 
 MATCHES = "public_matches"
 SYNC_LOG = "sync_log"
 
 
-def _qualifies(x: Column, lobby_type: int, game_mode: int) -> Column:
-    return F.coalesce((x["lobby_type"] == F.lit(lobby_type)) & (x["game_mode"] == F.lit(game_mode)), F.lit(False))
-
-
-def _row_qualifies(lobby_type: int, game_mode: int) -> Column:
-    return F.coalesce(
-        (F.col("lobby_type") == F.lit(lobby_type)) & (F.col("game_mode") == F.lit(game_mode)), F.lit(False)
-    )
-
-
 def response_steps(meta: DataFrame, elems: DataFrame, lobby_type: int = DEFAULT_LOBBY_TYPE,
                    game_mode: int = DEFAULT_GAME_MODE) -> DataFrame:
     """One summary per response for the cursor scan.
@@ -56,7 +46,7 @@ def response_steps(meta: DataFrame, elems: DataFrame, lobby_type: int = DEFAULT_
     columns.
     """
     per_key = elems.groupBy("response_id", "match_id").agg(
-        F.count_if(_row_qualifies(lobby_type, game_mode)).alias("_q"),
+        F.count_if(qualifies(lobby_type, game_mode)).alias("_q"),
         F.bool_or("bad").alias("_bad"),
     )
     keyed = F.col("match_id").isNotNull()
@@ -83,9 +73,10 @@ def high_water_mark(matches: DataFrame) -> int:
     return int(matches.agg(F.coalesce(F.max("match_id"), F.lit(0).cast("long"))).first()[0])
 
 
-def store_cursor(store: TableStore) -> int:
-    """The load cursor of a store's match table, from its commit records."""
-    top = store.key_max(MATCHES, "match_id")
+def store_cursor(store: TableStore, before_tag: str | None = None) -> int:
+    """The load cursor of a store's match table, from its commit records; with
+    ``before_tag``, the cursor that the load of that tag started from."""
+    top = store.key_max(MATCHES, "match_id", before_tag)
     return 0 if top is None else int(top)
 
 
@@ -105,7 +96,7 @@ class SyncPlan:
         responses with a key above their response's cursor."""
         loaded = self.outcomes.where(F.col("status") == F.lit(LOADED)).select("response_id", "cursor")
         return self.elements.join(loaded, "response_id").where(
-            _row_qualifies(self.lobby_type, self.game_mode) & (F.col("match_id") > F.col("cursor"))
+            qualifies(self.lobby_type, self.game_mode) & (F.col("match_id") > F.col("cursor"))
         )
 
     def log(self) -> DataFrame:
@@ -151,13 +142,14 @@ def sync(store: TableStore, responses: DataFrame, lobby_type: int = DEFAULT_LOBB
     Responses already in the store's sync log are skipped, so a rerun over
     the same responses adds nothing.  The new matches are published as one
     commit, then the log entries as another, both under ``run_tag``; a tag
-    already committed is not written again.
+    already committed is not written again.  A run that stopped between the two
+    is planned anew from the cursor it had, so its log says what it loaded.
     """
     store.ensure(MATCHES, MATCH_SCHEMA, key_stats="match_id")
     store.ensure(SYNC_LOG, SYNC_LOG_SCHEMA)
     done = store.read(SYNC_LOG, SYNC_LOG_SCHEMA).select("response_id")
     fresh = responses.join(done, "response_id", "left_anti")
-    start = store_cursor(store)
+    start = store_cursor(store, run_tag)
     plan = plan_sync(fresh, start, lobby_type, game_mode)
     tag = run_tag or uuid.uuid4().hex[:12]
     store.append(MATCHES, plan.new_rows().select(*MATCH_COLUMNS), tag=tag, key_stats="match_id")
@@ -176,7 +168,7 @@ def sync_rows(store: TableStore, rows: DataFrame, lobby_type: int = DEFAULT_LOBB
     """
     store.ensure(MATCHES, MATCH_SCHEMA, key_stats="match_id")
     cursor = store_cursor(store)
-    new = rows.where(_row_qualifies(lobby_type, game_mode) & (F.col("match_id") > F.lit(cursor))).select(*MATCH_COLUMNS)
+    new = rows.where(qualifies(lobby_type, game_mode) & (F.col("match_id") > F.lit(cursor))).select(*MATCH_COLUMNS)
     staged = new.checkpoint(eager=True)
     count = staged.count()
     if count:
@@ -201,7 +193,7 @@ def late_rows(plan: SyncPlan, stored_after: DataFrame) -> DataFrame:
     the run contains the table before it, so one check covers both.
     """
     late = (
-        plan.elements.where(_row_qualifies(plan.lobby_type, plan.game_mode) & F.col("match_id").isNotNull())
+        plan.elements.where(qualifies(plan.lobby_type, plan.game_mode) & F.col("match_id").isNotNull())
         .join(plan.outcomes.select("response_id", "cursor"), "response_id")
         .where(F.col("match_id") <= F.col("cursor"))
         .select("response_id", "position", "match_id", "cursor")

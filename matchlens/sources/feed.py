@@ -94,7 +94,15 @@ def _typed_fields(e: Column) -> list[Column]:
             raw_values = F.size(F.filter(raw, lambda x: ~F.is_variant_null(x)))
             typed_values = F.size(F.filter(typed, lambda x: x.isNotNull()))
             unreadable = unreadable | (typed.isNotNull() & (raw_values != typed_values))
-        bad = bad | unreadable
+            number = F.try_variant_get(e, f"$.{name}", "array<double>")
+            unreadable = unreadable | (typed.isNotNull() & ~typed.cast("array<double>").eqNullSafe(number))
+        elif name == "radiant_win":
+            kind = F.schema_of_variant(F.variant_get(e, f"$.{name}", "variant"))
+            unreadable = unreadable | (_present(e, name) & (kind != F.lit("BOOLEAN")))
+        elif sql_type in ("int", "bigint"):
+            # A fraction would be cut off: the number must not change.
+            unreadable = unreadable | (typed.cast("double") != F.try_variant_get(e, f"$.{name}", "double"))
+        bad = bad | F.coalesce(unreadable, F.lit(False))
     return fields + [bad.alias("bad")]
 
 

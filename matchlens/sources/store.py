@@ -127,15 +127,19 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def key_max(self, name: str, key: str) -> int | None:
+    def key_max(self, name: str, key: str, before_tag: str | None = None) -> int | None:
         """The largest ``key`` in the table, from the maxima recorded with
         each commit; a scan of the column only if some commit lacks one.
-        None for an empty table."""
+        None for an empty table.  With ``before_tag``, as the table was before
+        the commit of that tag, if there is one."""
         live = self.live_versions(name)
+        tagged = [i for i, v in enumerate(live) if before_tag is not None and v.tag == before_tag]
+        if tagged:
+            live = live[: tagged[0]]
         if live and all(v.has_key_max for v in live):
             values = [v.key_max for v in live if v.key_max is not None]
             return max(values) if values else None
-        return self.read_columns(name, key).agg(F.max(key)).first()[0]
+        return self.spark.read.parquet(*(self._data_path(v) for v in live)).agg(F.max(key)).first()[0] if live else None
 
     def read_columns(self, name: str, *columns: str) -> DataFrame:
         paths = [self._data_path(v) for v in self.live_versions(name)]

@@ -22,6 +22,8 @@ increments instead of rescanning the match table.
 
 from __future__ import annotations
 
+from concurrent.futures import Future
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -48,8 +50,9 @@ def add_counts(store: TableStore, matches: DataFrame, tag: str) -> None:
 
 
 def start_counts(store: TableStore) -> None:
-    """Seed the count tables from the stored matches, once."""
-    if not store.has_tag(HERO_COUNTS, "base"):
+    """Seed each count table from the stored matches, once; a table that an
+    interrupted start left out is seeded by the next."""
+    if not (store.has_tag(HERO_COUNTS, "base") and store.has_tag(PAIR_COUNTS, "base")):
         add_counts(store, store.read(MATCHES, MATCH_SCHEMA), "base")
 
 
@@ -75,8 +78,12 @@ def stream_sync(spark: SparkSession, landing: str, store: TableStore, checkpoint
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     responses = reader.parquet(landing)
 
+    # Batches are numbered per checkpoint, so the checkpoint's own id, which
+    # survives restarts, keeps apart the batches of several streams.
+    identity: Future[str] = Future()
+
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id:09d}"
+        tag = f"batch-{identity.result()}-{batch_id:09d}"
         sync(store, batch, lobby_type, game_mode, run_tag=tag)
         if keep_counts:
             add_counts(store, store.read_tag(MATCHES, tag, MATCH_SCHEMA), tag)
@@ -87,5 +94,6 @@ def stream_sync(spark: SparkSession, landing: str, store: TableStore, checkpoint
         .trigger(availableNow=True)
         .start()
     )
+    identity.set_result(query.id.replace("-", ""))
     query.awaitTermination()
     return query
