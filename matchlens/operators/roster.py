@@ -82,10 +82,10 @@ def hero_pairs(heroes: DataFrame, blocks: int = 16) -> DataFrame:
     names = heroes.where(F.col("id").isNotNull()).select("id", "localized_name")
     block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
     dealt = names.withColumn("own", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    keyed = dealt.select("id", "localized_name", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    first = keyed.select("low", "high", F.col("id").alias("id1"), F.col("localized_name").alias("hero1"))
-    second = keyed.select("low", "high", F.col("id").alias("id2"), F.col("localized_name").alias("hero2"))
-    return first.join(second, ["low", "high"]).where("id1 < id2").select("id1", "id2", "hero1", "hero2")
+    keyed = dealt.select("id", "localized_name", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    first = keyed.select("low", "high", F.col("own").alias("own1"), F.col("id").alias("id1"), F.col("localized_name").alias("hero1"))
+    second = keyed.select("low", "high", F.col("own").alias("own2"), F.col("id").alias("id2"), F.col("localized_name").alias("hero2"))
+    return first.join(second, ["low", "high"]).where("id1 < id2 and (low = high or own1 != own2)").select("id1", "id2", "hero1", "hero2")
 
 
 def roster_history(snapshots: DataFrame) -> DataFrame:

@@ -51,9 +51,9 @@ def test_roster_history(spark):
 
 def test_pairs_of_a_roster_in_few_blocks(spark, small):
     heroes = tables(spark, small)[1]
-    pairs = {(r.id1, r.id2) for r in roster.hero_pairs(heroes, blocks=3).collect()}
+    pairs = sorted((r.id1, r.id2) for r in roster.hero_pairs(heroes, blocks=3).collect())
     ids = sorted(r.id for r in heroes.collect())
-    assert pairs == {(a, b) for a in ids for b in ids if a < b}
+    assert pairs == [(a, b) for a in ids for b in ids if a < b]
 
 
 def test_samples_do_not_depend_on_partitions(spark, small):
