@@ -103,7 +103,7 @@ class PieceModel:
 class PieceEncoder:
     """Encodes and decodes texts, remembering the ids of frequent words."""
 
-    def __init__(self, data: bytes, remembered: int = 400_000):
+    def __init__(self, data: bytes, remembered: int = 800_000):
         self.model = PieceModel(data)
         self.tokenizer = self.model.tokenizer()
         self.parts = [bytes([int(p[3:5], 16)]) if kind == BYTE else p.replace(MARK, " ").encode() for p, _, kind in self.model.pieces]
@@ -140,7 +140,7 @@ class PieceEncoder:
 encoders: dict[bytes, PieceEncoder] = {}
 
 
-def encoded(docs: DataFrame, model: bytes, batch: int = 500) -> DataFrame:
+def encoded(docs: DataFrame, model: bytes, batch: int = 2000) -> DataFrame:
     """Encode the whole text of each row of ``docs`` (``doc_id``, ``text``) and decode it again.
 
     Returns ``doc_id``, ``ids`` (little-endian unsigned 32-bit), ``n_ids``,
