@@ -84,7 +84,7 @@ class Network:
         self.steps = 0
 
     def inputs(self, features: np.ndarray) -> np.ndarray:
-        return self.weights["table"][features].sum(1)
+        return sum(self.weights["table"][column] for column in features.T)
 
     def _read(self, words: np.ndarray, at: np.ndarray, direction: str, kept: list | None = None) -> np.ndarray:
         """States of one direction, by step, window and unit; ``at`` -1 leaves the state as it is."""
@@ -158,9 +158,12 @@ class Network:
             distinct, inverse = np.unique(features[:, 0].astype(np.int64) << TABLE_BITS | features[:, 3], return_inverse=True)
             example = np.zeros(len(distinct), np.int64)
             example[inverse] = np.arange(len(inverse))
-            words, inverse = self.inputs(features[example]), np.append(inverse, -1)
+            inverse = np.append(inverse, -1)
             for i in range(0, len(at), 4096):
-                values[i : i + 4096] = self.logits(words, inverse[at[i : i + 4096]])
+                part = inverse[at[i : i + 4096]]
+                used, local = np.unique(part, return_inverse=True)
+                padded = int(used[0] < 0)
+                values[i : i + 4096] = self.logits(self.inputs(features[example[used[padded:]]]), local.reshape(part.shape) - padded)
             order = np.lexsort((values, text))
             last = np.flatnonzero(np.diff(text[order], append=-1))
             out[text[order][last]], where[text[order][last]] = values[order][last], order[last]
@@ -191,7 +194,7 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 12, batch: int = 12
     network = Network(table, seed)
     if not len(features):
         return network
-    odds = np.append(table[:, 0][features].sum(1), -np.inf)
+    odds = np.append(sum(table[column, 0] for column in features.T), -np.inf)
     at, owner = window_words(first)
     order = np.lexsort((odds[at].max(1), owner))
     pick = order[np.flatnonzero(np.diff(owner[order], append=-1))]
