@@ -52,14 +52,32 @@ def word_features(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     return np.stack(rows, 1).astype(np.int32), np.searchsorted(begin, chunk.offsets)
 
 
-def window_words(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For texts whose words begin at ``first``: word numbers of each window (-1: none) and the text each is in."""
-    sizes = np.diff(first)
-    per_text = np.where(sizes > 0, np.maximum(1, -(-(sizes - (LENGTH - STRIDE)) // STRIDE)), 0)
-    text = np.repeat(np.arange(len(sizes)), per_text)
-    order = np.arange(len(text)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
-    at = (first[text] + order * STRIDE)[:, None] + np.arange(LENGTH)
-    return np.where(at < first[text + 1][:, None], at, -1), text
+def distinct_words(features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct rows of ``features``, a key for each, and which of them each word is."""
+    keys = sum(mix(column.astype(np.uint64), k) for k, column in enumerate(features.T))
+    keys, example, which = np.unique(keys, return_index=True, return_inverse=True)
+    return features[example], keys, which.astype(np.int32)
+
+
+class WindowsOf:
+    """Overlapping windows of texts whose words begin at ``first``; ``text`` tells which text each window is in."""
+
+    def __init__(self, which: np.ndarray, first: np.ndarray):
+        sizes = np.diff(first)
+        per_text = np.where(sizes > 0, np.maximum(1, -(-(sizes - (LENGTH - STRIDE)) // STRIDE)), 0)
+        self.which = which
+        self.text = np.repeat(np.arange(len(sizes)), per_text)
+        self.begin = first[self.text] + STRIDE * (np.arange(len(self.text)) - np.repeat(np.cumsum(per_text) - per_text, per_text))
+        self.end = first[self.text + 1]
+
+    def __len__(self) -> int:
+        return len(self.text)
+
+    def words(self, windows: np.ndarray | slice) -> np.ndarray:
+        """The distinct words that some windows hold, -1 past the end of a text."""
+        at = self.begin[windows, None] + np.arange(LENGTH)
+        inside = at < self.end[windows, None]
+        return np.where(inside, self.which[np.where(inside, at, 0)], -1)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -79,7 +97,6 @@ class Network:
         for d in ("right", "left"):
             self.weights |= {f"in_{d}": drawn(SIZE, 3 * UNITS), f"state_{d}": drawn(UNITS, 3 * UNITS), f"bias_{d}": np.zeros(3 * UNITS, np.float32)}
         self.weights |= {"focus": drawn(2 * UNITS), "out": drawn(2 * UNITS), "shift": np.full(1, -1, np.float32)}
-        self.scale = (1.0, 0.0)
         self.moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.weights.items()}
         self.steps = 0
 
@@ -150,24 +167,18 @@ class Network:
             v += 0.01 * (g * g - v)
             w[k] -= rate * (m / (1 - 0.9**self.steps)) / (np.sqrt(v / (1 - 0.99**self.steps)) + 1e-7)
 
-    def worst(self, features: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The highest window logit of each text (-inf without words), that window's number, and all windows."""
-        at, text = window_words(first)
-        values, out, where = np.zeros(len(at), np.float32), np.full(len(first) - 1, -np.inf), np.zeros(len(first) - 1, np.int64)
-        if len(at):
-            distinct, inverse = np.unique(features[:, 0].astype(np.int64) << TABLE_BITS | features[:, 3], return_inverse=True)
-            example = np.zeros(len(distinct), np.int64)
-            example[inverse] = np.arange(len(inverse))
-            inverse = np.append(inverse, -1)
-            for i in range(0, len(at), 4096):
-                part = inverse[at[i : i + 4096]]
-                used, local = np.unique(part, return_inverse=True)
-                padded = int(used[0] < 0)
-                values[i : i + 4096] = self.logits(self.inputs(features[example[used[padded:]]]), local.reshape(part.shape) - padded)
-            order = np.lexsort((values, text))
-            last = np.flatnonzero(np.diff(text[order], append=-1))
-            out[text[order][last]], where[text[order][last]] = values[order][last], order[last]
-        return out, where, at
+    def worst(self, features: np.ndarray, windows: WindowsOf, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
+        """The highest window logit of each text (-inf without words) and that window's number."""
+        values, out, where = np.zeros(len(windows), np.float32), np.full(n_texts, -np.inf), np.zeros(n_texts, np.int64)
+        for i in range(0, len(windows), 2048):
+            part = windows.words(slice(i, i + 2048))
+            used, local = np.unique(part, return_inverse=True)
+            padded = int(used[0] < 0)
+            values[i : i + 2048] = self.logits(self.inputs(features[used[padded:]]), local.reshape(part.shape) - padded)
+        order = np.lexsort((values, windows.text))
+        last = order[np.flatnonzero(np.diff(windows.text[order], append=-1))]
+        out[windows.text[last]], where[windows.text[last]] = values[last], last
+        return out, where
 
 
 def train(texts: pa.Array, labels: np.ndarray, epochs: int = 12, batch: int = 128, seed: int = 3) -> Network:
@@ -176,37 +187,45 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 12, batch: int = 12
     A toxic text need not be toxic throughout, so each epoch learns from the
     window of every text that the network finds worst, and a random one of
     each clean text.  Input vectors start from how much more often toxic texts
-    have each input.
+    have each input.  Words are held as numbers of distinct words.
     """
     rng = np.random.default_rng(seed)
-    parts = [word_features(c) for c in chunks(texts)]
-    features = np.concatenate([np.zeros((0, len(PREFIXES) + 2), np.int32), *(f for f, _ in parts)])
-    first = np.concatenate([[0], np.cumsum(np.concatenate([[0], *(np.diff(o) for _, o in parts)]))[1:]]).astype(np.int64)
-    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
     table = rng.standard_normal((1 << TABLE_BITS, SIZE)) * 0.02
-    seen = np.zeros((2, 1 << TABLE_BITS))
-    for k in range(features.shape[1]):
-        pairs = np.unique(text.astype(np.int64) << TABLE_BITS | features[:, k])
-        for y in (0, 1):
-            seen[y] += np.bincount(pairs[labels[pairs >> TABLE_BITS] == y] & ((1 << TABLE_BITS) - 1), minlength=1 << TABLE_BITS)
+    seen, parts, sizes, n_texts = np.zeros((2, 1 << TABLE_BITS)), [], [np.zeros(1, np.int64)], 0
+    for chunk in (c for column in (texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]) for c in chunks(column)):
+        features, first = word_features(chunk)
+        text = np.repeat(np.arange(n_texts, n_texts + len(first) - 1), np.diff(first))
+        for column in features.T:
+            pairs = np.unique(text << TABLE_BITS | column)
+            for y in (0, 1):
+                seen[y] += np.bincount(pairs[labels[pairs >> TABLE_BITS] == y] & ((1 << TABLE_BITS) - 1), minlength=1 << TABLE_BITS)
+        parts.append(distinct_words(features))
+        sizes.append(np.diff(first))
+        n_texts += len(first) - 1
     share = max(1, labels.sum()) / max(1, len(labels) - labels.sum())
     table[:, 0] += 0.3 * np.log((seen[1] + share) / (seen[0] + 1) / share)
-    network = Network(table, seed)
-    if not len(features):
+    network, first = Network(table, seed), np.cumsum(np.concatenate(sizes))
+    if not first[-1]:
         return network
+    _, example, number = np.unique(np.concatenate([keys for _, keys, _ in parts]), return_index=True, return_inverse=True)
+    features = np.concatenate([f for f, _, _ in parts])[example]
+    begins = np.cumsum([0, *(len(keys) for _, keys, _ in parts)])
+    which = np.concatenate([number[begin + w].astype(np.int32) for begin, (_, _, w) in zip(begins[:-1], parts, strict=True)])
+    del parts
     odds = np.append(sum(table[column, 0] for column in features.T), -np.inf)
-    at, owner = window_words(first)
-    order = np.lexsort((odds[at].max(1), owner))
-    pick = order[np.flatnonzero(np.diff(owner[order], append=-1))]
+    windows = WindowsOf(which, first)
+    strongest = np.concatenate([odds[windows.words(slice(i, i + 4096))].max(1) for i in range(0, len(windows), 4096)])
+    order = np.lexsort((strongest, windows.text))
+    pick = order[np.flatnonzero(np.diff(windows.text[order], append=-1))]
     for epoch in range(epochs):
-        others = rng.integers(0, len(at), len(pick))
-        chosen = np.concatenate([pick, others[labels[owner[others]] == 0]])
+        others = rng.integers(0, len(windows), len(pick))
+        chosen = np.concatenate([pick, others[labels[windows.text[others]] == 0]])
         rng.shuffle(chosen)
         for i in range(0, len(chosen), batch):
             part = chosen[i : i + batch]
-            network.step(features, at[part], labels[owner[part]], 0.01 * (1 - epoch / epochs))
+            network.step(features, windows.words(part), labels[windows.text[part]], 0.01 * (1 - epoch / epochs))
         if epoch % 3 == 2:
-            found, where, _ = network.worst(features, first)
+            found, where = network.worst(features, windows, n_texts)
             pick = where[np.isfinite(found)]
     return network
 
@@ -234,7 +253,9 @@ def score(docs: DataFrame, network: Network, *carried: Column) -> DataFrame:
         for batch in batches:
             out = np.zeros(batch.num_rows)
             for chunk in chunks(batch.column(1)):
-                found = shared.value.worst(*word_features(chunk))[0]
+                features, first = word_features(chunk)
+                distinct, _, which = distinct_words(features)
+                found = shared.value.worst(distinct, WindowsOf(which, first), len(chunk.rows))[0]
                 out[chunk.rows] = 1 / (1 + np.exp(-found))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out)], ["carried", "score"])
 
