@@ -14,19 +14,33 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.llm.arrays import BASES, chunks, rolling, word_hashes, words
+from matchlens.llm.arrays import BASES, chunks, mix, rolling, word_hashes, words
 from matchlens.llm.repeats import SPAN_COLUMNS, Windows, blocks, collapse, estimated_repeated, repeated_cells, scan
 from matchlens.llm.spans import without_spans
 from matchlens.llm.storage import discard, written
 
 
-KEYED = "key1 long, key2 long, doc_id long, begin long"
+KEYED = "key1 long, key2 long, doc_id long, begin long, end long, decided boolean"
+
+
+def first_ids(key1: np.ndarray, key2: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For rows sorted by key and then id, the smallest id of each row's key, and which run of equal keys the row is in."""
+    new = np.ones(len(ids), bool)
+    new[1:] = (key1[1:] != key1[:-1]) | (key2[1:] != key2[:-1])
+    return ids[np.maximum.accumulate(np.where(new, np.arange(len(ids)), 0))], np.cumsum(new)
 
 
 def repeated_windows(found: DataFrame, width: int) -> DataFrame:
-    """Spans of the windows in ``found`` (blocks) that also start in a smaller ``doc_id``."""
+    """Spans of the windows in ``found`` (blocks) that also start in a smaller ``doc_id``.
+
+    A task decides what it can by itself: of the windows with one key that it
+    meets together, only those of the smallest id are compared with other
+    tasks' windows.  The rest are dealt as spans under numbers of their own, so
+    a passage that very many texts hold doesn't gather in one task.
+    """
     kind = Windows(by_word=True, width=width, gram=width)
     repeated = repeated_cells(found, "body", kind)
+    names = [c.split()[0] for c in KEYED.split(", ")]
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = repeated.value
@@ -37,24 +51,32 @@ def repeated_windows(found: DataFrame, width: int) -> DataFrame:
                 kept = np.flatnonzero(seen.valid)
                 kept = kept[estimated_repeated(seen.anchor[kept], bitmap)]
                 rows = chunk.rows[seen.text[kept]]
-                keys = [rolling(word_hashes(chunk, items, which), width, BASES[which])[kept].view(np.int64) for which in (0, 1)]
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (*keys, ids[rows], starts[rows] + kept - seen.first[seen.text[kept]])], ["key1", "key2", "doc_id", "begin"])
+                key1, key2 = (rolling(word_hashes(chunk, items, which), width, BASES[which])[kept].view(np.int64) for which in (0, 1))
+                doc, begin = ids[rows], starts[rows] + kept - seen.first[seen.text[kept]]
+                order = np.lexsort((doc, key1))
+                decided = np.zeros(len(kept), bool)
+                decided[order] = doc[order] > first_ids(key1[order], key2[order], doc[order])[0]
+                gone, left = np.flatnonzero(decided), np.flatnonzero(~decided)
+                new = np.ones(len(gone) + 1, bool)
+                new[1:-1] = (np.diff(begin[gone]) != 1) | (rows[gone[1:]] != rows[gone[:-1]])
+                low, high = gone[new[:-1]], gone[new[1:]]
+                spread = mix(doc[low].astype(np.uint64), 11) ^ mix(begin[low].astype(np.uint64), 12)
+                columns = [(key1[left], spread.view(np.int64)), (key2[left], np.zeros(len(low), np.int64)), (doc[left], doc[low]), (begin[left], begin[low]), (begin[left] + width, begin[high] + width), (np.zeros(len(left), bool), np.ones(len(low), bool))]
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], names)
 
     def later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come by key and then id, so the first row of a key has its smallest id, also if the key began in an earlier batch."""
         last = None
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            key1, key2, ids, begin = (c.to_numpy() for c in batch.columns)
-            new = np.ones(len(ids), bool)
-            new[1:] = (key1[1:] != key1[:-1]) | (key2[1:] != key2[:-1])
-            first = ids[np.maximum.accumulate(np.where(new, np.arange(len(ids)), 0))]
-            if last and last[:2] == (key1[0], key2[0]):
-                first[np.cumsum(new) == 1] = last[2]
-            last = (key1[-1], key2[-1], first[-1])
-            gone = ids > first
-            yield pa.RecordBatch.from_arrays([pa.array(x[gone]) for x in (ids, begin, begin + width)], ["doc_id", "begin", "end"])
+            key1, key2, ids, begin, end, gone = (c.to_numpy(zero_copy_only=False).copy() for c in batch.columns)
+            rows = np.flatnonzero(~gone)
+            if len(rows):
+                first, run = first_ids(key1[rows], key2[rows], ids[rows])
+                if last and last[:2] == (key1[rows[0]], key2[rows[0]]):
+                    first[run == 1] = last[2]
+                last = (key1[rows[-1]], key2[rows[-1]], first[-1])
+                gone[rows] = ids[rows] > first
+            yield pa.RecordBatch.from_arrays([pa.array(x[gone]) for x in (ids, begin, end)], ["doc_id", "begin", "end"])
 
     keys = found.select("doc_id", "start", "body").mapInArrow(keyed, KEYED)
     return keys.repartition("key1").sortWithinPartitions("key1", "key2", "doc_id").mapInArrow(later, SPAN_COLUMNS)

@@ -36,6 +36,19 @@ def test_window_dedup_equals_brute_force(docs, texts):
     assert sum(r.n_removed for r in got.values()) > 500
 
 
+def test_passage_that_most_texts_hold(spark):
+    """Made-up words around one passage, so that its windows stand in many different blocks."""
+    rng = np.random.default_rng(5)
+    passage = [f"common{k}" for k in range(20)]
+    texts = []
+    for i in range(200):
+        before, after = ([f"w{x}" for x in rng.integers(0, 1000, rng.integers(0, 30))] for _ in range(2))
+        texts.append((i, " ".join([*before, *passage * (1 + i % 2), *after])))
+    table = spark.createDataFrame(texts[::-1], "doc_id long, text string").repartition(3)
+    got = {r.row.doc_id: r.kept_text for r in window_dedup.drop_repeated_windows(table).collect()}
+    assert got == {i: " ".join(p for p, g in zip(parts, gone) if not g) for i, (parts, gone) in covered(texts, WORD.findall, 13).items()}
+
+
 def test_byte_dedup_equals_brute_force(docs, texts):
     got = {r.row.doc_id: r for r in byte_dedup.drop_repeated_strings(docs).collect()}
     for i, (parts, gone) in covered(texts, str.encode, 50).items():
