@@ -21,7 +21,7 @@ from matchlens.llm.spans import without_spans
 from matchlens.llm.storage import discard, written
 from matchlens.llm.suffixes import sorted_suffixes
 
-SHARD_BYTES = 1 << 23
+SHARD_BYTES = 1 << 21
 
 
 def _repeats(segments: pa.Table, width: int) -> pa.RecordBatch:
