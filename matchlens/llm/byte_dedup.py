@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.llm.arrays import text_buffer
-from matchlens.llm.repeats import SPAN_COLUMNS, Windows, blocks, collapse, repeated_cells
+from matchlens.llm.repeats import SPAN_COLUMNS, Windows, blocks, collapse, first_ids, repeated_cells
 from matchlens.llm.spans import without_spans
 from matchlens.llm.storage import discard, written
 from matchlens.llm.suffixes import sorted_suffixes
@@ -53,6 +53,17 @@ def _repeats(segments: pa.Table, width: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(ids[of]), pa.array(begin + shift), pa.array(end + shift + width)], ["doc_id", "begin", "end"])
 
 
+def _settled(segments: pa.Table, width: int) -> Iterator[pa.RecordBatch]:
+    """Spans of all repeats in ``segments``: whole segments that a smaller id has too, then strings of those left."""
+    ids, start, windows = (segments[c].to_numpy() for c in ("doc_id", "start", "windows"))
+    gone = segments["body"].is_null().to_numpy().copy()
+    high, low = text_buffer(segments["digest"])[0].copy().view(np.int64).reshape(-1, 2).T
+    order = np.lexsort((ids, high))
+    gone[order] |= ids[order] > first_ids(high[order], low[order], ids[order])[0]
+    yield pa.RecordBatch.from_arrays([pa.array(x[gone]) for x in (ids, start, start + windows + width - 1)], ["doc_id", "begin", "end"])
+    yield _repeats(segments.filter(pa.array(~gone)), width)
+
+
 def repeated_strings(segments: DataFrame, width: int) -> DataFrame:
     """Spans of the ``width``-byte strings in ``segments`` that also start in a smaller ``doc_id``.
 
@@ -66,18 +77,18 @@ def repeated_strings(segments: DataFrame, width: int) -> DataFrame:
             if not batch.num_rows:
                 continue
             held.append(batch)
-            size += batch.column(3).nbytes
+            size += batch.column("body").nbytes
             if size > SHARD_BYTES:
                 anchors = batch.column(0).to_numpy()
                 cut = int(np.searchsorted(anchors, anchors[-1]))
                 if cut:
                     held[-1] = batch.slice(0, cut)
-                    yield _repeats(pa.Table.from_batches(held), width)
+                    yield from _settled(pa.Table.from_batches(held), width)
                     held, size = [batch.slice(cut)], 0
         if held:
-            yield _repeats(pa.Table.from_batches(held), width)
+            yield from _settled(pa.Table.from_batches(held), width)
 
-    return segments.select("anchor", "doc_id", "start", "body").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(found, SPAN_COLUMNS)
+    return segments.select("anchor", "doc_id", "start", "windows", "digest", "body").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(found, SPAN_COLUMNS)
 
 
 def drop_repeated_strings(docs: DataFrame, width: int = 50) -> DataFrame:
@@ -97,11 +108,9 @@ def drop_repeated_strings(docs: DataFrame, width: int = 50) -> DataFrame:
     found = written(blocks(texts, "text", kind, repeated_cells(texts, "text", kind)), "blocks")
     long_spans, rest = (written(part, "blocks") for part in collapse(found, width))
     discard(found)
-    segments = written(blocks(rest, "body", kind, None, per_anchor=True), "segments")
+    segments = blocks(rest, "body", kind, None, per_anchor=True)
+    spans = long_spans.unionByName(written(repeated_strings(segments, width), "spans"))
     discard(rest)
-    short_spans, distinct = collapse(segments, width)
-    spans = long_spans.unionByName(written(short_spans.unionByName(repeated_strings(distinct, width)), "spans"))
-    discard(segments)
     cut = without_spans(docs, spans, by_word=False)
     return cut.select("row", F.col("n_items").alias("n_bytes"), "n_removed", "n_spans", F.col("kept").alias("kept_bytes"))
 

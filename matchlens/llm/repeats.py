@@ -142,12 +142,21 @@ def estimated_repeated(anchors: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
     return out
 
 
+def first_ids(key1: np.ndarray, key2: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For rows sorted by key and then id, the smallest id of each row's key, and which run of equal keys the row is in."""
+    new = np.ones(len(ids), bool)
+    new[1:] = (key1[1:] != key1[:-1]) | (key2[1:] != key2[:-1])
+    return ids[np.maximum.accumulate(np.where(new, np.arange(len(ids)), 0))], np.cumsum(new)
+
+
 def blocks(texts: DataFrame, column: str, kind: Windows, repeated: Broadcast | None, per_anchor: bool = False) -> DataFrame:
     """Blocks of consecutive windows that may be repeated.
 
     ``texts`` has ``doc_id``, ``start`` (the item number its text begins at)
     and the text.  Blocks end where an anchor that marks about one in
     ``anchors_per_block`` takes over, or with ``per_anchor`` at every anchor.
+    Then a block that a smaller id among the texts read together has too comes
+    without a body, and under an anchor of its own, as it is surely a repeat.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,7 +188,16 @@ def blocks(texts: DataFrame, column: str, kind: Windows, repeated: Broadcast | N
                 bodies = [data[a:b] for a, b in zip(lower.tolist(), upper.tolist(), strict=True)]
                 digests = [hashlib.blake2b(b, digest_size=16).digest() for b in bodies]
                 rows = chunk.rows[text]
-                yield pa.RecordBatch.from_arrays([pa.array(ids[rows], pa.int64()), pa.array(starts[rows] + first - found.first[text], pa.int64()), pa.array(last - first + 1, pa.int64()), pa.array(found.anchor[first].view(np.int64), pa.int64()), pa.array(digests, pa.binary()), pa.array(bodies, pa.binary())], ["doc_id", "start", "windows", "anchor", "digest", "body"])
+                owner, start, anchor = ids[rows], starts[rows] + first - found.first[text], found.anchor[first]
+                if per_anchor:
+                    least: dict[bytes, int] = {}
+                    for digest, i in zip(digests, owner.tolist(), strict=True):
+                        least[digest] = min(i, least.get(digest, i))
+                    copies = np.flatnonzero(owner > np.array([least[d] for d in digests], np.int64))
+                    anchor[copies] = mix(owner[copies].astype(np.uint64), 11) ^ mix(start[copies].astype(np.uint64), 12)
+                    for k in copies.tolist():
+                        bodies[k] = None
+                yield pa.RecordBatch.from_arrays([pa.array(owner, pa.int64()), pa.array(start, pa.int64()), pa.array(last - first + 1, pa.int64()), pa.array(anchor.view(np.int64), pa.int64()), pa.array(digests, pa.binary()), pa.array(bodies, pa.binary())], ["doc_id", "start", "windows", "anchor", "digest", "body"])
 
     return texts.select("doc_id", "start", column).mapInArrow(cut, BLOCK_COLUMNS)
 

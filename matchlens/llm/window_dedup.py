@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.llm.arrays import BASES, chunks, mix, rolling, word_hashes, words
-from matchlens.llm.repeats import SPAN_COLUMNS, Windows, blocks, collapse, estimated_repeated, repeated_cells, scan
+from matchlens.llm.repeats import SPAN_COLUMNS, Windows, blocks, collapse, estimated_repeated, first_ids, repeated_cells, scan
 from matchlens.llm.spans import without_spans
 from matchlens.llm.storage import discard, written
 
@@ -23,13 +23,6 @@ from matchlens.llm.storage import discard, written
 KEYED = "key1 long, key2 long, doc_id long, begin long, end long, decided boolean"
 
 
-def first_ids(key1: np.ndarray, key2: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For rows sorted by key and then id, the smallest id of each row's key, and which run of equal keys the row is in."""
-    new = np.ones(len(ids), bool)
-    new[1:] = (key1[1:] != key1[:-1]) | (key2[1:] != key2[:-1])
-    return ids[np.maximum.accumulate(np.where(new, np.arange(len(ids)), 0))], np.cumsum(new)
-
-
 def repeated_windows(found: DataFrame, width: int) -> DataFrame:
     """Spans of the windows in ``found`` (blocks) that also start in a smaller ``doc_id``.
 
