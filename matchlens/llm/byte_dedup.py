@@ -54,14 +54,23 @@ def _repeats(segments: pa.Table, width: int) -> pa.RecordBatch:
 
 
 def _settled(segments: pa.Table, width: int) -> Iterator[pa.RecordBatch]:
-    """Spans of all repeats in ``segments``: whole segments that a smaller id has too, then strings of those left."""
+    """Spans of all repeats in ``segments``: whole segments that a smaller id has too, then strings of those left.
+
+    Equal strings have equal anchors, so a segment whose anchor no other text has needs no sorting.
+    """
     ids, start, windows = (segments[c].to_numpy() for c in ("doc_id", "start", "windows"))
     gone = segments["body"].is_null().to_numpy().copy()
     high, low = text_buffer(segments["digest"])[0].copy().view(np.int64).reshape(-1, 2).T
     order = np.lexsort((ids, high))
     gone[order] |= ids[order] > first_ids(high[order], low[order], ids[order])[0]
     yield pa.RecordBatch.from_arrays([pa.array(x[gone]) for x in (ids, start, start + windows + width - 1)], ["doc_id", "begin", "end"])
-    yield _repeats(segments.filter(pa.array(~gone)), width)
+    left = np.flatnonzero(~gone)
+    anchors, ids = segments["anchor"].to_numpy()[left], ids[left]
+    order = np.lexsort((ids, anchors))
+    first = np.flatnonzero(np.diff(anchors[order], prepend=anchors[order[:1]] - 1))
+    alone = ids[order[first]] == ids[order[np.append(first[1:], len(order)) - 1]] if len(order) else np.zeros(0, bool)
+    shared = left[order[~np.repeat(alone, np.diff(first, append=len(order)))]]
+    yield _repeats(segments.take(pa.array(np.sort(shared))), width)
 
 
 def repeated_strings(segments: DataFrame, width: int) -> DataFrame:

@@ -47,6 +47,8 @@ def test_passage_that_most_texts_hold(spark):
     table = spark.createDataFrame(texts[::-1], "doc_id long, text string").repartition(3)
     got = {r.row.doc_id: r.kept_text for r in window_dedup.drop_repeated_windows(table).collect()}
     assert got == {i: " ".join(p for p, g in zip(parts, gone) if not g) for i, (parts, gone) in covered(texts, WORD.findall, 13).items()}
+    got = {r.row.doc_id: bytes(r.kept_bytes) for r in byte_dedup.drop_repeated_strings(table).collect()}
+    assert got == {i: bytes(p for p, g in zip(parts, gone) if not g) for i, (parts, gone) in covered(texts, str.encode, 50).items()}
 
 
 def test_byte_dedup_equals_brute_force(docs, texts):
