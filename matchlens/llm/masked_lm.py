@@ -1,8 +1,12 @@
 """Score texts by masked pseudo-likelihood.
 
 A network sees the symbols on both sides of a masked one and predicts it.  The
-score of a text is the sum of the log-probabilities of all its symbols.  The
-network learns from how often every window of symbols occurs in the corpus.
+score of a text is the sum of the log-probabilities of all its symbols.
+
+The network learns from every distinct window of symbols in the corpus, weighted
+by how often it occurs.  The windows are dealt into shards; in each round Spark
+tasks go through all shards, each from the same weights, and what they have
+learned is averaged.
 """
 
 from __future__ import annotations
@@ -16,6 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.llm.arrays import Lookup, chunks, text_sums
+from matchlens.llm.grouping import map_groups
+from matchlens.llm.storage import discard, written
 
 SIDE = 2
 SYMBOL_BITS = 6
@@ -23,6 +29,14 @@ SYMBOLS = 1 << SYMBOL_BITS
 FOLD = np.arange(256)
 FOLD[65:91] += 32
 FOLD[[9, 10, 11, 12, 13]] = 32
+SIZE, UNITS = 12, 64
+SHAPES = [(2 * SIDE * SYMBOLS, SIZE), (2 * SIDE * SIZE, UNITS), (UNITS, SYMBOLS), (SYMBOLS,)]
+SHARD_WINDOWS = 1 << 16
+BATCH = 1024
+ROUNDS = 12
+LEAST_STEPS = 64
+RATE = 0.03
+PARTS = 8
 
 
 class Model(NamedTuple):
@@ -103,46 +117,106 @@ def log_probabilities(model: Model, keys: np.ndarray) -> np.ndarray:
     return out
 
 
-def train(keys: np.ndarray, weights: np.ndarray, numbers: np.ndarray, steps: int = 1500, batch: int = 2048, size: int = 12, units: int = 64, seed: int = 7) -> Model:
-    """Fit the network with Adam to windows drawn in proportion to their weights."""
+def _arrays(flat: np.ndarray) -> list[np.ndarray]:
+    """Views of the network's arrays in one vector."""
+    ends = np.cumsum([np.prod(shape) for shape in SHAPES])
+    return [part.reshape(shape) for part, shape in zip(np.split(flat, ends[:-1]), SHAPES, strict=True)]
+
+
+def untrained(seed: int = 7) -> np.ndarray:
+    """Random weights, and the two moments that Adam keeps of each."""
     rng = np.random.default_rng(seed)
-    shapes = [(2 * SIDE * SYMBOLS, size), (2 * SIDE * size, units), (units, SYMBOLS), (SYMBOLS,)]
-    params = [(rng.standard_normal(s) * (0.3 if i == 0 else (s[0] ** -0.5 if len(s) > 1 else 0))).astype(np.float32) for i, s in enumerate(shapes)]
-    moments = [(np.zeros_like(p), np.zeros_like(p)) for p in params]
-    model = Model(numbers, *params)
-    if not len(keys):
-        return model
-    edges = np.cumsum(weights / weights.sum())
-    for step in range(1, steps + 1):
-        around, masked = _split(keys[np.minimum(np.searchsorted(edges, rng.random(batch)), len(keys) - 1)])
-        seen, state, logs = _forward(model, around)
-        error = np.exp(logs)
-        error[np.arange(batch), masked] -= 1
-        error /= batch
-        back = (error @ model.output.T) * (1 - state**2)
-        vectors = np.zeros_like(model.vectors)
-        np.add.at(vectors, around, (back @ model.hidden.T).reshape(batch, 2 * SIDE, size))
-        rate = 0.01 * (1 - step / (steps + 1))
-        for p, g, (m, v) in zip(params, (vectors, seen.T @ back, state.T @ error, error.sum(0)), moments, strict=True):
-            m += 0.1 * (g - m)
-            v += 0.01 * (g * g - v)
-            p -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
-    return model
-
-
-def learn(texts: DataFrame, sample: int = 300_000) -> Model:
-    """Count the windows of all texts and fit the network to about ``sample`` of them.
-
-    A window is drawn with a probability in proportion to its count and at most
-    one; what it then lacks in probability it has in weight.
+    scales = [0.3, *(shape[0] ** -0.5 for shape in SHAPES[1:-1]), 0]
+    state = np.zeros((3, sum(int(np.prod(shape)) for shape in SHAPES)), np.float32)
+    state[0] = np.concatenate([(rng.standard_normal(shape) * scale).ravel() for shape, scale in zip(SHAPES, scales, strict=True)])
+    return state
+
+
+def _gradient(model: Model, keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Slope of the weighted sum of negative log-probabilities, in one vector."""
+    around, masked = _split(keys)
+    seen, state, logs = _forward(model, around)
+    error = np.exp(logs)
+    error[np.arange(len(keys)), masked] -= 1
+    error *= weights[:, None]
+    back = (error @ model.output.T) * (1 - state**2)
+    vectors = np.zeros_like(model.vectors)
+    np.add.at(vectors, around, (back @ model.hidden.T).reshape(len(keys), 2 * SIDE, SIZE))
+    return np.concatenate([vectors.ravel(), (seen.T @ back).ravel(), (state.T @ error).ravel(), error.sum(0)])
+
+
+def train(state: np.ndarray, keys: np.ndarray, counts: np.ndarray, turn: int) -> np.ndarray:
+    """Weights and moments after round ``turn`` over all windows of a shard.
+
+    The most frequent windows are in every batch with a share of their count,
+    each other one is in one batch of a pass, so that no batch hangs on a single
+    window and a pass weighs each by its count.  Small shards take several passes.
     """
+    rng, state = np.random.default_rng(turn), state.copy()
+    order = np.argsort(-counts, kind="stable")
+    often, others = order[:BATCH], order[BATCH:]
+    batches = 1 + len(others) // BATCH
+    passes = -(-LEAST_STEPS // batches)
+    for step in range(passes * batches):
+        if step % batches == 0:
+            rng.shuffle(others)
+        rows = np.concatenate([often, others[step % batches :: batches]])
+        weights = counts[rows] * (batches / counts.sum())
+        weights[: len(often)] /= batches
+        slope = _gradient(Model(None, *_arrays(state[0])), keys[rows], weights.astype(np.float32))
+        state[1] += 0.1 * (slope - state[1])
+        state[2] += 0.01 * (slope * slope - state[2])
+        done = turn * LEAST_STEPS + step + 1
+        rate = RATE * (1 - (turn + step / (passes * batches)) / ROUNDS)
+        state[0] -= rate * (state[1] / (1 - 0.9**done)) / (np.sqrt(state[2] / (1 - 0.99**done)) + 1e-8)
+    return state
+
+
+def shards(counts: DataFrame) -> DataFrame:
+    """All windows and their counts, a row for each ``SHARD_WINDOWS`` or so."""
+
+    def packed(group: pa.Table) -> pa.RecordBatch:
+        group = group.sort_by("window")
+        return pa.RecordBatch.from_arrays([pa.array([group[c].to_numpy().tobytes()], pa.binary()) for c in ("window", "n")], ["windows", "counts"])
+
+    number = max(1, -(-counts.count() // SHARD_WINDOWS))
+    dealt = counts.select(F.pmod(F.xxhash64("window"), F.lit(number)).alias("shard"), "window", "n")
+    return map_groups(dealt, "shard", packed, "windows binary, counts binary").repartition(number)
+
+
+def learned(dealt: DataFrame, state: np.ndarray, turn: int) -> np.ndarray:
+    """Train on each shard from the same ``state``; the mean of what comes out, by the shards' counts."""
+    shared = dealt.sparkSession.sparkContext.broadcast(state)
+
+    def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, sums = 0, np.zeros(state.shape)
+        for batch in batches:
+            for keys, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                counts = np.frombuffer(counts, np.int64)
+                sums += train(shared.value, np.frombuffer(keys, np.uint64), counts, turn) * float(counts.sum())
+                total += int(counts.sum())
+        if total:
+            yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int64()), pa.array([total] * PARTS), pa.array([part.tobytes() for part in np.array_split(sums.ravel(), PARTS)], pa.binary())], ["part", "n", "sums"])
+
+    def merged(group: pa.Table) -> pa.RecordBatch:
+        mean = sum(np.frombuffer(x.as_py()) for x in group["sums"]) / sum(group["n"].to_pylist())
+        return pa.RecordBatch.from_arrays([group["part"].combine_chunks()[:1], pa.array([mean.tobytes()], pa.binary())], ["part", "mean"])
+
+    parts = map_groups(dealt.mapInArrow(trained, "part long, n long, sums binary"), "part", merged, "part long, mean binary").collect()
+    shared.destroy()
+    return np.concatenate([np.frombuffer(p["mean"]) for p in sorted(parts)]).reshape(state.shape).astype(np.float32) if parts else state
+
+
+def learn(texts: DataFrame) -> Model:
+    """Count the windows of all texts and fit the network to every one of them."""
     numbers = alphabet(texts)
-    counts = window_counts(texts, numbers).persist()
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    chance = F.least(F.lit(1.0), F.col("n") * (sample / max(total, 1)))
-    drawn = counts.where(F.xxhash64("window") / F.lit(2.0**64) + 0.5 < chance).select("window", (F.col("n") / chance).alias("weight")).orderBy("window").toArrow()
-    counts.unpersist()
-    return train(drawn["window"].to_numpy().astype(np.uint64), drawn["weight"].to_numpy(), numbers)
+    counts = written(window_counts(texts, numbers), "window-counts")
+    dealt = written(shards(counts), "window-shards")
+    state = untrained()
+    for turn in range(ROUNDS):
+        state = learned(dealt, state, turn)
+    discard(counts, dealt)
+    return Model(numbers, *_arrays(state[0]))
 
 
 def score(docs: DataFrame, model: Model, *carried: Column) -> DataFrame:

@@ -109,3 +109,25 @@ def test_likelihood_prefers_what_the_corpus_is_like(spark, no_docs):
     keys = masked_lm.windows(np.frombuffer(rows[0][1].encode(), np.uint8), np.array([0, len(rows[0][1])]), model.alphabet)
     assert got[0].log_likelihood == pytest.approx(masked_lm.log_probabilities(model, keys).sum(), rel=1e-3)
     assert masked_lm.score(no_docs, masked_lm.learn(no_docs), F.col("doc_id")).count() == 0
+
+
+def test_likelihood_learns_from_every_window(spark, monkeypatch):
+    """Invented counts, most of them small."""
+    counts = {k * 7919: 1 + 100_000 // (1 + k) ** 2 for k in range(3000)}
+    monkeypatch.setattr(masked_lm, "SHARD_WINDOWS", 500)
+    monkeypatch.setattr(masked_lm, "BATCH", 32)
+    rows = masked_lm.shards(spark.createDataFrame(list(counts.items()), "window long, n long")).collect()
+    dealt = [(np.frombuffer(r["windows"], np.uint64), np.frombuffer(r["counts"], np.int64)) for r in rows]
+    assert len(dealt) == 6 and sum(len(keys) for keys, _ in dealt) == len(counts)
+    for keys, n in dealt:
+        assert [counts[k] for k in keys.tolist()] == n.tolist()
+        weighed = defaultdict(float)
+
+        def noted(model, keys, weights, weighed=weighed):
+            for k, w in zip(keys.tolist(), weights.tolist()):
+                weighed[k] += w
+            return np.zeros(masked_lm.untrained().shape[1], np.float32)
+
+        monkeypatch.setattr(masked_lm, "_gradient", noted)
+        masked_lm.train(masked_lm.untrained(), keys, n, 0)
+        assert np.allclose([weighed[k] / sum(weighed.values()) for k in keys.tolist()], n / n.sum(), rtol=1e-3)
