@@ -3,7 +3,8 @@
 Long repeated blocks are grouped first, so that a passage is looked at once
 however many texts hold it.  What is left is cut into segments, each around one
 anchor, and dealt by anchor, so that equal strings meet in one shard.  There
-the sorted suffixes of all segments put equal strings side by side.
+the sorted suffixes of all segments put equal strings side by side.  Of an
+anchor with more segments than a shard holds, the strings are dealt one by one.
 """
 
 from __future__ import annotations
@@ -15,13 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.llm.arrays import text_buffer
+from matchlens.llm.arrays import BASES, BYTE_VALUES, chunks, rolling, text_buffer
 from matchlens.llm.repeats import SPAN_COLUMNS, Windows, blocks, collapse, first_ids, repeated_cells
 from matchlens.llm.spans import without_spans
 from matchlens.llm.storage import discard, written
 from matchlens.llm.suffixes import sorted_suffixes
 
 SHARD_BYTES = 1 << 21
+KEYED = SPAN_COLUMNS + ", key1 long, key2 long"
 
 
 def _repeats(segments: pa.Table, width: int) -> pa.RecordBatch:
@@ -73,31 +75,71 @@ def _settled(segments: pa.Table, width: int) -> Iterator[pa.RecordBatch]:
     yield _repeats(segments.take(pa.array(np.sort(shared))), width)
 
 
+def _keyed(spans: list[np.ndarray], keys: list[np.ndarray] | None = None) -> pa.RecordBatch:
+    """Spans with the keys of their strings, or without keys if they are known to be repeats."""
+    keys = [pa.nulls(len(spans[0]), pa.int64())] * 2 if keys is None else [pa.array(k.view(np.int64)) for k in keys]
+    return pa.RecordBatch.from_arrays([*(pa.array(x, pa.int64()) for x in spans), *keys], [c.split()[0] for c in KEYED.split(", ")])
+
+
+def _strings(segments: pa.Table, width: int) -> Iterator[pa.RecordBatch]:
+    """Each string of ``width`` bytes in ``segments`` with a 128-bit key; segments without a body are repeats."""
+    for batch in segments.to_batches():
+        ids, start, windows = (batch.column(c).to_numpy() for c in ("doc_id", "start", "windows"))
+        gone = batch.column("body").is_null().to_numpy(zero_copy_only=False)
+        yield _keyed([x[gone] for x in (ids, start, start + windows + width - 1)])
+        for chunk in chunks(batch.column("body")):
+            segment = np.repeat(np.arange(len(chunk.rows)), np.diff(chunk.offsets))
+            at = np.flatnonzero(np.arange(len(chunk.data)) + width <= chunk.offsets[segment + 1])
+            rows = chunk.rows[segment[at]]
+            begin = start[rows] + at - chunk.offsets[segment[at]]
+            yield _keyed([ids[rows], begin, begin + width], [rolling(v[chunk.data], width, base)[at] for v, base in zip(BYTE_VALUES, BASES, strict=True)])
+
+
 def repeated_strings(segments: DataFrame, width: int) -> DataFrame:
     """Spans of the ``width``-byte strings in ``segments`` that also start in a smaller ``doc_id``.
 
     Segments come sorted by anchor, from Spark's own sort, and are taken in
-    shards of about ``SHARD_BYTES`` that never part an anchor.
+    shards of about ``SHARD_BYTES`` that never part an anchor.  An anchor that
+    outgrows a shard is passed on string by string as it is read, so a task
+    never holds it as a whole, and equal strings are grouped by their keys.
     """
 
+    def settled(segments: pa.Table) -> Iterator[pa.RecordBatch]:
+        for spans in _settled(segments, width):
+            yield _keyed([c.to_numpy() for c in spans.columns])
+
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size, outgrown = [], 0, None
         for batch in batches:
+            if outgrown is not None:
+                end = int(np.searchsorted(batch.column(0).to_numpy(), outgrown, "right"))
+                yield from _strings(pa.Table.from_batches([batch.slice(0, end)]), width)
+                batch = batch.slice(end)
             if not batch.num_rows:
                 continue
+            outgrown = None
             held.append(batch)
             size += batch.column("body").nbytes
             if size > SHARD_BYTES:
-                anchors = batch.column(0).to_numpy()
+                table = pa.Table.from_batches(held)
+                anchors = table["anchor"].to_numpy()
                 cut = int(np.searchsorted(anchors, anchors[-1]))
                 if cut:
-                    held[-1] = batch.slice(0, cut)
-                    yield from _settled(pa.Table.from_batches(held), width)
-                    held, size = [batch.slice(cut)], 0
+                    yield from settled(table.slice(0, cut))
+                last = table.slice(cut)
+                held, size = last.to_batches(), last["body"].nbytes
+                if size > SHARD_BYTES:
+                    yield from _strings(last, width)
+                    held, size, outgrown = [], 0, anchors[-1]
         if held:
-            yield from _settled(pa.Table.from_batches(held), width)
+            yield from settled(pa.Table.from_batches(held))
 
-    return segments.select("anchor", "doc_id", "start", "windows", "digest", "body").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(found, SPAN_COLUMNS)
+    dealt = segments.select("anchor", "doc_id", "start", "windows", "digest", "body").repartition("anchor").sortWithinPartitions("anchor")
+    spans = written(dealt.mapInArrow(found, KEYED), "spans")
+    strings = spans.where("key1 is not null")
+    firsts = strings.groupBy("key1", "key2").agg(F.min("doc_id").alias("first_id"))
+    later = strings.join(firsts, ["key1", "key2"]).where("doc_id > first_id")
+    return spans.where("key1 is null").select("doc_id", "begin", "end").unionByName(later.select("doc_id", "begin", "end"))
 
 
 def drop_repeated_strings(docs: DataFrame, width: int = 50) -> DataFrame:
@@ -118,7 +160,7 @@ def drop_repeated_strings(docs: DataFrame, width: int = 50) -> DataFrame:
     long_spans, rest = (written(part, "blocks") for part in collapse(found, width))
     discard(found)
     segments = blocks(rest, "body", kind, None, per_anchor=True)
-    spans = long_spans.unionByName(written(repeated_strings(segments, width), "spans"))
+    spans = long_spans.unionByName(repeated_strings(segments, width))
     discard(rest)
     cut = without_spans(docs, spans, by_word=False)
     return cut.select("row", F.col("n_items").alias("n_bytes"), "n_removed", "n_spans", F.col("kept").alias("kept_bytes"))

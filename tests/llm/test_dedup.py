@@ -59,6 +59,28 @@ def test_byte_dedup_equals_brute_force(docs, texts):
         assert (got[i].n_bytes, got[i].n_removed, got[i].n_spans, bytes(got[i].kept_bytes)) == (len(parts), sum(gone), runs, kept)
 
 
+def test_string_with_more_surroundings_than_a_shard_holds(spark, monkeypatch):
+    """Invented texts around one short string; no task may sort more than a few shards of them at once."""
+    rng = np.random.default_rng(3)
+    letters = np.array(list("abcdefgh"))
+    edges = ["".join(rng.choice(letters, 40)) for _ in range(60)]
+    texts = [(i, edges[rng.integers(60)] + "the same sixteen bytes" + edges[rng.integers(60)]) for i in range(900)]
+    settled = byte_dedup._settled
+
+    def bounded(segments, width):
+        assert segments["body"].nbytes < 20_000
+        return settled(segments, width)
+
+    monkeypatch.setattr(byte_dedup, "_settled", bounded)
+    monkeypatch.setattr(byte_dedup, "SHARD_BYTES", 4000)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    try:
+        got = {r.row.doc_id: bytes(r.kept_bytes) for r in byte_dedup.drop_repeated_strings(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == {i: bytes(p for p, g in zip(parts, gone) if not g) for i, (parts, gone) in covered(texts, str.encode, 50).items()}
+
+
 def test_passage_stage_keeps_columns_and_untouched_texts(docs, texts):
     out = window_dedup.without_repeated_passages(docs)
     assert out.columns == docs.columns
