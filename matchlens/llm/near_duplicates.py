@@ -4,7 +4,8 @@ Candidates come from a chosen-path join.  A run starts with all sets in one
 bucket and splits it by the smallest hash of each set under a sampled hash
 function, which two sets share with a probability equal to their similarity.
 Buckets that are still large are split again by further functions.  Small
-buckets are compared by brute force.  Runs repeat until the target recall.
+buckets are compared by brute force.  There are as many runs as the target
+recall takes if every bucket stays large to the last level.
 
 What the runs connect is then compared exactly, in square tiles of a bounded
 size, so that groups of thousands of near copies are spread over many tasks and
@@ -14,6 +15,7 @@ no list of all their pairs is ever written.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -106,6 +108,26 @@ def _linked(near: np.ndarray) -> np.ndarray:
         label = least
 
 
+def effort(threshold: float, recall: float) -> tuple[int, int]:
+    """Under how many functions candidates must agree, and how many runs it takes, for ``recall`` at ``threshold``.
+
+    All runs share the functions, so the chance to meet is taken for each number
+    of functions that a pair may agree under, and weighted by how likely that is.
+    Half of the pairs that may be lost are left to the first bound.
+    """
+    agreeing = np.arange(FUNCTIONS + 1)
+    likely = np.array([math.comb(FUNCTIONS, k) * threshold**k * (1 - threshold) ** (FUNCTIONS - k) for k in range(FUNCTIONS + 1)])
+    one = agreeing / FUNCTIONS
+    both = one * (agreeing - 1) / (FUNCTIONS - 1)
+    second = (1 / threshold - 1) * (1 - 1 / FUNCTIONS)
+    lost = np.zeros(FUNCTIONS + 1)
+    for _ in range(LEVELS):
+        lost = (1 - second) * (1 - one + one * lost) + second * (1 - 2 * one + both + 2 * (one - both) * lost + both * lost**2)
+    fewest = int(np.searchsorted(np.cumsum(likely), (1 - recall) / 2, "right"))
+    runs = next(n for n in itertools.count(1) if (likely * (1 - lost**n))[fewest:].sum() >= recall)
+    return fewest, runs
+
+
 def candidates(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
     """Links ``a``, ``b`` that connect all sets which may be similar.
 
@@ -113,16 +135,15 @@ def candidates(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
     belongs together.  A bucket that stays large after the last level holds
     sets that agree under many functions; it is connected as a whole.
     """
-    runs = math.ceil(math.log(1 - recall) / math.log(1 - threshold**2))
+    fewest, runs = effort(threshold, recall)
     starts = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(runs).cast("long"))).alias("bucket")
     level, links = sets.select(starts, "doc_id", "least"), []
-    slack = threshold - 3 * math.sqrt(threshold * (1 - threshold) / FUNCTIONS)
 
     def compared(group: pa.Table) -> pa.RecordBatch:
         group = group.sort_by("doc_id")
         ids = group["doc_id"].to_numpy()
         least = np.stack([np.frombuffer(x, np.uint32) for x in group["least"].to_pylist()])
-        near = np.stack([(least == row).mean(1) >= slack for row in least])
+        near = np.stack([(least == row).sum(1) >= fewest for row in least])
         root = _linked(near)
         kept = np.flatnonzero(root != np.arange(len(ids)))
         return pa.RecordBatch.from_arrays([pa.array(ids[kept]), pa.array(ids[root[kept]])], ["a", "b"])

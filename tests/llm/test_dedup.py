@@ -123,6 +123,35 @@ def test_near_duplicates_equal_brute_force(docs, texts, monkeypatch):
     assert near_duplicates.without_near_duplicates(docs).count() == len(set(group.values())) + 1
 
 
+def test_similar_sets_that_agree_under_few_functions_become_candidates(spark, monkeypatch):
+    """Invented smallest hashes: each pair agrees under 40 of 64 functions, and all buckets are split to the last level."""
+    monkeypatch.setattr(near_duplicates, "SMALL", 2)
+    rng = np.random.default_rng(9)
+    rows = []
+    for i in range(0, 400, 2):
+        least = rng.integers(0, 2**32, (2, 64), dtype=np.uint32)
+        same = rng.permutation(64)[:40]
+        least[1, same] = least[0, same]
+        rows += [(i + k, bytearray(least[k].tobytes())) for k in range(2)]
+    links = near_duplicates.candidates(spark.createDataFrame(rows, "doc_id long, least binary"), 0.8, 0.9999)
+    found = {(min(r.a, r.b), max(r.a, r.b)) for r in links.collect()}
+    assert sum((i, i + 1) in found for i in range(0, 400, 2)) > 190
+
+
+def test_runs_reach_the_recall_when_all_levels_split():
+    """Pairs at the threshold, followed through the splits of every run."""
+    fewest, runs = near_duplicates.effort(0.8, 0.99)
+    rng, lost, pairs = np.random.default_rng(1), 0, 4000
+    for _ in range(pairs):
+        same = rng.random(64) < 0.8
+        together = np.ones(runs, np.int64)
+        for _ in range(near_duplicates.LEVELS):
+            drawn = together + rng.binomial(together, 0.25)
+            together = rng.binomial(drawn, same.mean())
+        lost += same.sum() < fewest or not together.any()
+    assert lost / pairs < 0.015
+
+
 @pytest.mark.parametrize("memory_entries", [3, 1 << 20])
 def test_suffixes_and_common_prefixes(memory_entries):
     rng = np.random.default_rng(2)
