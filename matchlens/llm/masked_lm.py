@@ -24,11 +24,8 @@ from matchlens.llm.grouping import map_groups
 from matchlens.llm.storage import discard, written
 
 SIDE = 2
-SYMBOL_BITS = 6
-SYMBOLS = 1 << SYMBOL_BITS
-FOLD = np.arange(256)
-FOLD[65:91] += 32
-FOLD[[9, 10, 11, 12, 13]] = 32
+SYMBOL_BITS = 9
+SYMBOLS = 257
 SIZE, UNITS = 12, 64
 SHAPES = [(2 * SIDE * SYMBOLS, SIZE), (2 * SIDE * SIZE, UNITS), (UNITS, SYMBOLS), (SYMBOLS,)]
 SHARD_WINDOWS = 1 << 16
@@ -40,54 +37,37 @@ PARTS = 8
 
 
 class Model(NamedTuple):
-    """Symbol of each byte, then the network: symbol vectors by place, hidden and output layer."""
+    """Symbol vectors by place, hidden and output layer."""
 
-    alphabet: np.ndarray
     vectors: np.ndarray
     hidden: np.ndarray
     output: np.ndarray
     bias: np.ndarray
 
 
-def alphabet(texts: DataFrame) -> np.ndarray:
-    """Number the most frequent bytes of all texts from 1, without regard to case; others and borders are 0."""
+def windows(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each symbol with ``SIDE`` neighbours on both sides as one number, the leftmost highest.
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(256, np.int64)
-        for batch in batches:
-            for chunk in chunks(batch.column(0)):
-                total += np.bincount(chunk.data, minlength=256)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(total)], ["byte", "n"])
-
-    counts = np.zeros(256)
-    for row in texts.select("text").mapInArrow(counted, "byte long, n long").groupBy("byte").agg(F.sum("n").alias("n")).collect():
-        counts[FOLD[row.byte]] += row.n
-    order = [b for b in np.argsort(-counts, kind="stable") if counts[b]][: SYMBOLS - 1]
-    numbers = np.zeros(256, np.uint64)
-    numbers[order] = np.arange(1, len(order) + 1)
-    return numbers[FOLD]
-
-
-def windows(data: np.ndarray, offsets: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-    """Each symbol with ``SIDE`` neighbours on both sides as one number, the leftmost highest."""
+    The symbol of a byte is its value plus 1; 0 stands beyond the borders of a text.
+    """
     n = len(offsets) - 1
     shift = np.repeat(np.arange(n) * SIDE + SIDE, np.diff(offsets))
     spread = np.zeros(len(data) + SIDE * (n + 1), np.uint64)
     at = np.arange(len(data)) + shift
-    spread[at] = numbers[data]
+    spread[at] = data.astype(np.uint64) + np.uint64(1)
     out = np.zeros(len(data), np.uint64)
     for k in range(-SIDE, SIDE + 1):
         out = (out << np.uint64(SYMBOL_BITS)) | spread[at + k]
     return out
 
 
-def window_counts(texts: DataFrame, numbers: np.ndarray) -> DataFrame:
+def window_counts(texts: DataFrame) -> DataFrame:
     """How often each window occurs in the whole corpus."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [windows(c.data, c.offsets, numbers).astype(np.uint32) for c in chunks(batch.column(0))]
-            keys, n = np.unique(np.concatenate([np.zeros(0, np.uint32), *keys]), return_counts=True)
+            keys = [windows(c.data, c.offsets) for c in chunks(batch.column(0))]
+            keys, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *keys]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(n)], ["window", "n"])
 
     return texts.select("text").mapInArrow(counted, "window long, n long").groupBy("window").agg(F.sum("n").alias("n"))
@@ -95,7 +75,7 @@ def window_counts(texts: DataFrame, numbers: np.ndarray) -> DataFrame:
 
 def _split(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The neighbours, marked by their place, and the masked symbol."""
-    parts = [(keys >> np.uint64(SYMBOL_BITS * k)).astype(np.int64) & (SYMBOLS - 1) for k in range(2 * SIDE, -1, -1)]
+    parts = [(keys >> np.uint64(SYMBOL_BITS * k)).astype(np.int64) & ((1 << SYMBOL_BITS) - 1) for k in range(2 * SIDE, -1, -1)]
     masked = parts.pop(SIDE)
     return np.stack([p + SYMBOLS * k for k, p in enumerate(parts)], 1), masked
 
@@ -163,7 +143,7 @@ def train(state: np.ndarray, keys: np.ndarray, counts: np.ndarray, turn: int) ->
         rows = np.concatenate([often, others[step % batches :: batches]])
         weights = counts[rows] * (batches / counts.sum())
         weights[: len(often)] /= batches
-        slope = _gradient(Model(None, *_arrays(state[0])), keys[rows], weights.astype(np.float32))
+        slope = _gradient(Model(*_arrays(state[0])), keys[rows], weights.astype(np.float32))
         state[1] += 0.1 * (slope - state[1])
         state[2] += 0.01 * (slope * slope - state[2])
         done = turn * LEAST_STEPS + step + 1
@@ -209,14 +189,13 @@ def learned(dealt: DataFrame, state: np.ndarray, turn: int) -> np.ndarray:
 
 def learn(texts: DataFrame) -> Model:
     """Count the windows of all texts and fit the network to every one of them."""
-    numbers = alphabet(texts)
-    counts = written(window_counts(texts, numbers), "window-counts")
+    counts = written(window_counts(texts), "window-counts")
     dealt = written(shards(counts), "window-shards")
     state = untrained()
     for turn in range(ROUNDS):
         state = learned(dealt, state, turn)
     discard(counts, dealt)
-    return Model(numbers, *_arrays(state[0]))
+    return Model(*_arrays(state[0]))
 
 
 def score(docs: DataFrame, model: Model, *carried: Column) -> DataFrame:
@@ -234,7 +213,7 @@ def score(docs: DataFrame, model: Model, *carried: Column) -> DataFrame:
             sizes, sums = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows)
             for chunk in chunks(batch.column(1)):
                 sizes[chunk.rows] = np.diff(chunk.offsets)
-                sums[chunk.rows] = text_sums(known(windows(chunk.data, chunk.offsets, shared.value.alphabet)), chunk.offsets)[:, 0]
+                sums[chunk.rows] = text_sums(known(windows(chunk.data, chunk.offsets)), chunk.offsets)[:, 0]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(sums)], ["carried", "n_symbols", "log_likelihood"])
 
     schema = rows.select("carried").schema.add("n_symbols", "long").add("log_likelihood", "double")

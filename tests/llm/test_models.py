@@ -106,7 +106,7 @@ def test_likelihood_prefers_what_the_corpus_is_like(spark, no_docs):
     got = {r.doc_id: r for r in masked_lm.score(table, model, F.col("doc_id")).collect()}
     assert got[900].mean_log_likelihood < min(got[i].mean_log_likelihood for i in range(300))
     assert got[901].n_symbols == 0 and got[902].mean_log_likelihood is None
-    keys = masked_lm.windows(np.frombuffer(rows[0][1].encode(), np.uint8), np.array([0, len(rows[0][1])]), model.alphabet)
+    keys = masked_lm.windows(np.frombuffer(rows[0][1].encode(), np.uint8), np.array([0, len(rows[0][1])]))
     assert got[0].log_likelihood == pytest.approx(masked_lm.log_probabilities(model, keys).sum(), rel=1e-3)
     assert masked_lm.score(no_docs, masked_lm.learn(no_docs), F.col("doc_id")).count() == 0
 
@@ -131,3 +131,14 @@ def test_likelihood_learns_from_every_window(spark, monkeypatch):
         monkeypatch.setattr(masked_lm, "_gradient", noted)
         masked_lm.train(masked_lm.untrained(), keys, n, 0)
         assert np.allclose([weighed[k] / sum(weighed.values()) for k in keys.tolist()], n / n.sum(), rtol=1e-3)
+
+
+def test_likelihood_tells_rare_scripts_from_noise(spark):
+    """Invented words: many Latin ones that use over 63 different bytes, and a few Cyrillic ones."""
+    rng = random.Random(4)
+    latin = "".join(chr(c) for c in range(33, 127))
+    rows = [(i, latin * 20 + prose(rng, "ka to mi ra su")) for i in range(200)] + [(i, prose(rng, "мир дом лес")) for i in range(200, 210)]
+    noise = [(900, "".join(chr(rng.randrange(0x400, 0x460)) for _ in range(60)))]
+    table = spark.createDataFrame(rows + noise, "doc_id int, text string")
+    got = {r.doc_id: r.mean_log_likelihood for r in masked_lm.score(table, masked_lm.learn(table.where("doc_id < 900")), F.col("doc_id")).collect()}
+    assert got[900] < min(got[i] for i in range(200, 210)) - 1
