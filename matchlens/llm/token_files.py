@@ -11,7 +11,9 @@ Files are numbered in the order of the document ids, as are documents in a file.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
+from functools import cache
 from typing import NamedTuple
 from unicodedata import is_normalized
 
@@ -31,30 +33,57 @@ HEADER = 5
 NO_ID = -(2**63)
 FILE_BYTES = 1 << 25
 SEGMENT_IDS = 1 << 20
+# The characters by which byte-level BPE names the 256 bytes.
+BYTE_CHARACTERS = [chr(BYTE_NAMES.get(b, b)) for b in range(256)]
 
 
-class WordIds(dict):
-    """Token ids (little-endian unsigned 32-bit) by word; emptied when it holds ``most`` words."""
+class Recent(dict):
+    """Remembers what ``compute`` gave for the keys asked last, from ``most`` up to twice as many."""
 
-    def __init__(self, tokenizer: Tokenizer, most: int = 200_000):
+    def __init__(self, compute: Callable, most: int):
         super().__init__()
-        self.tokenizer, self.model, self.most = tokenizer, tokenizer.model, most
+        self.compute, self.most, self.older = compute, most, {}
 
-    def _ids(self, word: str) -> list[int]:
-        """Letters and then marks are two words of the model, in lower case; others are left to the library to split."""
-        letters = word.rstrip(MARKS)
+    def __missing__(self, key):
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
+        if len(self) >= self.most:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
+class WordEncoder:
+    """Token ids (little-endian unsigned 32-bit) by word, in UTF-8."""
+
+    def __init__(self, tokenizer: Tokenizer, most: int = 300_000):
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.pieces, self.words = Recent(self._piece, most), Recent(self._word, most)
+
+    def _piece(self, piece: str) -> bytes:
+        """Ids of letters or marks that the model takes as one word."""
+        name = piece if piece.isascii() else "".join([BYTE_CHARACTERS[b] for b in piece.encode()])
+        return array("I", [t.id for t in self.model.tokenize(name)] if piece else []).tobytes()
+
+    def _word(self, word: bytes) -> bytes:
+        text = word.decode()
+        letters = text.rstrip(MARKS)
         lower = letters.lower()
         # Capital sigma is the one letter whose small form depends on its place.
-        if not lower.isalpha() or "\u03a3" in letters or not is_normalized("NFC", word):
-            return self.tokenizer.encode(word, add_special_tokens=False).ids
-        name = lower if lower.isascii() else lower.encode().decode("latin-1").translate(BYTE_NAMES)
-        return [t.id for part in (name, word[len(letters) :]) if part for t in self.model.tokenize(part)]
+        if lower.isalpha() and "\u03a3" not in letters and (text.isascii() or is_normalized("NFC", text)):
+            return self.pieces[lower] + self.pieces[text[len(letters) :]]
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= self.most:
-            self.clear()
-        ids = self[word] = np.array(self._ids(word.decode()), "<u4").tobytes()
-        return ids
+    def encode(self, text: bytes) -> bytes:
+        return b"".join(map(self.words.__getitem__, text.split()))
+
+
+@cache
+def word_encoder(description: str) -> WordEncoder:
+    """One encoder for each worker process, kept between tasks."""
+    return WordEncoder(Tokenizer.from_str(description))
 
 
 class Segment(NamedTuple):
@@ -106,7 +135,7 @@ def write_ids(docs: DataFrame, tokenizer_path: str, path: str, end_id: int) -> N
     order = ["doc_id", F.xxhash64("text")]
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordIds(Tokenizer.from_str(shared.value))
+        encoder = word_encoder(shared.value)
         doc_ids, ids, total = [], [], 0
 
         def segment() -> pa.RecordBatch:
@@ -118,7 +147,7 @@ def write_ids(docs: DataFrame, tokenizer_path: str, path: str, end_id: int) -> N
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.large_binary()), strict=True):
                 doc_ids.append(NO_ID if doc_id is None else doc_id)
-                ids.append(b"".join([*map(known.__getitem__, text.as_py().split()), end]))
+                ids.append(encoder.encode(text.as_py()) + end)
                 total += len(ids[-1]) // 4
                 if total >= SEGMENT_IDS:
                     yield segment()
