@@ -1,7 +1,7 @@
 """Column expressions: team sets, pairs and rate arithmetic."""
 
 from matchlens.functions.rates import expected_rate, synergy, win_percent
-from matchlens.functions.teams import contains, members, no_ids, team_pairs, winners
+from matchlens.functions.teams import contains, members, no_ids, winners
 
 __all__ = [
     "contains",
@@ -9,7 +9,6 @@ __all__ = [
     "members",
     "no_ids",
     "synergy",
-    "team_pairs",
     "win_percent",
     "winners",
 ]

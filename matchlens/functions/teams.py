@@ -43,20 +43,3 @@ def contains(team: Column | str, hero_id: Column | int) -> Column:
     """
     team = F.col(team) if isinstance(team, str) else team
     return F.coalesce(F.array_contains(team, hero_id), F.lit(False))
-
-
-def team_pairs(team: Column) -> Column:
-    """All unordered pairs of a member array as ``struct(id1, id2)``, id1 < id2.
-
-    ``team`` must hold distinct non-null ids.  A team of k members gives
-    k(k-1)/2 pairs; the size is bounded by the team, not by any group.
-    """
-    return F.flatten(
-        F.transform(
-            team,
-            lambda x, i: F.transform(
-                F.slice(team, i + 2, F.size(team) - i - 1),
-                lambda y: F.struct(F.least(x, y).alias("id1"), F.greatest(x, y).alias("id2")),
-            ),
-        )
-    )

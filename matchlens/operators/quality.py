@@ -23,11 +23,12 @@ def batch_key_violations(batch: DataFrame, stored: DataFrame, key: str) -> DataF
     within the batch, and keys already ``'stored'``.  ``rows`` counts the
     batch rows with that key.
 
-    The batch is counted per key first; the stored table is only scanned on
+    The batch is counted per key first, once for all three checks (calling this
+    runs that job); the stored table is only scanned on
     its key column and semi-joined onto the batch's keys, so the small side
     is the build side.
     """
-    counts = batch.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    counts = batch.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
     nulls = counts.where(F.col(key).isNull()).select(key, F.lit("null").alias("reason"), "rows")
     repeated = counts.where(F.col(key).isNotNull() & (F.col("rows") > 1)).select(
         key, F.lit("repeated").alias("reason"), "rows"

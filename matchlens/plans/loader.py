@@ -1,8 +1,8 @@
 """The loader's table work: create tables, refresh the roster, run a load.
 
-The roster refresh validates the snapshot's keys on the staged copy before
-publishing it, and publishing is a single rename, so readers see either the
-old roster or the new one, never an empty or partial one.
+The roster refresh validates the snapshot's keys on the rows as written before
+publishing them, so readers see either the old roster or the new one, never an
+empty or partial one.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ def ensure_tables(store: TableStore) -> DataFrame:
     Returns ``(table, row_count, columns)`` for both tables afterwards.
     """
     for name, schema in DECLARED.items():
-        store.ensure(name, schema, key_stats="match_id" if name == MATCHES else None)
+        store.ensure(name, schema)
     spark = store.spark
     rows = []
     for name, schema in DECLARED.items():
@@ -40,7 +40,7 @@ def ensure_tables(store: TableStore) -> DataFrame:
 def seed_store(spark: SparkSession, root: str, matches: DataFrame, heroes: DataFrame) -> TableStore:
     """A store at ``root`` whose tables start as copies of the given ones."""
     store = TableStore(spark, root)
-    store.replace(MATCHES, matches.select(*[f.name for f in MATCH_SCHEMA.fields]), key_stats="match_id")
+    store.replace(MATCHES, matches.select(*[f.name for f in MATCH_SCHEMA.fields]))
     store.replace(HEROES, heroes.select(*HERO_COLUMNS))
     return store
 
@@ -50,10 +50,7 @@ def attach_store(spark: SparkSession, root: str, matches_path: str, heroes_path:
     paths, read in place: the match history is not copied, and the inputs
     are never written to.  New matches and rosters are committed in the
     store beside them."""
-    store = TableStore(spark, root)
-    store.attach(MATCHES, matches_path, MATCH_SCHEMA, key_stats="match_id")
-    store.attach(HEROES, heroes_path, HERO_SCHEMA)
-    return store
+    return TableStore(spark, root, {MATCHES: matches_path, HEROES: heroes_path})
 
 
 def _check_roster(staged: DataFrame) -> None:
@@ -112,7 +109,7 @@ def load_run(store: TableStore, snapshots: DataFrame, responses: DataFrame) -> L
     A rejected roster keeps the old one and the match load still runs.
     """
     for name, schema in DECLARED.items():
-        store.ensure(name, schema, key_stats="match_id" if name == MATCHES else None)
+        store.ensure(name, schema)
     latest = snapshots.agg(F.max("snapshot_id")).first()[0]
     refreshed = False
     if latest is not None:

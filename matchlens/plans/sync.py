@@ -20,7 +20,6 @@ outcome and keep the qualifying keys above that response's own cursor.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 
 from matchlens.operators.cursor import ALWAYS, LOADED, NEVER, scan
 from matchlens.schemas import MATCH_COLUMNS, MATCH_SCHEMA, SYNC_LOG_SCHEMA
-from matchlens.sources.feed import DEFAULT_GAME_MODE, DEFAULT_LOBBY_TYPE, elements, parsed_responses, qualifies
+from matchlens.sources.feed import DEFAULT_GAME_MODE, DEFAULT_LOBBY_TYPE, META_COLUMNS, exploded, parsed_responses, qualifies
 from matchlens.sources.store import TableStore
 
 MATCHES = "public_matches"
@@ -73,11 +72,9 @@ def high_water_mark(matches: DataFrame) -> int:
     return int(matches.agg(F.coalesce(F.max("match_id"), F.lit(0).cast("long"))).first()[0])
 
 
-def store_cursor(store: TableStore, before_tag: str | None = None) -> int:
-    """The load cursor of a store's match table, from its commit records; with
-    ``before_tag``, the cursor that the load of that tag started from."""
-    top = store.key_max(MATCHES, "match_id", before_tag)
-    return 0 if top is None else int(top)
+def store_cursor(store: TableStore) -> int:
+    """The load cursor of a store's match table, 0 if that is empty."""
+    return store.top(MATCHES) or 0
 
 
 @dataclass
@@ -120,11 +117,12 @@ class SyncPlan:
 def plan_sync(responses: DataFrame, start: int, lobby_type: int = DEFAULT_LOBBY_TYPE,
               game_mode: int = DEFAULT_GAME_MODE) -> SyncPlan:
     """Parse ``responses`` once, run the cursor from ``start`` and return the
-    plan.  The parsed responses and their elements are checkpointed so the
-    rows that are checked are the rows that are written."""
-    parsed = parsed_responses(responses).checkpoint(eager=True)
-    meta = parsed.drop("_rows")
-    elems = elements(parsed).checkpoint(eager=True)
+    plan.  The parsed elements are checkpointed so the rows that are checked
+    are the rows that are written."""
+    rows = exploded(parsed_responses(responses)).checkpoint(eager=True)
+    # Each response has one row that is its first element or stands for none.
+    meta = rows.where(F.coalesce("position", F.lit(0)) == 0).select(*META_COLUMNS)
+    elems = rows.where(F.col("position").isNotNull()).drop(*META_COLUMNS[1:])
     outcomes = scan(response_steps(meta, elems, lobby_type, game_mode), start).checkpoint(eager=True)
     return SyncPlan(meta, elems, outcomes, lobby_type, game_mode)
 
@@ -140,20 +138,18 @@ def sync(store: TableStore, responses: DataFrame, lobby_type: int = DEFAULT_LOBB
     """Load ``responses`` into the store's match table and log each one.
 
     Responses already in the store's sync log are skipped, so a rerun over
-    the same responses adds nothing.  The new matches are published as one
-    commit, then the log entries as another, both under ``run_tag``; a tag
-    already committed is not written again.  A run that stopped between the two
-    is planned anew from the cursor it had, so its log says what it loaded.
+    the same responses adds nothing.  The new matches and the log entries are
+    published together: a run that stops before has changed nothing, and the
+    next one ends as if there had been no stop.  A ``run_tag`` published
+    before is not written again.
     """
-    store.ensure(MATCHES, MATCH_SCHEMA, key_stats="match_id")
+    store.ensure(MATCHES, MATCH_SCHEMA)
     store.ensure(SYNC_LOG, SYNC_LOG_SCHEMA)
     done = store.read(SYNC_LOG, SYNC_LOG_SCHEMA).select("response_id")
     fresh = responses.join(done, "response_id", "left_anti")
-    start = store_cursor(store, run_tag)
+    start = store_cursor(store)
     plan = plan_sync(fresh, start, lobby_type, game_mode)
-    tag = run_tag or uuid.uuid4().hex[:12]
-    store.append(MATCHES, plan.new_rows().select(*MATCH_COLUMNS), tag=tag, key_stats="match_id")
-    store.append(SYNC_LOG, plan.log(), tag=tag)
+    store.publish({MATCHES: plan.new_rows().select(*MATCH_COLUMNS), SYNC_LOG: plan.log()}, run_tag)
     return SyncResult(start, plan)
 
 
@@ -166,13 +162,13 @@ def sync_rows(store: TableStore, rows: DataFrame, lobby_type: int = DEFAULT_LOBB
     none stored); a violation raises and writes nothing.  Returns the number
     of rows appended.
     """
-    store.ensure(MATCHES, MATCH_SCHEMA, key_stats="match_id")
+    store.ensure(MATCHES, MATCH_SCHEMA)
     cursor = store_cursor(store)
     new = rows.where(qualifies(lobby_type, game_mode) & (F.col("match_id") > F.lit(cursor))).select(*MATCH_COLUMNS)
     staged = new.checkpoint(eager=True)
     count = staged.count()
     if count:
-        store.append(MATCHES, staged, key="match_id", schema=MATCH_SCHEMA, key_stats="match_id")
+        store.append(MATCHES, staged, key="match_id")
     return count
 
 

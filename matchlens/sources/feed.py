@@ -25,6 +25,7 @@ DEFAULT_GAME_MODE = 22
 
 _SQL_TYPES = {f.name: f.dataType.simpleString() for f in MATCH_SCHEMA.fields}
 _TEAMS = ("radiant_team", "dire_team")
+META_COLUMNS = ["response_id", "landed_at", "after_id", "page_size", "reason", "matches"]
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
@@ -87,6 +88,7 @@ def _typed_fields(e: Column) -> list[Column]:
         typed = F.try_variant_get(e, f"$.{name}", sql_type)
         fields.append(typed.alias(name))
         unreadable = _present(e, name) & typed.isNull()
+        kind = F.schema_of_variant(F.variant_get(e, f"$.{name}", "variant"))
         if name in _TEAMS:
             # An element that cannot be read becomes null inside the array,
             # so compare the non-null counts of the raw and typed arrays.
@@ -96,12 +98,17 @@ def _typed_fields(e: Column) -> list[Column]:
             unreadable = unreadable | (typed.isNotNull() & (raw_values != typed_values))
             number = F.try_variant_get(e, f"$.{name}", "array<double>")
             unreadable = unreadable | (typed.isNotNull() & ~typed.cast("array<double>").eqNullSafe(number))
+            # Elements are looked at one by one only where they aren't all integers.
+            truth = F.exists(raw, lambda x: F.schema_of_variant(x) == "BOOLEAN")
+            unreadable = unreadable | F.when(kind != "ARRAY<BIGINT>", truth)
         elif name == "radiant_win":
-            kind = F.schema_of_variant(F.variant_get(e, f"$.{name}", "variant"))
-            unreadable = unreadable | (_present(e, name) & (kind != F.lit("BOOLEAN")))
-        elif sql_type in ("int", "bigint"):
-            # A fraction would be cut off: the number must not change.
-            unreadable = unreadable | (typed.cast("double") != F.try_variant_get(e, f"$.{name}", "double"))
+            unreadable = unreadable | (_present(e, name) & (kind != "BOOLEAN"))
+        else:
+            # A cast would turn true into 1.
+            unreadable = unreadable | (kind == "BOOLEAN")
+            if sql_type in ("int", "bigint"):
+                # A fraction would be cut off: the number must not change.
+                unreadable = unreadable | (typed.cast("double") != F.try_variant_get(e, f"$.{name}", "double"))
         bad = bad | F.coalesce(unreadable, F.lit(False))
     return fields + [bad.alias("bad")]
 
@@ -121,17 +128,33 @@ def parsed_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def exploded(parsed: DataFrame) -> DataFrame:
+    """One row per element of each response: the response's metadata, ``position``
+    (0-based), the ten typed match columns and ``bad``.
+
+    A response without elements has one row, whose ``position`` is null.
+    """
+    # The outer generator keeps the parse in a single projection: a filter
+    # below would be rewritten into copies of the parse.
+    return parsed.select(*META_COLUMNS, F.posexplode_outer("_rows").alias("position", "_e")).select(
+        *META_COLUMNS, "position", *_typed_fields(F.col("_e"))
+    )
+
+
 def elements(parsed: DataFrame) -> DataFrame:
     """One row per element of each usable response: ``response_id``,
     ``position`` (0-based), the ten typed match columns and ``bad``."""
-    # An unusable body has a null ``_rows``, which the generator skips.  The
-    # outer generator with the filter above it keeps the parse in a single
-    # projection: a filter below would be rewritten into copies of the parse.
-    return (
-        parsed.select("response_id", F.posexplode_outer("_rows").alias("position", "_e"))
-        .where(F.col("position").isNotNull())
-        .select("response_id", "position", *_typed_fields(F.col("_e")))
-    )
+    return exploded(parsed).where(F.col("position").isNotNull()).drop(*META_COLUMNS[1:])
+
+
+def sound_rows(rows: DataFrame) -> DataFrame:
+    """The element rows among ``rows`` (see :func:`exploded`) of responses in
+    which every value can be read; the loader takes no others.
+
+    ``rows`` is read twice, so checkpoint it if it parses the feed.
+    """
+    unsound = rows.where("bad").select("response_id").distinct()
+    return rows.where(F.col("position").isNotNull()).join(unsound, "response_id", "left_anti").drop("bad")
 
 
 def response_errors(responses: DataFrame) -> DataFrame:

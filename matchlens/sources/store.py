@@ -1,246 +1,152 @@
-"""A folder of tables that change only by whole, atomic commits.
-
-Parquet alone has no transactions: a failed ``mode("overwrite")`` leaves a
-table empty, and a half-written append could raise the load cursor above rows
-that never landed, so the cursor would skip them for good.  The store avoids
-both with versions published by a single directory rename:
-
-* every write goes first to a staging folder whose name starts with ``_``
-  (Spark's file listing ignores such names), and is checked there;
-* it is then renamed to ``v<seq>-<kind>-<tag>``: ``kind`` is ``base`` for a
-  whole new table (replace) or ``append`` for rows added to it;
-* a reader lists the folder, takes the newest ``base`` and every ``append``
-  after it;
-* a base may instead *attach* an existing Parquet table by path, so a store
-  can start from a large table without copying it.
-
-One writer at a time is assumed.  The rename must be atomic, as it is on HDFS
-and POSIX file systems; object stores need a transactional table format
-instead.  File operations go through Hadoop's ``FileSystem``, so the same code
-serves ``file:`` and ``hdfs:`` paths.  The store never deletes a committed
-version; it only removes staging folders it made itself in the same call.
+"""Tables that change only by whole loads, as ordinary Parquet.
+
+Every load writes its rows to a partition ``load=<id>`` of each table it
+changes, and then adds a row per table to the table ``loads``, all in one file.
+Readers take only loads listed there.  So a load that stops early, at whatever
+step, changes nothing, and the tables that one load changes always agree.
+
+A store may start from existing Parquet tables, which are read in place and
+never written to.  One writer at a time is assumed; a store sees the loads
+listed when it was opened and its own.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable
+from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_VERSION = re.compile(r"^v(\d{12})-(base|append)-([A-Za-z0-9_.=-]+?)(?:~(-?\d+|none))?$")
+LOADS = "loads"
 
 
-SOURCE_FILE = "_source"
+class Load(NamedTuple):
+    """One table's part in a load: the rows are added to the table or are the ``whole`` of it.
 
+    ``top`` is the table's largest cursor key afterwards, if it has one.
+    """
 
-class KeyViolation(ValueError):
-    """A batch would break a table's primary key; nothing was written."""
+    number: int
+    load: str
+    name: str
+    tag: str | None
+    whole: bool
+    top: int | None
 
 
-@dataclass(frozen=True)
-class Version:
-    seq: int
-    kind: str
-    tag: str
-    path: str
-    key_max: int | None = None
-    has_key_max: bool = False
+LOADS_SCHEMA = "number long, load string, name string, tag string, whole boolean, top long"
 
 
-class TableStore:
-    """Tables under ``root``, each a folder of committed versions."""
+class KeyViolation(ValueError):
+    """A batch would break a table's primary key; nothing was written."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._jvm = spark.sparkContext._jvm
-        self._Path = self._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self._sources: dict[str, str | None] = {}
 
-    # Paths and listing.
+class TableStore:
+    """Tables under ``root``; ``given`` names existing tables to start from, ``cursors`` the key column whose maximum is kept for a table."""
+
+    def __init__(self, spark: SparkSession, root: str, given: dict[str, str] | None = None, cursors: dict[str, str] | None = None):
+        self.spark, self.root, self.given = spark, root.rstrip("/"), given or {}
+        self.cursors = {"public_matches": "match_id"} if cursors is None else cursors
+        self._given_tops: dict[str, int | None] = {}
+        try:
+            rows = spark.read.schema(LOADS_SCHEMA).parquet(self.path(LOADS)).orderBy("number").collect()
+        except AnalysisException as problem:
+            if problem.getCondition() != "PATH_NOT_FOUND":
+                raise
+            rows = []
+        self._loads = [Load(*row) for row in rows]
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def versions(self, name: str) -> list[Version]:
-        folder = self._Path(self.path(name))
-        if not self._fs.exists(folder):
-            return []
-        found = []
-        for status in self._fs.listStatus(folder):
-            base = status.getPath().getName()
-            m = _VERSION.match(base)
-            if m and status.isDirectory():
-                stat = m.group(4)
-                found.append(Version(
-                    int(m.group(1)), m.group(2), m.group(3), status.getPath().toString(),
-                    None if stat in (None, "none") else int(stat), stat is not None,
-                ))
-        return sorted(found, key=lambda v: v.seq)
-
-    def live_versions(self, name: str) -> list[Version]:
-        """The newest base and every append after it."""
-        vs = self.versions(name)
-        bases = [i for i, v in enumerate(vs) if v.kind == "base"]
-        return vs[bases[-1]:] if bases else vs
+    # Reading.
+
+    def loads(self, name: str) -> list[Load]:
+        """The loads that make up the table, oldest first."""
+        found = [x for x in self._loads if x.name == name]
+        first = max((i for i, x in enumerate(found) if x.whole), default=0)
+        return found[first:]
 
     def exists(self, name: str) -> bool:
-        return bool(self.versions(name))
+        return name in self.given or bool(self.loads(name))
 
     def has_tag(self, name: str, tag: str) -> bool:
-        return any(v.tag == tag for v in self.versions(name))
+        return any(x.name == name and x.tag == tag for x in self._loads)
 
-    # Reading.
-
-    def _data_path(self, version: Version) -> str:
-        """Where a version's rows are: its own folder, or for an attached
-        base the existing table it names in its ``_source`` file."""
-        if version.path not in self._sources:
-            marker = self._Path(f"{version.path}/{SOURCE_FILE}")
-            source = None
-            if self._fs.exists(marker):
-                stream = self._fs.open(marker)
-                try:
-                    reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-                    source = reader.readLine()
-                finally:
-                    stream.close()
-            self._sources[version.path] = source
-        return self._sources[version.path] or version.path
+    def _read(self, name: str, loads: list[Load], schema: StructType, more: tuple[str, ...] = ()) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*more, *(f"{self.path(name)}/load={x.load}" for x in loads))
 
     def read(self, name: str, schema: StructType) -> DataFrame:
         """The table's current rows, bound to ``schema``."""
-        paths = [self._data_path(v) for v in self.live_versions(name)]
-        if not paths:
+        if not self.exists(name):
             raise FileNotFoundError(f"table {name!r} does not exist in {self.root}")
-        return self.spark.read.schema(schema).parquet(*paths)
+        loads = self.loads(name)
+        replaced = bool(loads) and loads[0].whole
+        return self._read(name, loads, schema, () if replaced or name not in self.given else (self.given[name],))
 
     def read_tag(self, name: str, tag: str, schema: StructType) -> DataFrame:
-        """Only the rows one tagged commit added."""
-        paths = [self._data_path(v) for v in self.versions(name) if v.tag == tag]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def key_max(self, name: str, key: str, before_tag: str | None = None) -> int | None:
-        """The largest ``key`` in the table, from the maxima recorded with
-        each commit; a scan of the column only if some commit lacks one.
-        None for an empty table.  With ``before_tag``, as the table was before
-        the commit of that tag, if there is one."""
-        live = self.live_versions(name)
-        tagged = [i for i, v in enumerate(live) if before_tag is not None and v.tag == before_tag]
-        if tagged:
-            live = live[: tagged[0]]
-        if live and all(v.has_key_max for v in live):
-            values = [v.key_max for v in live if v.key_max is not None]
-            return max(values) if values else None
-        return self.spark.read.parquet(*(self._data_path(v) for v in live)).agg(F.max(key)).first()[0] if live else None
-
-    def read_columns(self, name: str, *columns: str) -> DataFrame:
-        paths = [self._data_path(v) for v in self.live_versions(name)]
-        return self.spark.read.parquet(*paths).select(*columns)
+        """Only the rows that the load of this tag wrote."""
+        loads = [x for x in self._loads if x.name == name and x.tag == tag]
+        return self._read(name, loads, schema) if loads else self.spark.createDataFrame([], schema)
+
+    def top(self, name: str) -> int | None:
+        """The largest cursor key in the table, None if it is empty.  It is kept with each load; only a given table is scanned, once."""
+        loads = self.loads(name)
+        if loads:
+            return loads[-1].top
+        if name in self.given and name not in self._given_tops:
+            self._given_tops[name] = self.spark.read.parquet(self.given[name]).agg(F.max(self.cursors[name])).first()[0]
+        return self._given_tops.get(name)
 
     # Writing.
 
-    def ensure(self, name: str, schema: StructType, key_stats: str | None = None) -> bool:
-        """Create ``name`` empty with ``schema`` if absent; True if created."""
-        if self.exists(name):
-            return False
-        empty = self.spark.createDataFrame([], schema)
-        self._commit(name, empty, "base", "created", key_stats=key_stats)
-        return True
-
-    def append(self, name: str, rows: DataFrame, tag: str | None = None, key: str | None = None,
-               schema: StructType | None = None, key_stats: str | None = None) -> bool:
-        """Add ``rows`` in one commit; False if ``tag`` was committed before.
+    def publish(self, changes: dict[str, DataFrame], tag: str | None = None, whole: bool = False, check: Callable[[DataFrame], None] | None = None) -> bool:
+        """Write rows of one or more tables and make them visible together.
 
-        With ``key``, the staged rows are checked first: no null key, no key
-        twice in the batch, no key already stored.  A violation raises
-        :class:`KeyViolation` and leaves the table unchanged.
+        The rows are added to their tables, or with ``whole`` replace them.
+        ``check`` may raise after looking at the rows as written; they are
+        then never listed.  Returns False if ``tag`` was published before.
         """
-        if tag is not None and self.has_tag(name, tag):
+        if tag is not None and any(self.has_tag(name, tag) for name in changes):
             return False
-        check = None
-        if key is not None:
-            def check(staged: DataFrame) -> None:
-                self._check_keys(name, staged, key, schema or staged.schema)
-        self._commit(name, rows, "append", tag, check, key_stats)
+        number, load, listed = max((x.number for x in self._loads), default=0) + 1, uuid.uuid4().hex, []
+        for name, rows in changes.items():
+            rows.write.parquet(f"{self.path(name)}/load={load}")
+            staged = self.spark.read.schema(rows.schema).parquet(f"{self.path(name)}/load={load}")
+            if check is not None:
+                check(staged)
+            top = None
+            if name in self.cursors:
+                tops = [staged.agg(F.max(self.cursors[name])).first()[0], None if whole else self.top(name)]
+                top = max((x for x in tops if x is not None), default=None)
+            listed.append(Load(number, load, name, tag, whole, top))
+        # A single file appears by a single rename.
+        self.spark.createDataFrame(listed, LOADS_SCHEMA).coalesce(1).write.mode("append").parquet(self.path(LOADS))
+        self._loads += listed
         return True
 
-    def attach(self, name: str, source: str, schema: StructType, key_stats: str | None = None) -> None:
-        """Make the existing Parquet table at ``source`` the whole of ``name``
-        without copying it.
+    def ensure(self, name: str, schema: StructType) -> bool:
+        """Create ``name`` empty with ``schema`` if absent; True if created."""
+        return not self.exists(name) and self.publish({name: self.spark.createDataFrame([], schema)}, whole=True)
 
-        The new base version holds only a ``_source`` file naming the path;
-        later appends are written beside it, and ``source`` itself is never
-        written to.  With ``key_stats`` its largest key is read once now.
-        """
-        suffix = ""
-        if key_stats is not None:
-            top = self.spark.read.schema(schema).parquet(source).agg(F.max(key_stats)).first()[0]
-            suffix = f"~{'none' if top is None else int(top)}"
-        folder = self._Path(self.path(name))
-        self._fs.mkdirs(folder)
-        token = uuid.uuid4().hex[:12]
-        staging = self._Path(f"{self.path(name)}/_staging-{token}")
-        try:
-            self._fs.mkdirs(staging)
-            out = self._fs.create(self._Path(f"{self.path(name)}/_staging-{token}/{SOURCE_FILE}"), False)
-            try:
-                out.write(bytearray(source.encode("utf-8")))
-            finally:
-                out.close()
-            target = self._Path(f"{self.path(name)}/v{self._next_seq(name):012d}-base-attached{suffix}")
-            if not self._fs.rename(staging, target):
-                raise OSError(f"could not publish {staging} as {target}")
-        finally:
-            if self._fs.exists(staging):
-                self._fs.delete(staging, True)
-
-    def replace(self, name: str, rows: DataFrame, check=None, key_stats: str | None = None) -> None:
-        """Make ``rows`` the whole table in one commit.
-
-        ``check(staged)`` may raise to abandon the write; the old table stays
-        readable throughout and is kept after a failure.
+    def append(self, name: str, rows: DataFrame, tag: str | None = None, key: str | None = None) -> bool:
+        """Add ``rows``; False if ``tag`` was published before.
+
+        With ``key`` the rows are checked first: no null key, no key twice, no
+        key already stored.  A violation raises :class:`KeyViolation` and leaves
+        the table unchanged.
         """
-        self._commit(name, rows, "base", None, check, key_stats)
-
-    def _next_seq(self, name: str) -> int:
-        vs = self.versions(name)
-        return vs[-1].seq + 1 if vs else 1
-
-    def _commit(self, name: str, rows: DataFrame, kind: str, tag: str | None, check=None,
-                key_stats: str | None = None) -> None:
-        """Stage, check and publish one version.  With ``key_stats`` the
-        staged rows' largest value of that column is kept in the version's
-        name, so :meth:`key_max` needs no scan."""
-        folder = self._Path(self.path(name))
-        self._fs.mkdirs(folder)
-        token = uuid.uuid4().hex[:12]
-        staging = f"{self.path(name)}/_staging-{token}"
-        try:
-            rows.write.mode("errorifexists").parquet(staging)
-            staged = self.spark.read.schema(rows.schema).parquet(staging)
-            if check is not None:
-                check(staged)
-            suffix = ""
-            if key_stats is not None:
-                top = staged.agg(F.max(key_stats)).first()[0]
-                suffix = f"~{'none' if top is None else int(top)}"
-            target = f"{self.path(name)}/v{self._next_seq(name):012d}-{kind}-{tag or token}{suffix}"
-            if not self._fs.rename(self._Path(staging), self._Path(target)):
-                raise OSError(f"could not publish {staging} as {target}")
-        finally:
-            leftover = self._Path(staging)
-            if self._fs.exists(leftover):
-                self._fs.delete(leftover, True)
-
-    def _check_keys(self, name: str, staged: DataFrame, key: str, schema: StructType) -> None:
+        return self.publish({name: rows}, tag, check=None if key is None else lambda staged: self._check_keys(name, staged, key))
+
+    def replace(self, name: str, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
+        """Make ``rows`` the whole table, unless ``check`` raises."""
+        self.publish({name: rows}, whole=True, check=check)
+
+    def _check_keys(self, name: str, staged: DataFrame, key: str) -> None:
         stats = staged.agg(
             F.count_if(F.col(key).isNull()).alias("nulls"),
             F.min(key).alias("lo"),
@@ -256,7 +162,7 @@ class TableStore:
         if self.exists(name):
             # Only stored keys inside the batch's range can collide; the
             # range predicate reaches the Parquet scan.
-            stored = self.read(name, schema).select(key).where(F.col(key).between(stats["lo"], stats["hi"]))
+            stored = self.read(name, staged.schema).select(key).where(F.col(key).between(stats["lo"], stats["hi"]))
             clash = stored.join(staged.select(key), key, "left_semi").limit(1).collect()
             if clash:
                 raise KeyViolation(f"{key} {clash[0][key]} is already stored")

@@ -44,15 +44,16 @@ def _schema(spark: SparkSession, ddl: str):
 
 
 def add_counts(store: TableStore, matches: DataFrame, tag: str) -> None:
-    """Append the outcome counts of ``matches`` under ``tag``."""
-    store.append(HERO_COUNTS, id_outcome_counts(matches).select("id", "wins", "total"), tag=tag)
-    store.append(PAIR_COUNTS, pair_outcome_counts(matches).select("id1", "id2", "wins", "total"), tag=tag)
+    """Add the outcome counts of ``matches`` under ``tag``."""
+    store.publish({
+        HERO_COUNTS: id_outcome_counts(matches).select("id", "wins", "total"),
+        PAIR_COUNTS: pair_outcome_counts(matches).select("id1", "id2", "wins", "total"),
+    }, tag)
 
 
 def start_counts(store: TableStore) -> None:
-    """Seed each count table from the stored matches, once; a table that an
-    interrupted start left out is seeded by the next."""
-    if not (store.has_tag(HERO_COUNTS, "base") and store.has_tag(PAIR_COUNTS, "base")):
+    """Seed the count tables from the stored matches, once."""
+    if not store.has_tag(HERO_COUNTS, "base"):
         add_counts(store, store.read(MATCHES, MATCH_SCHEMA), "base")
 
 

@@ -59,7 +59,7 @@ def test_key_violations_write_nothing(spark, store, batch):
     store.ensure(MATCHES, MATCH_SCHEMA)
     store.append(MATCHES, _feed(spark, [_row(1)]))
     with pytest.raises(KeyViolation):
-        store.append(MATCHES, _feed(spark, [_row(k) for k in batch]), key="match_id", schema=MATCH_SCHEMA)
+        store.append(MATCHES, _feed(spark, [_row(k) for k in batch]), key="match_id")
     assert _ids(store) == [1]
 
 
@@ -90,7 +90,7 @@ def test_paging_commits_page_by_page(spark, store):
     body = json.dumps({"rows": [dict(zip([f.name for f in MATCH_SCHEMA.fields], _row(k))) for k in range(1, 6)]})
     pages = paged_sync(store, _responses(spark, [body]), tempfile.mkdtemp(prefix="matchlens-test-pages-") + "/f", n=2)
     assert pages == 3
-    appends = [v for v in store.versions(MATCHES) if v.kind == "append"]
+    appends = [x for x in store.loads(MATCHES) if not x.whole]
     assert len(appends) == 3
     assert _ids(store) == [1, 2, 3, 4, 5]
 

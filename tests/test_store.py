@@ -1,4 +1,4 @@
-"""The table store: attach in place, recorded key maxima, atomic commits."""
+"""The table store: given tables read in place, recorded key maxima, loads that appear whole or not at all."""
 
 from __future__ import annotations
 
@@ -39,26 +39,39 @@ def test_attach_reads_in_place_and_appends_beside(spark, small):
     assert os.path.getmtime(source) == before
 
 
-def test_cursor_uses_recorded_maxima(spark):
-    store = TableStore(spark, tempfile.mkdtemp(prefix="matchlens-test-max-"))
-    store.ensure(MATCHES, MATCH_SCHEMA, key_stats="match_id")
+def test_cursor_is_kept_with_each_load(spark):
+    root = tempfile.mkdtemp(prefix="matchlens-test-max-")
+    store = TableStore(spark, root)
+    store.ensure(MATCHES, MATCH_SCHEMA)
     assert store_cursor(store) == 0
-    store.append(MATCHES, spark.createDataFrame([_row(5), _row(9)], MATCH_SCHEMA), key_stats="match_id")
-    versions = store.live_versions(MATCHES)
-    assert [v.key_max for v in versions] == [None, 9]
-    assert all(v.has_key_max for v in versions)
-    assert store_cursor(store) == 9
+    store.append(MATCHES, spark.createDataFrame([_row(5), _row(9)], MATCH_SCHEMA))
+    store.append(MATCHES, spark.createDataFrame([_row(7)], MATCH_SCHEMA))
+    assert [x.top for x in store.loads(MATCHES)] == [None, 9, 9]
+    assert store_cursor(TableStore(spark, root)) == 9
+    store.replace(MATCHES, spark.createDataFrame([_row(4)], MATCH_SCHEMA))
+    assert store_cursor(TableStore(spark, root)) == 4
 
 
 def test_failed_check_publishes_nothing(spark):
-    store = TableStore(spark, tempfile.mkdtemp(prefix="matchlens-test-fail-"))
+    root = tempfile.mkdtemp(prefix="matchlens-test-fail-")
+    store = TableStore(spark, root)
     store.ensure(MATCHES, MATCH_SCHEMA)
     with pytest.raises(KeyViolation):
-        store.append(MATCHES, spark.createDataFrame([_row(1), _row(1)], MATCH_SCHEMA), key="match_id",
-                     schema=MATCH_SCHEMA)
-    names = os.listdir(store.path(MATCHES))
-    assert len([n for n in names if n.startswith("v")]) == 1
-    assert not [n for n in names if n.startswith("_staging")]
+        store.append(MATCHES, spark.createDataFrame([_row(1), _row(1)], MATCH_SCHEMA), key="match_id")
+    for reader in (store, TableStore(spark, root)):
+        assert len(reader.loads(MATCHES)) == 1
+        assert reader.read(MATCHES, MATCH_SCHEMA).count() == 0
+
+
+def test_tables_of_one_load_appear_together(spark):
+    root = tempfile.mkdtemp(prefix="matchlens-test-both-")
+    store = TableStore(spark, root)
+    good, broken = (spark.createDataFrame([_row(1)], MATCH_SCHEMA).withColumn("duration", F.expr(x).cast("int")) for x in ("1", "raise_error('stopped')"))
+    with pytest.raises(Exception, match="stopped"):
+        store.publish({"one": good, "other": broken})
+    assert not any(reader.exists(name) for reader in (store, TableStore(spark, root)) for name in ("one", "other"))
+    store.publish({"one": good, "other": good})
+    assert all(TableStore(spark, root).read(name, good.schema).count() == 1 for name in ("one", "other"))
 
 
 def test_tagged_append_is_written_once(spark):

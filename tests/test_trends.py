@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
 from compare import rows_of
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from matchlens.operators import roster
@@ -68,6 +70,26 @@ def test_values_of_another_type_are_noticed(spark):
     assert [r.bad for r in got] == [True, True, False, False, True]
 
 
+def test_truth_values_are_no_numbers(spark):
+    good = MATCH % ("1", "true", "1")
+    bodies = [good, MATCH % ("1", "true", "true"), MATCH % ("true", "true", "1"), good.replace("[3]", "[true]"), good.replace("[3]", "[3, false, null]"), good.replace("[3]", "[]"), good.replace("[3]", '[null, 3, "4"]'), good.replace('"duration"', '"avg_rank_tier": false, "duration"')]
+    got = elements(parsed_responses(feed(spark, *bodies))).orderBy("response_id").collect()
+    assert [r.bad for r in got] == [False, True, True, True, True, False, False, True]
+
+
+def test_no_load_takes_a_response_with_an_unreadable_value(spark):
+    unsound = ", ".join([MATCH % ("2", "true", "1"), MATCH % ("3", "true", "true")])
+    responses = feed(spark, MATCH % ("1", "true", "1"), unsound, MATCH % ("4", "true", "12.7"), MATCH % ("5", "true", "1"))
+    root = scratch_dir(spark, "unsound")
+    stores = [TableStore(spark, f"{root}/{k}") for k in range(3)]
+    sync(stores[0], responses)
+    feedchecks.paged_sync(stores[1], responses, f"{root}/pages")
+    responses.write.parquet(f"{root}/landing")
+    stream_sync(spark, f"{root}/landing", stores[2], f"{root}/checkpoint")
+    for store in stores:
+        assert {r.match_id for r in store.read(MATCHES, MATCH_SCHEMA).collect()} == {1, 5}
+
+
 def test_a_page_holds_all_rows_of_its_keys(spark):
     rows = spark.createDataFrame([(1, 1), (2, 1), (2, 2), (3, 1)], "match_id long, duration int")
     assert [feedchecks.next_page(rows, 0, n).count() for n in (1, 2, 3)] == [1, 3, 4]
@@ -82,20 +104,33 @@ def test_second_checkpoint_on_one_store_loads_its_responses(spark):
     assert {r.match_id for r in store.read(MATCHES, MATCH_SCHEMA).collect()} == {1, 2}
 
 
-def test_log_after_a_stop_between_the_commits(spark, monkeypatch):
-    store = TableStore(spark, scratch_dir(spark, "stopped"))
-    responses, append = feed(spark, MATCH % ("5", "true", "1")), store.append
-
-    def stops(name, *args, **kwargs):
-        if name == SYNC_LOG:
-            raise RuntimeError("stopped")
-        return append(name, *args, **kwargs)
-
-    monkeypatch.setattr(store, "append", stops)
-    try:
-        sync(store, responses, run_tag="run")
-    except RuntimeError:
-        monkeypatch.setattr(store, "append", append)
-    sync(store, responses, run_tag="run")
-    assert [(r.status, r.loaded) for r in store.read(SYNC_LOG, SYNC_LOG_SCHEMA).collect()] == [("loaded", 1)]
-    assert store.read(MATCHES, MATCH_SCHEMA).count() == 1
+def test_a_rerun_after_a_stop_ends_as_one_run(spark, monkeypatch):
+    """The second response gives a key twice: it is rejected only while the cursor is below that key."""
+    twice = ", ".join([MATCH % ("120", "true", "1")] * 2)
+    responses = feed(spark, MATCH % ("60", "true", "1"), twice, MATCH % ("100", "true", "1"), MATCH % ("130", "true", "1"))
+    ends = []
+    for stop_at in (None, "public_matches", "sync_log", "loads"):
+        store = TableStore(spark, scratch_dir(spark, "stopped"))
+        store.ensure(MATCHES, MATCH_SCHEMA)
+        store.ensure(SYNC_LOG, SYNC_LOG_SCHEMA)
+        if stop_at:
+            write = DataFrameWriter.parquet
+
+            def stops(self, path, *args, write=write, stop_at=stop_at, **kwargs):
+                if f"/{stop_at}" in path and stop_at == "loads":
+                    raise RuntimeError("stopped")
+                write(self, path, *args, **kwargs)
+                if f"/{stop_at}/" in path:
+                    raise RuntimeError("stopped")
+
+            with monkeypatch.context() as patch:
+                patch.setattr(DataFrameWriter, "parquet", stops)
+                with pytest.raises(RuntimeError):
+                    sync(store, responses)
+            store = TableStore(spark, store.root)
+            assert store.read(MATCHES, MATCH_SCHEMA).count() == 0
+        sync(store, responses)
+        log = sorted((r.response_id, r.status, r.loaded) for r in store.read(SYNC_LOG, SYNC_LOG_SCHEMA).collect())
+        ends.append((sorted(r.match_id for r in store.read(MATCHES, MATCH_SCHEMA).collect()), log))
+    assert ends[0][0] == [60, 100, 130]
+    assert all(end == ends[0] for end in ends)
