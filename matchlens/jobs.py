@@ -12,12 +12,14 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlens.operators import appearances, quality, roster, stats
+from matchlens.operators import appearances, quality, roster, stats, strength
 from matchlens.plans import feedchecks, reports
 from matchlens.plans.loader import HEROES, attach_store, load_run as run_loader, replay_snapshots, refresh_heroes
+from matchlens.plans.loader import daily_loads as run_daily_loads
 from matchlens.plans.loader import ensure_tables as ensure_store_tables
 from matchlens.plans.loader import sync_log as read_sync_log
 from matchlens.plans.loader import table_sizes
+from matchlens.plans.reconcile import reconcile
 from matchlens.plans.sync import MATCHES, late_rows, sync
 from matchlens.schemas import HERO_SCHEMA, MATCH_SCHEMA
 from matchlens.session import scratch_dir
@@ -159,6 +161,11 @@ def synergy_high_tier(spark: SparkSession, folder: str) -> DataFrame:
     return reports.synergy_high_tier(matches_in(spark, folder), heroes_in(spark, folder))
 
 
+def hero_strength(spark: SparkSession, folder: str) -> DataFrame:
+    """Odds that each hero adds to its team, teammates and opponents allowed for."""
+    return strength.hero_strength(matches_in(spark, folder), heroes_in(spark, folder))
+
+
 def shared_hero_names(spark: SparkSession, folder: str) -> DataFrame:
     """Display names held by more than one hero id."""
     return roster.shared_hero_names(heroes_in(spark, folder))
@@ -301,6 +308,18 @@ def report_after_load(spark: SparkSession, folder: str) -> DataFrame:
     return reports.hero_win_rate(store.read(MATCHES, MATCH_SCHEMA), store.read(HEROES, HERO_SCHEMA))
 
 
+def daily_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """The loader once for each day on which responses landed; what each run did."""
+    return run_daily_loads(_store(spark, folder, "daily-loads"), snapshots_in(spark, folder), responses_in(spark, folder))
+
+
+def match_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge late matches and corrections from the feed into the stored matches; the table afterwards."""
+    store = _store(spark, folder, "match-reconcile")
+    reconcile(store, responses_in(spark, folder))
+    return store.read(MATCHES, MATCH_SCHEMA)
+
+
 # The landed feed.
 
 def response_rows(spark: SparkSession, folder: str) -> DataFrame:

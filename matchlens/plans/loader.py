@@ -8,13 +8,14 @@ empty or partial one.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.operators.roster import key_problems, snapshot
-from matchlens.plans.sync import MATCHES, SYNC_LOG, SyncResult, sync
-from matchlens.schemas import HERO_COLUMNS, HERO_SCHEMA, MATCH_SCHEMA, SYNC_LOG_SCHEMA
+from matchlens.plans.sync import MATCHES, SYNC_LOG, SyncResult, plan_sync, store_cursor, sync
+from matchlens.schemas import HERO_COLUMNS, HERO_SCHEMA, MATCH_COLUMNS, MATCH_SCHEMA, SYNC_LOG_SCHEMA
 from matchlens.sources.store import KeyViolation, TableStore
 
 HEROES = "heroes"
@@ -121,6 +122,59 @@ def load_run(store: TableStore, snapshots: DataFrame, responses: DataFrame) -> L
     return LoadRun(refreshed, sync(store, responses))
 
 
+def utc_day(moment: Column) -> Column:
+    """Days from 1970-01-01 to a timestamp, in UTC whatever the session's time zone."""
+    return F.floor(F.unix_micros(moment) / 86_400_000_000).cast("int")
+
+
+def _rosters_by_day(store: TableStore, snapshots: DataFrame, days: list[int]) -> list[tuple[int | None, int]]:
+    """For each day the snapshot that becomes the roster, if any, and the roster's size afterwards."""
+    fetched = snapshots.groupBy("snapshot_id").agg(utc_day(F.min("fetched_at")).alias("day"), F.count(F.lit(1)).alias("heroes")).orderBy("snapshot_id").collect()
+    invalid = {r[0] for r in key_problems(snapshots, "id", ["snapshot_id"]).select("snapshot_id").distinct().collect()}
+    size, found = store.read(HEROES, HERO_SCHEMA).count(), []
+    for day in days:
+        latest = max((r for r in fetched if r.day <= day), key=lambda r: r.snapshot_id, default=None)
+        accepted = latest is not None and latest.snapshot_id not in invalid
+        size = latest.heroes if accepted else size
+        found.append((latest.snapshot_id if accepted else None, size))
+    return found
+
+
+def daily_loads(store: TableStore, snapshots: DataFrame, responses: DataFrame) -> DataFrame:
+    """One loader run for each day on which responses landed (UTC), each from the tables that the run before left.
+
+    A day's run first takes the latest roster snapshot fetched by then, unless
+    its keys are invalid, and then loads the day's responses.  Returns, per day,
+    ``run_date``, ``heroes`` (roster rows afterwards), ``cursor`` (before the
+    run), ``loaded`` and ``matches`` (stored afterwards).
+
+    Responses are taken in landing order in any case, so one pass over all of
+    them plans every run; each run is then published as a load of its own.  If
+    the job stops before, none is.
+    """
+    for name, schema in {**DECLARED, SYNC_LOG: SYNC_LOG_SCHEMA}.items():
+        store.ensure(name, schema)
+    fresh = responses.join(store.read(SYNC_LOG, SYNC_LOG_SCHEMA).select("response_id"), "response_id", "left_anti")
+    matches = store.read(MATCHES, MATCH_SCHEMA).count()
+    plan = plan_sync(fresh, store_cursor(store))
+    log = plan.log().withColumn("day", utc_day(F.col("landed_at"))).checkpoint(eager=True)
+    runs = log.groupBy("day").agg(F.min("cursor").alias("cursor"), F.sum("loaded").alias("loaded")).orderBy("day").collect()
+    rosters = _rosters_by_day(store, snapshots, [r.day for r in runs])
+
+    taken = store.spark.createDataFrame([(r.day, s) for r, (s, _) in zip(runs, rosters, strict=True) if s is not None], "day int, snapshot_id int")
+    new = plan.new_rows().join(log.select("response_id", "day"), "response_id")
+    store.publish_series({
+        HEROES: snapshots.join(F.broadcast(taken), "snapshot_id").select("day", *HERO_COLUMNS),
+        MATCHES: new.select("day", *MATCH_COLUMNS),
+        SYNC_LOG: log,
+    }, "day", whole=[HEROES])
+    report = []
+    for run, (_, heroes) in zip(runs, rosters, strict=True):
+        matches += run.loaded
+        report.append((date(1970, 1, 1) + timedelta(run.day), heroes, run.cursor, run.loaded, matches))
+    return store.spark.createDataFrame(report, "run_date date, heroes long, cursor long, loaded long, matches long")
+
+
 def table_sizes(store: TableStore) -> DataFrame:
     """``(table, row_count)`` for the roster and the match table."""
     rows = [(name, store.read(name, schema).count()) for name, schema in ((HEROES, HERO_SCHEMA), (MATCHES, MATCH_SCHEMA))]

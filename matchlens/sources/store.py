@@ -13,7 +13,7 @@ listed when it was opened and its own.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -104,16 +104,16 @@ class TableStore:
 
     # Writing.
 
-    def publish(self, changes: dict[str, DataFrame], tag: str | None = None, whole: bool = False, check: Callable[[DataFrame], None] | None = None) -> bool:
+    def publish(self, changes: dict[str, DataFrame], tag: str | None = None, whole: Collection[str] = (), check: Callable[[DataFrame], None] | None = None) -> bool:
         """Write rows of one or more tables and make them visible together.
 
-        The rows are added to their tables, or with ``whole`` replace them.
-        ``check`` may raise after looking at the rows as written; they are
-        then never listed.  Returns False if ``tag`` was published before.
+        The rows are added to their tables, or replace them if these are named
+        in ``whole``.  ``check`` may raise after looking at the rows as written;
+        they are then never listed.  Returns False if ``tag`` was published before.
         """
         if tag is not None and any(self.has_tag(name, tag) for name in changes):
             return False
-        number, load, listed = max((x.number for x in self._loads), default=0) + 1, uuid.uuid4().hex, []
+        load, listed = str(uuid.uuid4()), []
         for name, rows in changes.items():
             rows.write.parquet(f"{self.path(name)}/load={load}")
             staged = self.spark.read.schema(rows.schema).parquet(f"{self.path(name)}/load={load}")
@@ -121,17 +121,43 @@ class TableStore:
                 check(staged)
             top = None
             if name in self.cursors:
-                tops = [staged.agg(F.max(self.cursors[name])).first()[0], None if whole else self.top(name)]
+                tops = [staged.agg(F.max(self.cursors[name])).first()[0], None if name in whole else self.top(name)]
                 top = max((x for x in tops if x is not None), default=None)
-            listed.append(Load(number, load, name, tag, whole, top))
-        # A single file appears by a single rename.
-        self.spark.createDataFrame(listed, LOADS_SCHEMA).coalesce(1).write.mode("append").parquet(self.path(LOADS))
-        self._loads += listed
+            listed.append(Load(self._next(), load, name, tag, name in whole, top))
+        self._list(listed)
         return True
 
+    def publish_series(self, changes: dict[str, DataFrame], part: str, whole: Collection[str] = ()) -> None:
+        """Publish many loads at once: one for each value of the whole number ``part``, a column of all rows, in ascending order.
+
+        Each table is written in one pass.  A table takes no part in the loads
+        that have no rows for it.
+        """
+        series, listed = str(uuid.uuid4()), []
+        for name, rows in changes.items():
+            keyed = rows.withColumn("load", F.concat_ws("-", F.lit(series), part))
+            keyed.drop(part).write.partitionBy("load").mode("append").parquet(self.path(name))
+            number = F.substring_index("load", "-", -1).cast("long").alias("part")
+            cursor = F.max(self.cursors[name]) if name in self.cursors else F.lit(None).cast("long")
+            schema = rows.drop(part).schema.add("load", "string")
+            found = self.spark.read.schema(schema).parquet(self.path(name)).where(F.col("load").startswith(series)).groupBy(number).agg(cursor.alias("top")).orderBy("part").collect()
+            top = self.top(name) if name in self.cursors and name not in whole else None
+            for row in found:
+                top = row.top if name in whole else max((x for x in (row.top, top) if x is not None), default=None)
+                listed.append(Load(self._next() + row.part, f"{series}-{row.part}", name, None, name in whole, top))
+        self._list(sorted(listed))
+
+    def _next(self) -> int:
+        return max((x.number for x in self._loads), default=0) + 1
+
+    def _list(self, loads: list[Load]) -> None:
+        """Make loads visible: a single file appears by a single rename."""
+        self.spark.createDataFrame(loads, LOADS_SCHEMA).coalesce(1).write.mode("append").parquet(self.path(LOADS))
+        self._loads += loads
+
     def ensure(self, name: str, schema: StructType) -> bool:
         """Create ``name`` empty with ``schema`` if absent; True if created."""
-        return not self.exists(name) and self.publish({name: self.spark.createDataFrame([], schema)}, whole=True)
+        return not self.exists(name) and self.publish({name: self.spark.createDataFrame([], schema)}, whole=[name])
 
     def append(self, name: str, rows: DataFrame, tag: str | None = None, key: str | None = None) -> bool:
         """Add ``rows``; False if ``tag`` was published before.
@@ -144,7 +170,7 @@ class TableStore:
 
     def replace(self, name: str, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
         """Make ``rows`` the whole table, unless ``check`` raises."""
-        self.publish({name: rows}, whole=True, check=check)
+        self.publish({name: rows}, whole=[name], check=check)
 
     def _check_keys(self, name: str, staged: DataFrame, key: str) -> None:
         stats = staged.agg(
