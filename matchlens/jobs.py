@@ -31,6 +31,8 @@ log = logging.getLogger(__name__)
 
 CHOSEN_HERO = 14
 FIRST_MATCHES = 100_000
+# 2024-08-01 00:00 UTC
+BACKTEST_CUTOFF = 1_722_470_400
 
 
 # Reports over the stored tables.
@@ -166,6 +168,16 @@ def hero_strength(spark: SparkSession, folder: str) -> DataFrame:
     return strength.hero_strength(matches_in(spark, folder), heroes_in(spark, folder))
 
 
+def synergy_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether synergy measured up to 1 August 2024 tells who won afterwards."""
+    return reports.synergy_backtest(matches_in(spark, folder), heroes_in(spark, folder), BACKTEST_CUTOFF)
+
+
+def heroes_as_played(spark: SparkSession, folder: str) -> DataFrame:
+    """Win rate of each hero under the name and attributes it had at the time."""
+    return reports.heroes_as_played(matches_in(spark, folder), snapshots_in(spark, folder))
+
+
 def shared_hero_names(spark: SparkSession, folder: str) -> DataFrame:
     """Display names held by more than one hero id."""
     return roster.shared_hero_names(heroes_in(spark, folder))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from matchlens.schemas import HERO_COLUMNS
 
 HERO_VALUE_COLUMNS = HERO_COLUMNS[1:]
+DAY = 86_400
 
 
 def snapshot(snapshots: DataFrame, snapshot_id: int) -> DataFrame:
@@ -103,6 +104,35 @@ def roster_history(snapshots: DataFrame) -> DataFrame:
     return changes.select("id", "snapshot_id", "attribute", F.col("old.value").alias("old_value"), F.col("value").alias("new_value"))
 
 
+def roster_periods(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The periods between snapshots, by day, and the state of each hero in each period.
+
+    A period begins at the earliest ``fetched_at`` of a snapshot (of several at
+    one time, the one with the largest id counts) and ends with the next one.
+    The first table cuts periods at midnight UTC: ``day`` (since 1970), ``begin``
+    and ``end`` in seconds, ``period``; so a time is looked up by its day.  The
+    last day stands for all later ones.  The second has ``id``, ``period`` and
+    the roster columns, from the latest snapshot up to then that gives the hero
+    a single state.
+    """
+    in_order = Window.orderBy("at", "snapshot_id")
+    fetched = snapshots.groupBy("snapshot_id").agg(F.min(F.unix_micros("fetched_at")).alias("at"))
+    # One row per snapshot, so a window over all of them is small.
+    fetched = fetched.withColumns({"period": F.row_number().over(in_order), "begin": F.ceil(F.col("at") / 1_000_000)})
+    fetched = fetched.withColumn("end", F.lead("begin").over(in_order)).checkpoint(eager=True)
+    final = F.floor(F.col("begin") / DAY) + 1
+    days = F.sequence(F.floor(F.col("begin") / DAY), F.coalesce(F.floor((F.col("end") - 1) / DAY), final))
+    periods = fetched.where("end is null or end > begin").select(F.explode(days).alias("day"), "begin", F.coalesce("end", F.lit(2**63 - 1)).alias("end"), "period")
+
+    state = F.struct(*HERO_VALUE_COLUMNS)
+    clear = snapshots.where("id is not null").groupBy("id", "snapshot_id").agg(F.min(state).alias("state"), F.max(state).alias("other")).where("state <=> other")
+    clear = clear.join(fetched.select("snapshot_id", "period"), "snapshot_id")
+    until = F.lead("period").over(Window.partitionBy("id").orderBy("period"))
+    latest = fetched.agg(F.max("period")).first()[0] or 0
+    valid = clear.withColumn("until", F.coalesce(until, F.lit(latest + 1)))
+    return periods, valid.select("id", F.explode(F.expr("sequence(period, until - 1)")).alias("period"), "state.*")
+
+
 def _same(columns: list[str], left: str, right: str):
     cond = F.lit(True)
     for c in columns:

@@ -10,8 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlens.functions.rates import win_percent
+from matchlens.functions.teams import members
+from matchlens.operators import roster as rosters
 from matchlens.operators import stats
+from matchlens.operators.appearances import member_outcomes
+from matchlens.operators.bounded import roster_side
 from matchlens.operators.ranking import smallest_rows
+from matchlens.schemas import HERO_COLUMNS
 
 DEFAULT_MIN_TOTAL = 10_000
 DEFAULT_LOBBY_TYPE = 7
@@ -55,8 +61,7 @@ def hero_synergy_ids(matches: DataFrame, heroes: DataFrame, min_total: int = 100
 def synergy_with_hero(matches: DataFrame, heroes: DataFrame, hero_id: int, min_total: int = 0) -> DataFrame:
     """Synergy of every teammate of ``hero_id``, reported by partner.
 
-    The pair's result follows its smaller id, exactly as in the full report;
-    the filter on the pair's ids is pushed below the pair aggregate.
+    The pair's result follows its smaller id, exactly as in the full report.
     """
     rows = stats.synergy_by_id(matches, heroes, min_total).where(
         (F.col("id1") == hero_id) | (F.col("id2") == hero_id)
@@ -131,3 +136,47 @@ def synergy_sample(matches: DataFrame, heroes: DataFrame, fraction: float = 0.1,
         min_total = int(DEFAULT_MIN_TOTAL * fraction)
     sampled = sample_matches(matches, fraction, seed)
     return hero_synergy(sampled, heroes, min_total)
+
+
+def synergy_backtest(matches: DataFrame, heroes: DataFrame, cutoff: int, min_total: int = 100) -> DataFrame:
+    """How often the side favoured by synergy won: ``(band, matches, favoured_wins, win_rate)``.
+
+    Synergies are measured on the matches that started before ``cutoff``
+    (seconds since 1970), for pairs with more than ``min_total`` of them.  The
+    decided matches from then on are scored: a side gets the sum over its pairs,
+    and the side with more is favoured.  ``band`` is the lead in whole points;
+    matches without a lead are left out.
+    """
+    # Synergies have three decimals at most; whole thousandths add up exactly.
+    known = stats.synergy_by_id(matches.where(F.col("start_time") < cutoff), heroes, min_total)
+    known = known.select("id1", "id2", F.round(F.col("synergy") * 1000).cast("long").alias("points")).where("points != 0").checkpoint(eager=True)
+    sides = matches.where((F.col("start_time") >= cutoff) & F.col("radiant_win").isNotNull()).select(
+        "match_id", "radiant_win", F.posexplode(F.array(members("radiant_team"), members("dire_team"))).alias("side", "team")
+    )
+    pairs = sides.withColumn("id1", F.explode("team")).withColumn("id2", F.explode("team")).where("id1 < id2")
+    points = F.when(F.col("side") == 0, F.col("points")).otherwise(-F.col("points"))
+    scored = pairs.join(roster_side(known), ["id1", "id2"]).groupBy("match_id", "radiant_win").agg(F.sum(points).alias("lead")).where("lead != 0")
+    won = (F.col("lead") > 0) == F.col("radiant_win")
+    bands = scored.groupBy(F.floor(F.abs("lead") / 1000).cast("int").alias("band")).agg(F.count(F.lit(1)).alias("matches"), F.count_if(won).alias("favoured_wins"))
+    return bands.select("*", win_percent("favoured_wins", "matches").alias("win_rate"))
+
+
+def heroes_as_played(matches: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Win rate of each hero under the name and attributes it had when the match was played.
+
+    Returns ``id``, the roster columns, ``wins``, ``total`` and ``win_rate``.
+    A hero counts under its state in the latest snapshot at or before the start
+    of the match that lists it with one state; before that it doesn't count.
+
+    Matches are first counted per hero and period between two snapshots, and
+    states are looked up for these few counts.
+    """
+    periods, states = rosters.roster_periods(snapshots)
+    day = F.floor(F.col("start_time") / rosters.DAY)
+    # Any day after the last snapshot falls into the last period.
+    last = periods.agg(F.max("day")).first()[0]
+    started = matches.where("start_time is not null").withColumn("day", F.least(day, F.lit(last)))
+    dated = started.join(roster_side(periods), "day").where("start_time >= begin and start_time < end")
+    counts = stats.outcome_counts(member_outcomes(dated.withColumn("match_id", F.col("period"))).withColumnRenamed("match_id", "period"), "period", "id")
+    found = counts.join(states, ["id", "period"]).groupBy(*HERO_COLUMNS).agg(F.sum("wins").alias("wins"), F.sum("total").alias("total"))
+    return found.select("*", win_percent("wins", "total").alias("win_rate"))

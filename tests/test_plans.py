@@ -17,6 +17,7 @@ def _plan(df) -> str:
 @pytest.mark.parametrize("name", [
     "hero_match_count", "hero_win_rate", "hero_synergy", "hero_synergy_ids", "synergy_with_hero",
     "pair_appearances", "pair_rates", "team_anomalies", "unknown_hero_ids", "hero_matchups",
+    "synergy_backtest", "heroes_as_played",
 ])
 def test_reports_stay_in_the_jvm(spark, small, name):
     plan = _plan(getattr(jobs, name)(spark, small))
