@@ -128,6 +128,18 @@ def parsed_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def typed_elements(responses: DataFrame) -> DataFrame:
+    """The typed elements of each response's ``_rows``, with its metadata; per row, so also for a stream."""
+    meta = [c for c in responses.columns if c != "_rows"]
+    return responses.select(*meta, F.posexplode("_rows").alias("position", "_e")).select(*meta, "position", *_typed_fields(F.col("_e"))).drop("bad")
+
+
+def sound_responses(responses: DataFrame) -> DataFrame:
+    """Usable responses in which every value can be read, each looked at by itself, so also for a stream."""
+    unreadable = F.exists("_rows", lambda e: _typed_fields(e)[-1])
+    return envelopes(responses).where(F.col("reason").isNull() & ~unreadable).drop("reason")
+
+
 def exploded(parsed: DataFrame) -> DataFrame:
     """One row per element of each response: the response's metadata, ``position``
     (0-based), the ten typed match columns and ``bad``.

@@ -22,8 +22,6 @@ increments instead of rescanning the match table.
 
 from __future__ import annotations
 
-from concurrent.futures import Future
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,6 +30,7 @@ from matchlens.plans.sync import MATCHES, sync
 from matchlens.schemas import MATCH_SCHEMA, RESPONSE_SCHEMA
 from matchlens.sources.feed import DEFAULT_GAME_MODE, DEFAULT_LOBBY_TYPE
 from matchlens.sources.store import TableStore
+from matchlens.streaming.batches import run_batches
 
 HERO_COUNTS = "hero_outcome_counts"
 PAIR_COUNTS = "pair_outcome_counts"
@@ -79,22 +78,9 @@ def stream_sync(spark: SparkSession, landing: str, store: TableStore, checkpoint
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     responses = reader.parquet(landing)
 
-    # Batches are numbered per checkpoint, so the checkpoint's own id, which
-    # survives restarts, keeps apart the batches of several streams.
-    identity: Future[str] = Future()
-
-    def load_batch(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{identity.result()}-{batch_id:09d}"
+    def load_batch(batch: DataFrame, tag: str) -> None:
         sync(store, batch, lobby_type, game_mode, run_tag=tag)
         if keep_counts:
             add_counts(store, store.read_tag(MATCHES, tag, MATCH_SCHEMA), tag)
 
-    query = (
-        responses.writeStream.foreachBatch(load_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    identity.set_result(query.id.replace("-", ""))
-    query.awaitTermination()
-    return query
+    return run_batches(responses, checkpoint, load_batch)
