@@ -11,8 +11,9 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchlens.operators import appearances, quality, roster, stats, strength
+from matchlens.operators import appearances, durations, quality, roster, shifts, stats, strength
 from matchlens.plans import feedchecks, reports
 from matchlens.plans.loader import HEROES, attach_store, load_run as run_loader, replay_snapshots, refresh_heroes
 from matchlens.plans.loader import daily_loads as run_daily_loads
@@ -25,7 +26,7 @@ from matchlens.schemas import HERO_SCHEMA, MATCH_SCHEMA
 from matchlens.session import scratch_dir
 from matchlens.sources import feed
 from matchlens.sources.inputs import heroes_in, matches_in, responses_in, snapshots_in, table_path
-from matchlens.sources.store import KeyViolation
+from matchlens.sources.store import KeyViolation, TableStore
 
 log = logging.getLogger(__name__)
 
@@ -178,6 +179,19 @@ def heroes_as_played(spark: SparkSession, folder: str) -> DataFrame:
     return reports.heroes_as_played(matches_in(spark, folder), snapshots_in(spark, folder))
 
 
+def win_rate_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """When each hero's win rate changed for good."""
+    return shifts.win_rate_shifts(matches_in(spark, folder), heroes_in(spark, folder))
+
+
+def duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Typical length of each hero's won and lost matches by month, from stored daily summaries."""
+    store = TableStore(spark, scratch_dir(spark, "durations"))
+    store.append("duration_summaries", durations.duration_summaries(matches_in(spark, folder), heroes_in(spark, folder)))
+    monthly = store.read("duration_summaries", durations.SUMMARY_SCHEMA).withColumn("month", F.trunc("day", "month"))
+    return durations.duration_quantiles(monthly, "month")
+
+
 def shared_hero_names(spark: SparkSession, folder: str) -> DataFrame:
     """Display names held by more than one hero id."""
     return roster.shared_hero_names(heroes_in(spark, folder))
