@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.operators import appearances, durations, quality, roster, shifts, stats, strength
+from matchlens.operators import appearances, durations, groups, quality, roster, shifts, stats, strength
 from matchlens.plans import feedchecks, reports
 from matchlens.plans.loader import HEROES, attach_store, load_run as run_loader, replay_snapshots, refresh_heroes
 from matchlens.plans.loader import daily_loads as run_daily_loads
@@ -192,6 +192,11 @@ def duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return durations.duration_quantiles(monthly, "month")
 
 
+def frequent_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of three and more heroes that one in a thousand matches have on one team."""
+    return groups.frequent_groups(matches_in(spark, folder), heroes_in(spark, folder))
+
+
 def shared_hero_names(spark: SparkSession, folder: str) -> DataFrame:
     """Display names held by more than one hero id."""
     return roster.shared_hero_names(heroes_in(spark, folder))
