@@ -103,7 +103,7 @@ class PieceModel:
 class PieceEncoder:
     """Encodes and decodes texts, remembering the ids of frequent words."""
 
-    def __init__(self, data: bytes, remembered: int = 800_000):
+    def __init__(self, data: bytes, remembered: int = 600_000):
         self.model = PieceModel(data)
         self.tokenizer = self.model.tokenizer()
         self.parts = [bytes([int(p[3:5], 16)]) if kind == BYTE else p.replace(MARK, " ").encode() for p, _, kind in self.model.pieces]
@@ -116,7 +116,11 @@ class PieceEncoder:
             return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         split = [WORD.findall(t) for t in texts]
         new = list(set().union(*split).difference(self.known))
-        found = dict(zip(new, (np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
+        found = {}
+        # The library's results take far more memory than the ids, so some words at a time.
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            some = new[at : at + WORDS_AT_ONCE]
+            found.update(zip(some, (np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)), strict=True))
         for word in new[: max(0, self.remembered - len(self.known))]:
             self.known[word] = found[word]
         known = self.known
@@ -137,10 +141,11 @@ class PieceEncoder:
         return [np.array_equal(a, b) for a, b in zip(self.original.encode(texts, num_threads=1), ids, strict=True)]
 
 
+WORDS_AT_ONCE = 4096
 encoders: dict[bytes, PieceEncoder] = {}
 
 
-def encoded(docs: DataFrame, model: bytes, batch: int = 2000) -> DataFrame:
+def encoded(docs: DataFrame, model: bytes, batch: int = 500) -> DataFrame:
     """Encode the whole text of each row of ``docs`` (``doc_id``, ``text``) and decode it again.
 
     Returns ``doc_id``, ``ids`` (little-endian unsigned 32-bit), ``n_ids``,
