@@ -26,7 +26,7 @@ BATCH_BYTES = 1 << 23
 
 @cache
 def encoder(description: str) -> ByteLevelEncoder:
-    """One encoder for each worker process, kept between tasks."""
+    """One encoder for each worker process; only its words are forgotten after each task."""
     return ByteLevelEncoder(description)
 
 
@@ -101,6 +101,7 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int
                 if size > BATCH_BYTES:
                     yield bins.take()
                     size = 0
+        tokens.known.clear()
         bins.finish()
         yield bins.take()
 
