@@ -23,6 +23,8 @@ from matchlens.llm.storage import written
 TABLES, PROJECTIONS, CELLS = 6, 5, 4
 BUCKETS = CELLS**PROJECTIONS
 ROW_BLOCK, QUERY_BLOCK = 8192, 512
+# Pairs scored again at a time.
+PAIRS = 1 << 16
 
 
 class Index(NamedTuple):
@@ -102,15 +104,22 @@ def build(rows: DataFrame, seed: int = 11) -> tuple[Index, DataFrame] | None:
     return index, stored
 
 
-def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column of the ``k`` highest finite scores of each row, ties to the smaller id."""
+def _best(scores: np.ndarray, queries: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, column and exact score of the ``k`` highest finite ``scores`` of each row, ties to the smaller id.
+
+    The last digits of a matrix product depend on its shape.  So whatever comes
+    close to the best is scored again, each pair by itself and in one order of
+    summation, in which equal vectors have equal scores.
+    """
     k = min(k, scores.shape[1])
     edge = np.partition(scores, scores.shape[1] - k, 1)[:, scores.shape[1] - k]
-    at = np.nonzero((scores >= edge[:, None]) & np.isfinite(scores))
-    order = np.lexsort((ids[at[1]], -scores[at], at[0]))
-    row, column = at[0][order], at[1][order]
-    rank = np.arange(len(row)) - np.searchsorted(row, row)
-    return row[rank < k], column[rank < k]
+    longest = np.sqrt((queries**2).sum(1)) * np.sqrt((rows**2).sum(1).max())
+    row, column = np.nonzero((scores >= (edge - 1e-12 * queries.shape[1] * longest)[:, None]) & np.isfinite(scores))
+    exact = np.concatenate([np.zeros(0), *((queries[row[at : at + PAIRS]] * rows[column[at : at + PAIRS]]).sum(1) for at in range(0, len(row), PAIRS))])
+    order = np.lexsort((ids[column], -exact, row))
+    row, column, exact = row[order], column[order], exact[order]
+    best = np.arange(len(row)) - np.searchsorted(row, row) < k
+    return row[best], column[best], exact[best]
 
 
 def search(vectors: DataFrame, wanted: Column, k: int = 20, share: float = 0.2, least: int = 1000) -> DataFrame:
@@ -156,10 +165,11 @@ def search(vectors: DataFrame, wanted: Column, k: int = 20, share: float = 0.2,
                     ask = np.flatnonzero(visits[:, t, buckets[rows[part[0]], t]])
                     scores[np.ix_(ask, part)] = matrix[queries[ask]] @ matrix[rows[part]].T
             scores[ids[queries][:, None] == ids[rows]] = -np.inf
-            row, column = _best(scores, ids[rows], k)
+            row, column, exact = _best(scores, matrix[queries], matrix[rows], ids[rows], k)
         else:
             row = column = np.zeros(0, np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(ids[queries][row]), pa.array(ids[rows][column]), pa.array(scores[row, column])], ["query_id", "vec_id", "score"])
+            exact = np.zeros(0)
+        return pa.RecordBatch.from_arrays([pa.array(ids[queries][row]), pa.array(ids[rows][column]), pa.array(exact)], ["query_id", "vec_id", "score"])
 
     blocks = dealt(stored, row_blocks, query_blocks, False).unionByName(dealt(stored.where(wanted), query_blocks, row_blocks, True))
     found = map_groups(blocks, "block", nearest, schema)

@@ -68,6 +68,21 @@ def test_neighbours_of_random_vectors(spark):
     assert neighbours.search(table.where("false"), F.col("vec_id") == 0).count() == 0
 
 
+def test_equal_vectors_come_in_order_of_their_ids(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "ROW_BLOCK", 300)
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK", 7)
+    matrix = np.random.default_rng(9).standard_normal((1000, 48))
+    rows = [(i, matrix[i % 1000].tolist(), 1.5, 3) for i in range(2000)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, score double, rank int").repartition(5)
+    found = neighbours.search(table, F.col("vec_id") % 20 == 0, k=21, share=0.3).orderBy("query_id", "rank").collect()
+    assert len(found) == 21 * 100
+    for a, b in zip(found, found[1:], strict=False):
+        if a.query_id == b.query_id:
+            assert (a.vec_id + 1000 == b.vec_id and a.score == b.score) or a.score > b.score
+        if a.rank == 1:
+            assert a.vec_id == (a.query_id + 1000) % 2000
+
+
 def prose(rng: random.Random, syllables: str) -> str:
     return " ".join("".join(rng.choices(syllables.split(), k=rng.randint(1, 3))) for _ in range(rng.randint(8, 60)))
 
