@@ -174,6 +174,11 @@ def synergy_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return reports.synergy_backtest(matches_in(spark, folder), heroes_in(spark, folder), BACKTEST_CUTOFF)
 
 
+def synergy_significance(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pair synergies are more than chance."""
+    return reports.synergy_significance(matches_in(spark, folder), heroes_in(spark, folder))
+
+
 def heroes_as_played(spark: SparkSession, folder: str) -> DataFrame:
     """Win rate of each hero under the name and attributes it had at the time."""
     return reports.heroes_as_played(matches_in(spark, folder), snapshots_in(spark, folder))
@@ -380,6 +385,11 @@ def feed_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     return feedchecks.feed_key_violations(responses_in(spark, folder), matches_in(spark, folder))
 
 
+def feed_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """What kinds of value each field of the feed's matches holds."""
+    return feedchecks.feed_field_profile(responses_in(spark, folder))
+
+
 def feed_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Feed rows that restate a stored match with different values."""
     return feedchecks.feed_corrections(responses_in(spark, folder), matches_in(spark, folder))

@@ -182,20 +182,24 @@ def synergy_from_counts(id_counts: DataFrame, pair_counts: DataFrame, heroes: Da
     )
 
 
-def synergy_by_id(matches: DataFrame, heroes: DataFrame, min_total: int) -> DataFrame:
-    """Synergy rows keyed by ids, before names are attached.
-
-    Hero and pair counts come from one aggregate over :func:`team_outcomes`:
-    its diagonal rows are the hero counts, the rest the pair counts.  The
-    aggregate (at most one row per id or pair) is checkpointed so that both
-    branches read it: otherwise the optimizer pushes each branch's filter
-    below the aggregate and the match table is scanned and exploded twice.
-    Calling this runs that one aggregation job.
+def single_and_pair_counts(matches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(id, wins, total)`` per hero and ``(id1, id2, wins, total)`` per pair.
+
+    Both come from one aggregate over :func:`team_outcomes`: its diagonal rows
+    are the hero counts, the rest the pair counts.  The aggregate (at most one
+    row per id or pair) is checkpointed so that both branches read it:
+    otherwise the optimizer pushes each branch's filter below the aggregate and
+    the match table is scanned and exploded twice.  Calling this runs that one
+    aggregation job.
     """
     counts = outcome_counts(team_outcomes(matches), "id1", "id2").checkpoint(eager=True)
     id_counts = counts.where(F.col("id1") == F.col("id2")).select(F.col("id1").alias("id"), "wins", "total")
-    pair_counts = counts.where(F.col("id1") < F.col("id2"))
-    return synergy_from_counts(id_counts, pair_counts, heroes, min_total)
+    return id_counts, counts.where(F.col("id1") < F.col("id2"))
+
+
+def synergy_by_id(matches: DataFrame, heroes: DataFrame, min_total: int) -> DataFrame:
+    """Synergy rows keyed by ids, before names are attached."""
+    return synergy_from_counts(*single_and_pair_counts(matches), heroes, min_total)
 
 
 def synergy_by_month(matches: DataFrame, heroes: DataFrame) -> DataFrame:

@@ -7,8 +7,12 @@ collected; the caller decides whether to show, write or collect the result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from matchlens.functions.rates import win_percent
 from matchlens.functions.teams import members
@@ -161,6 +165,32 @@ def synergy_backtest(matches: DataFrame, heroes: DataFrame, cutoff: int, min_tot
     return bands.select("*", win_percent("favoured_wins", "matches").alias("win_rate"))
 
 
+@F.pandas_udf(DoubleType())
+def _two_sided(z: pd.Series) -> pd.Series:
+    """The chance that a standard normal value is at least as far from 0."""
+    return z.map(lambda x: math.erfc(abs(x) / math.sqrt(2)))
+
+
+def synergy_significance(matches: DataFrame, heroes: DataFrame, level: float = 0.05) -> DataFrame:
+    """Which pairs win more or less often than their members' rates suggest, beyond chance.
+
+    Returns ``(id1, id2, wins, total, synergy, z, q_value, significant)``.  ``z``
+    compares the pair's wins with those expected, in standard deviations.  As
+    thousands of pairs are tested at once, ``q_value`` is the share of false
+    alarms to expect among all pairs that stand out at least as much (Benjamini
+    and Hochberg); a pair is significant up to ``level``.
+    """
+    ids, pairs = stats.single_and_pair_counts(matches)
+    rows = stats.synergy_from_counts(ids, pairs, heroes, 0).join(pairs.select("id1", "id2", "wins"), ["id1", "id2"])
+    e = F.col("expected_win_rate") / 100
+    z = (F.col("wins") - F.col("total") * e) / F.sqrt(F.col("total") * e * (1 - e))
+    rows = rows.withColumn("z", F.when((e > 0) & (e < 1), z).otherwise(0.0)).withColumn("p", _two_sided("z")).checkpoint(eager=True)
+    # There is a row for each pair of the roster at most, so one task can rank them.
+    ranked = rows.withColumn("rank", F.row_number().over(Window.orderBy("p", "id1", "id2")))
+    q = F.min(F.least(F.col("p") * rows.count() / F.col("rank"), F.lit(1.0))).over(Window.orderBy(F.desc("rank")))
+    return ranked.withColumn("q_value", q).select("id1", "id2", "wins", "total", "synergy", F.round("z", 4).alias("z"), "q_value", (F.col("q_value") <= level).alias("significant"))
+
+
 def heroes_as_played(matches: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Win rate of each hero under the name and attributes it had when the match was played.
 
