@@ -26,7 +26,6 @@ class ByteLevelEncoder:
 
     def __init__(self, description: str, remembered: int = 800_000):
         self.tokenizer = Tokenizer.from_str(description)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.remembered = remembered
         self.known: dict[str, bytes] = {}

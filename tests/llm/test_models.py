@@ -18,19 +18,21 @@ needs_tokenizers = pytest.mark.skipif(FOLDER is None, reason="no tokenizer files
 
 
 @needs_tokenizers
-def test_packed_pieces_make_up_each_document_without_padding(docs, no_docs, texts):
+def test_packed_pieces_make_up_each_document_without_padding(spark, docs, no_docs, texts):
     path = os.path.join(FOLDER, "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    special = [(2000, "a <|endoftext|> b"), (2001, "<|endoftext|>"), (2002, "x<|endoftext|>, y <|endoftext|"), (2003, "word. " * 9000)]
+    table = docs.select("doc_id", "text").unionByName(spark.createDataFrame(special, "doc_id int, text string"))
     pieces, sequences = defaultdict(list), defaultdict(list)
-    for r in packing.pack(docs, path).collect():
+    for r in packing.pack(table, path).collect():
         pieces[r.doc_id].append(r)
         sequences[r.sequence_id].append(r)
-    for i, text in texts:
+    for i, text in [*texts, *special]:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
         parts = sorted(pieces[i], key=lambda r: r.start)
         assert np.concatenate([np.frombuffer(r.ids, "<u4") for r in parts]).tolist() == ids
         assert [r.start for r in parts] == np.cumsum([0, *(r.length for r in parts)])[:-1].tolist()
+        assert all(r.doc_tokens == len(ids) for r in parts)
     for rows in sequences.values():
         rows.sort(key=lambda r: r.offset)
         total = sum(r.length for r in rows)
@@ -39,6 +41,26 @@ def test_packed_pieces_make_up_each_document_without_padding(docs, no_docs, text
     assert packing.pack(no_docs, path).count() == 0
 
 
+@pytest.mark.parametrize(("least", "most", "whole"), [(1, 6000, 0.99), (1, 2048, 0.75), (1000, 2047, 0.6), (1, 40, 0.95), (2048, 2048, 1.0)])
+def test_documents_that_fit_a_sequence_mostly_stay_whole(least, most, whole):
+    sizes = np.random.default_rng(most).integers(least, most, 5000, endpoint=True).tolist()
+    bins = packing.Bins(2048, 0)
+    for i, n in enumerate(sizes):
+        bins.add(i, np.full(n, i, "<u4").tobytes())
+    bins.finish()
+    found, sequences = defaultdict(list), defaultdict(int)
+    for doc_id, start, length, ids, total, sequence, offset in bins.out:
+        assert offset == sequences[sequence] and ids == np.full(length, doc_id, "<u4").tobytes() and total == sizes[doc_id]
+        sequences[sequence] += length
+        found[doc_id].append((start, length))
+    for i, n in enumerate(sizes):
+        ends = np.cumsum([0, *(length for _, length in sorted(found[i]))]).tolist()
+        assert ends[-1] == n and ends[:-1] == [start for start, _ in sorted(found[i])]
+    assert sum(n < 2048 for n in sequences.values()) <= 11 and all(n & (n - 1) == 0 for n in sequences.values())
+    fitting = [len(found[i]) == 1 for i, n in enumerate(sizes) if n <= 2048]
+    assert sum(fitting) >= whole * len(fitting)
+
+
 @needs_tokenizers
 def test_pieces_agree_with_sentencepiece_and_decode_to_the_text(docs, no_docs, texts):
     with open(os.path.join(FOLDER, "piece_bpe_32k.model"), "rb") as file:
