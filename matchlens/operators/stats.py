@@ -182,8 +182,8 @@ def synergy_from_counts(id_counts: DataFrame, pair_counts: DataFrame, heroes: Da
     )
 
 
-def single_and_pair_counts(matches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(id, wins, total)`` per hero and ``(id1, id2, wins, total)`` per pair.
+def single_and_pair_counts(matches: DataFrame, hero_id: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """``(id, wins, total)`` per hero and ``(id1, id2, wins, total)`` per pair, or only per pair with ``hero_id``.
 
     Both come from one aggregate over :func:`team_outcomes`: its diagonal rows
     are the hero counts, the rest the pair counts.  The aggregate (at most one
@@ -192,7 +192,10 @@ def single_and_pair_counts(matches: DataFrame) -> tuple[DataFrame, DataFrame]:
     the match table is scanned and exploded twice.  Calling this runs that one
     aggregation job.
     """
-    counts = outcome_counts(team_outcomes(matches), "id1", "id2").checkpoint(eager=True)
+    outcomes = team_outcomes(matches)
+    if hero_id is not None:
+        outcomes = outcomes.where((F.col("id1") == F.col("id2")) | (F.col("id1") == hero_id) | (F.col("id2") == hero_id))
+    counts = outcome_counts(outcomes, "id1", "id2").checkpoint(eager=True)
     id_counts = counts.where(F.col("id1") == F.col("id2")).select(F.col("id1").alias("id"), "wins", "total")
     return id_counts, counts.where(F.col("id1") < F.col("id2"))
 

@@ -66,10 +66,9 @@ def synergy_with_hero(matches: DataFrame, heroes: DataFrame, hero_id: int, min_t
     """Synergy of every teammate of ``hero_id``, reported by partner.
 
     The pair's result follows its smaller id, exactly as in the full report.
+    Only pairs with the hero are counted.
     """
-    rows = stats.synergy_by_id(matches, heroes, min_total).where(
-        (F.col("id1") == hero_id) | (F.col("id2") == hero_id)
-    )
+    rows = stats.synergy_from_counts(*stats.single_and_pair_counts(matches, hero_id), heroes, min_total)
     mine = F.col("id1") == hero_id
     return rows.select(
         F.when(mine, F.col("id2")).otherwise(F.col("id1")).alias("partner"),

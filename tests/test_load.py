@@ -7,7 +7,6 @@ import json
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from matchlens.plans.feedchecks import paged_sync
 from matchlens.plans.loader import HEROES, ensure_tables, refresh_heroes, replay_snapshots
