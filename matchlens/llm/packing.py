@@ -179,7 +179,7 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int
                 if size > BATCH_BYTES:
                     yield bins.take()
                     size = 0
-        tokens.known.clear()
+        tokens.forget()
         bins.finish()
         yield bins.take()
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
 from unicodedata import is_normalized
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from matchlens.llm.storage import written
-from matchlens.llm.tokens import BYTE_NAMES, MARKS
+from matchlens.llm.tokens import BYTE_CHARACTERS, MARKS, Recent
 from matchlens.llm.word_coding import BLOCK, Coded, decode, encode
 from matchlens.session import scratch_dir
 
@@ -33,26 +33,6 @@ HEADER = 5
 NO_ID = -(2**63)
 FILE_BYTES = 1 << 25
 SEGMENT_IDS = 1 << 20
-# The characters by which byte-level BPE names the 256 bytes.
-BYTE_CHARACTERS = [chr(BYTE_NAMES.get(b, b)) for b in range(256)]
-
-
-class Recent(dict):
-    """Remembers what ``compute`` gave for the keys asked last, from ``most`` up to twice as many."""
-
-    def __init__(self, compute: Callable, most: int):
-        super().__init__()
-        self.compute, self.most, self.older = compute, most, {}
-
-    def __missing__(self, key):
-        value = self.older.get(key)
-        if value is None:
-            value = self.compute(key)
-        if len(self) >= self.most:
-            self.older = dict(self)
-            self.clear()
-        self[key] = value
-        return value
 
 
 class WordEncoder:

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import re
 import string
+from array import array
+from collections.abc import Callable
 
-import numpy as np
 from tokenizers import Tokenizer
 
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -21,34 +22,58 @@ PRINTING = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_NAMES = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTING)}
 
 
+# The characters by which byte-level BPE names the 256 bytes.
+BYTE_CHARACTERS = [chr(BYTE_NAMES.get(b, b)) for b in range(256)]
+
+
+class Recent(dict):
+    """Remembers what ``compute`` gave for the keys asked last, from ``most`` up to twice as many."""
+
+    def __init__(self, compute: Callable, most: int):
+        super().__init__()
+        self.compute, self.most, self.older = compute, most, {}
+
+    def __missing__(self, key):
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
+        if len(self) >= self.most:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+    def forget(self) -> None:
+        self.older = {}
+        self.clear()
+
+
 class ByteLevelEncoder:
     """Token ids of texts as little-endian unsigned 32-bit numbers; ``description`` is the text of a tokenizer file."""
 
-    def __init__(self, description: str, remembered: int = 800_000):
+    def __init__(self, description: str, most: int = 200_000):
         self.tokenizer = Tokenizer.from_str(description)
         self.model = self.tokenizer.model
-        self.remembered = remembered
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, piece: str) -> bytes:
-        """Ids of a piece and the blank before it.  Letters and then marks are two words of the model; others are left to the library to split."""
-        word = piece.rstrip(MARKS)
-        if word.isalpha():
-            parts = [(" " + word).encode().decode("latin-1").translate(BYTE_NAMES), piece[len(word) :]]
-            ids = [t.id for p in parts if p for t in self.model.tokenize(p)]
-        else:
-            ids = self.tokenizer.encode(" " + piece, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        self.pieces, self.words = Recent(self._piece, most), Recent(self._word, most)
+
+    def _piece(self, piece: str) -> bytes:
+        """Ids of a blank and letters, or of marks, which are one word of the model."""
+        name = "".join([BYTE_CHARACTERS[b] for b in piece.encode()])
+        return array("I", [t.id for t in self.model.tokenize(name)] if piece else []).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        """Ids of a word and the blank before it.  Letters and then marks are two words of the model; others are left to the library to split."""
+        letters = word.rstrip(MARKS)
+        if letters.isalpha():
+            return self.pieces[" " + letters] + self.pieces[word[len(letters) :]]
+        return array("I", self.tokenizer.encode(" " + word, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         first, *rest = CUT.split(text)
-        out = [np.array(self.tokenizer.encode(first, add_special_tokens=False).ids, "<u4").tobytes()]
-        known = self.known
-        for piece in rest:
-            ids = known.get(piece)
-            if ids is None:
-                ids = self._encode(piece)
-                if len(known) < self.remembered:
-                    known[piece] = ids
-            out.append(ids)
-        return b"".join(out)
+        start = array("I", self.tokenizer.encode(first, add_special_tokens=False).ids).tobytes()
+        return start + b"".join(map(self.words.__getitem__, rest))
+
+    def forget(self) -> None:
+        """Give back the memory of the remembered words."""
+        self.words.forget()
+        self.pieces.forget()
