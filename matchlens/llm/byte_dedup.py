@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.llm.arrays import BASES, BYTE_VALUES, chunks, rolling, text_buffer
-from matchlens.llm.repeats import SPAN_COLUMNS, Windows, blocks, collapse, first_ids, repeated_cells
+from matchlens.llm.repeats import SPAN_COLUMNS, Windows, blocks, collapse, first_ids, repeated_blocks, repeated_cells
 from matchlens.llm.spans import without_spans
 from matchlens.llm.storage import discard, written
 from matchlens.llm.suffixes import sorted_suffixes
@@ -156,10 +156,10 @@ def drop_repeated_strings(docs: DataFrame, width: int = 50) -> DataFrame:
     """
     kind = Windows(by_word=False, width=width, gram=min(16, width))
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.lit(0).cast("long").alias("start"), "text")
-    found = written(blocks(texts, "text", kind, repeated_cells(texts, "text", kind)), "blocks")
+    found = repeated_blocks(texts, kind)
     long_spans, rest = (written(part, "blocks") for part in collapse(found, width))
     discard(found)
-    segments = blocks(rest, "body", kind, None, per_anchor=True)
+    segments = blocks(rest, "body", kind, repeated_cells(rest, "body", kind), per_anchor=True)
     spans = long_spans.unionByName(repeated_strings(segments, width))
     discard(rest)
     cut = without_spans(docs, spans, by_word=False)

@@ -9,7 +9,9 @@ never underestimates the count of a window:
    slices of the cell range (``repeated_cells``),
 2. a second pass keeps only windows whose anchor was counted twice, as blocks
    cut where the content says so (``blocks``), which makes copies of a passage
-   fall into equal blocks wherever they stand,
+   fall into equal blocks wherever they stand; while the corpus has more anchors
+   than the sketch has room for, what passed is sketched and cut anew
+   (``repeated_blocks``),
 3. equal blocks are grouped exactly (``collapse``): in all texts but the first
    the whole block is a repeat; the first text's block goes on to the finer,
    operator-specific comparison.
@@ -28,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.llm.arrays import BYTE_VALUES, Chunk, chunks, mix, rolling, sliding_min, word_hashes, words
+from matchlens.llm.storage import discard, written
 
 SLICES = 64
 ROWS = 2
@@ -43,7 +46,7 @@ class Windows:
     width: int
     gram: int
     anchors_per_block: int = 4
-    max_cell_bits: int = 28
+    max_cell_bits: int = 29
 
 
 @dataclass
@@ -77,6 +80,16 @@ def scan(chunk: Chunk, kind: Windows) -> Scan:
     return Scan(anchor, text[:n] == text[kind.width - 1 : kind.width - 1 + n], text, first, begin, end)
 
 
+def _cell_bits(size: int, kind: Windows) -> int:
+    """Bits of a cell's number that give about four cells for each anchor in ``size`` bytes of text."""
+    per_anchor = (6 if kind.by_word else 1) * (kind.width - kind.gram + 2) / 2
+    return max(22, int(np.ceil(np.log2(4 * size / per_anchor + 1))))
+
+
+def _text_size(texts: DataFrame, column: str) -> int:
+    return texts.agg(F.sum(F.octet_length(column))).first()[0] or 0
+
+
 def _cells(anchors: np.ndarray, row: int, bits: int) -> np.ndarray:
     return (mix(anchors, row + 7) >> np.uint64(64 - bits)).astype(np.uint32)
 
@@ -89,9 +102,7 @@ def repeated_cells(texts: DataFrame, column: str, kind: Windows) -> Broadcast:
     windows pass the filter, none is lost.
     """
     spark = texts.sparkSession
-    size = texts.agg(F.sum(F.octet_length(column))).first()[0] or 0
-    per_anchor = (6 if kind.by_word else 1) * (kind.width - kind.gram + 2) / 2
-    bits = int(np.clip(np.ceil(np.log2(4 * size / per_anchor + 1)), 22, kind.max_cell_bits))
+    bits = min(_cell_bits(_text_size(texts, column), kind), kind.max_cell_bits)
     low = bits - SLICES.bit_length() + 1
     columns = "sketch_row int, slice int, ends binary, cells binary"
     names = [c.split()[0] for c in columns.split(", ")]
@@ -125,11 +136,12 @@ def repeated_cells(texts: DataFrame, column: str, kind: Windows) -> Broadcast:
         for (row, part), (_, twice) in counts.items():
             yield pa.RecordBatch.from_arrays([pa.array([row], pa.int32()), pa.array([part], pa.int32()), pa.array([b""], pa.binary()), pa.array([np.packbits(twice).tobytes()], pa.binary())], names)
 
-    parts = texts.select(column).mapInArrow(sketched, columns).repartition("sketch_row", "slice").mapInArrow(merged, columns)
+    parts = written(texts.select(column).mapInArrow(sketched, columns).repartition("sketch_row", "slice").mapInArrow(merged, columns), "sketch")
     bitmap = np.zeros((ROWS, 1 << (bits - 3)), np.uint8)
     for part in parts.toLocalIterator():
         at = part.slice << (low - 3)
         bitmap[part.sketch_row, at : at + (1 << (low - 3))] = np.frombuffer(part.cells, np.uint8)
+    discard(parts)
     return spark.sparkContext.broadcast(bitmap)
 
 
@@ -202,9 +214,27 @@ def blocks(texts: DataFrame, column: str, kind: Windows, repeated: Broadcast | N
     return texts.select("doc_id", "start", column).mapInArrow(cut, BLOCK_COLUMNS)
 
 
+def repeated_blocks(texts: DataFrame, kind: Windows) -> DataFrame:
+    """The blocks of ``texts`` (``doc_id``, ``start``, ``text``) that may be repeated, written.
+
+    A full sketch lets pass many windows that occur once.  As they are fewer
+    each time, sketching only what passed sorts them out, with no more memory.
+    """
+    size = _text_size(texts, "text")
+    found = written(blocks(texts, "text", kind, repeated_cells(texts, "text", kind)).drop("anchor"), "blocks")
+    while _cell_bits(size, kind) > kind.max_cell_bits:
+        before, size = size, _text_size(found, "body")
+        if size > 0.9 * before:
+            break
+        passed = found
+        found = written(blocks(passed, "body", kind, repeated_cells(passed, "body", kind)).drop("anchor"), "blocks")
+        discard(passed)
+    return found
+
+
 def collapse(found: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
-    """Group equal blocks: spans to remove from all texts but the first, and the first texts' blocks."""
+    """Group equal blocks: spans to remove from all texts but the first, and ``doc_id``, ``start`` and ``body`` of the first texts' blocks."""
     firsts = found.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     spans = found.select("digest", "doc_id", "start", "windows").join(firsts, "digest").where("doc_id > first_id")
-    rest = found.join(firsts, "digest").where("doc_id = first_id").drop("first_id")
+    rest = found.join(firsts, "digest").where("doc_id = first_id").select("doc_id", "start", "body")
     return spans.select("doc_id", F.col("start").alias("begin"), (F.col("start") + F.col("windows") + width - 1).alias("end")), rest

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.llm.arrays import BASES, chunks, mix, rolling, word_hashes, words
-from matchlens.llm.repeats import SPAN_COLUMNS, Windows, blocks, collapse, estimated_repeated, first_ids, repeated_cells, scan
+from matchlens.llm.repeats import SPAN_COLUMNS, Windows, collapse, estimated_repeated, first_ids, repeated_blocks, repeated_cells, scan
 from matchlens.llm.spans import without_spans
 from matchlens.llm.storage import discard, written
 
@@ -88,7 +88,7 @@ def drop_repeated_windows(docs: DataFrame, width: int = 13) -> DataFrame:
     """
     kind = Windows(by_word=True, width=width, gram=min(8, width))
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.lit(0).cast("long").alias("start"), "text")
-    found = written(blocks(texts, "text", kind, repeated_cells(texts, "text", kind)), "blocks")
+    found = repeated_blocks(texts, kind)
     long_spans, rest = (written(part, "blocks") for part in collapse(found, width))
     discard(found)
     spans = long_spans.unionByName(written(repeated_windows(rest, width), "spans"))

@@ -7,8 +7,9 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from matchlens.llm import byte_dedup, exact_dedup, near_duplicates, window_dedup
+from matchlens.llm import byte_dedup, exact_dedup, near_duplicates, repeats, storage, window_dedup
 from matchlens.llm.suffixes import sorted_suffixes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -168,3 +169,25 @@ def test_suffixes_and_common_prefixes(memory_entries):
 def test_empty_tables(no_docs):
     for job in (window_dedup.drop_repeated_windows, byte_dedup.drop_repeated_strings, exact_dedup.exact_groups, near_duplicates.near_duplicates):
         assert job(no_docs).count() == 0
+
+
+def test_a_full_sketch_is_followed_by_passes_over_what_it_let_through(spark):
+    """Made-up texts of random letters, two of them equal."""
+    letters = F.concat(*(F.sha2(F.concat_ws("-", "id", F.lit(k)), 512) for k in range(20)))
+    texts = spark.range(16_000).select(F.col("id").alias("doc_id"), F.lit(0).cast("long").alias("start"), letters.alias("text"))
+    copied = texts.unionByName(texts.where("doc_id = 7").withColumn("doc_id", F.lit(16_000).cast("long")))
+    kind = repeats.Windows(by_word=False, width=50, gram=16, max_cell_bits=22)
+    found = repeats.repeated_blocks(copied, kind)
+    assert found.agg(F.sum(F.octet_length("body"))).first()[0] < 0.05 * 16_000 * 2560
+    assert {r.doc_id: r.n for r in found.where("doc_id in (7, 16000)").groupBy("doc_id").agg(F.sum("windows").alias("n")).collect()} == {7: 2511, 16_000: 2511}
+
+
+def test_written_tables_leave_no_shuffled_rows_behind(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in (files.apply(i).getName() for i in range(files.size())) if name.startswith("shuffle_")}
+
+    before = shuffled()
+    numbers = storage.written(spark.range(1000).repartition(3, "id"), "numbers")
+    assert shuffled() <= before
+    assert numbers.count() == 1000
