@@ -11,7 +11,7 @@ from compare import rows_of, same_rows
 from pyspark.sql import functions as F
 
 from matchlens.plans.loader import HEROES, attach_store, daily_loads
-from matchlens.plans.reconcile import SET_ASIDE, UNUSABLE, reconcile
+from matchlens.plans.reconcile import SET_ASIDE, UNUSABLE, last_said, reconcile
 from matchlens.plans.sync import MATCHES, sync
 from matchlens.schemas import HERO_SCHEMA, MATCH_COLUMNS, MATCH_SCHEMA, RESPONSE_SCHEMA, SYNC_LOG_SCHEMA
 from matchlens.session import scratch_dir
@@ -105,3 +105,20 @@ def test_each_day_equals_a_run_on_that_day(spark, small, zone):
     assert store.read(HEROES, HERO_SCHEMA).count() == expected[-1][1]
     assert store.top(MATCHES) == store.read(MATCHES, MATCH_SCHEMA).agg(F.max("match_id")).first()[0]
     assert daily_loads(store, snapshots_in(spark, small), responses_in(spark, small)).count() == 0
+
+
+def test_reconciling_more_keys_than_every_task_takes(spark, small, monkeypatch):
+    monkeypatch.setattr("matchlens.plans.reconcile.MOST_KEYS", 0)
+    store = given_store(spark, small, "reconcile-many")
+    stored = {m["match_id"]: m for m in brute.load_table(small, "public_matches")}
+    expected, _ = reconciled(stored, brute.responses_in_order(small))
+    assert reconcile(store, responses_in(spark, small)) > 0
+    ok, detail = same_rows(rows_of(store.read(MATCHES, MATCH_SCHEMA)), [tuple(m[c] for c in MATCH_COLUMNS) for m in expected.values()])
+    assert ok, detail
+    assert reconcile(store, responses_in(spark, small)) == 0
+
+
+def test_feed_rows_move_once_to_find_what_was_said_last(spark):
+    rows = spark.createDataFrame([], MATCH_SCHEMA).withColumns({"landed_at": F.current_timestamp(), "response_id": F.lit(1)}).repartition(2).checkpoint()
+    plan = last_said(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
