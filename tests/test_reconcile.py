@@ -10,6 +10,7 @@ import pytest
 from compare import rows_of, same_rows
 from pyspark.sql import functions as F
 
+from matchlens.plans.feedchecks import paged_sync
 from matchlens.plans.loader import HEROES, attach_store, daily_loads
 from matchlens.plans.reconcile import SET_ASIDE, UNUSABLE, last_said, reconcile
 from matchlens.plans.sync import MATCHES, sync
@@ -122,3 +123,14 @@ def test_feed_rows_move_once_to_find_what_was_said_last(spark):
     rows = spark.createDataFrame([], MATCH_SCHEMA).withColumns({"landed_at": F.current_timestamp(), "response_id": F.lit(1)}).repartition(2).checkpoint()
     plan = last_said(rows)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_a_page_takes_few_jobs(spark, small):
+    def jobs(n):
+        spark.sparkContext.setJobGroup(f"pages-of-{n}", "")
+        pages = paged_sync(given_store(spark, small, "pages"), responses_in(spark, small), scratch_dir(spark, "staged"), n)
+        return pages, len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"pages-of-{n}"))
+
+    (few, least), (many, most) = jobs(10**6), jobs(150)
+    assert few == 1 < many
+    assert most - least <= 6 * (many - few)
