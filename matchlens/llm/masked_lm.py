@@ -28,6 +28,8 @@ SYMBOL_BITS = 9
 SYMBOLS = 257
 SIZE, UNITS = 12, 64
 SHAPES = [(2 * SIDE * SYMBOLS, SIZE), (2 * SIDE * SIZE, UNITS), (UNITS, SYMBOLS), (SYMBOLS,)]
+# Different windows that a task counts before it passes them on.
+HELD_WINDOWS = 1 << 20
 SHARD_WINDOWS = 1 << 16
 BATCH = 1024
 ROUNDS = 12
@@ -61,14 +63,26 @@ def windows(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
+def counted_windows(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Windows of the texts and how often each occurs; a window comes again if there are many different ones."""
+    keys, n = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for chunk in chunks(column):
+        found, times = np.unique(windows(chunk.data, chunk.offsets), return_counts=True)
+        keys, where = np.unique(np.concatenate([keys, found]), return_inverse=True)
+        n = np.bincount(where, np.concatenate([n, times]), len(keys)).astype(np.int64)
+        if len(keys) > HELD_WINDOWS:
+            yield keys, n
+            keys, n = keys[:0], n[:0]
+    yield keys, n
+
+
 def window_counts(texts: DataFrame) -> DataFrame:
     """How often each window occurs in the whole corpus."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [windows(c.data, c.offsets) for c in chunks(batch.column(0))]
-            keys, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *keys]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(n)], ["window", "n"])
+            for keys, n in counted_windows(batch.column(0)):
+                yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(n)], ["window", "n"])
 
     return texts.select("text").mapInArrow(counted, "window long, n long").groupBy("window").agg(F.sum("n").alias("n"))
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -179,3 +181,14 @@ def test_likelihood_tells_rare_scripts_from_noise(spark):
     table = spark.createDataFrame(rows + noise, "doc_id int, text string")
     got = {r.doc_id: r.mean_log_likelihood for r in masked_lm.score(table, masked_lm.learn(table.where("doc_id < 900")), F.col("doc_id")).collect()}
     assert got[900] < min(got[i] for i in range(200, 210)) - 1
+
+
+def test_windows_are_counted_in_little_memory():
+    text = "an invented line of text, " * 400
+    column = pa.array([text] * 1000)
+    tracemalloc.start()
+    counts = list(masked_lm.counted_windows(column))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(int(n.sum()) for _, n in counts) == len(text) * 1000
+    assert most < 10 * len(text) * 1000
