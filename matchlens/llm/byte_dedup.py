@@ -26,10 +26,28 @@ SHARD_BYTES = 1 << 21
 KEYED = SPAN_COLUMNS + ", key1 long, key2 long"
 
 
+def _narrowed(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The segments with a string of ``width`` bytes that may be repeated, and where the first such string begins and the last ends.
+
+    A string can only be repeated if the first two thirds of it are.
+    """
+    segment = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    at = np.flatnonzero(np.arange(len(data)) + width <= offsets[segment + 1])
+    keys = rolling(BYTE_VALUES[0][data], max(1, 2 * width // 3))[at]
+    order = np.argsort(keys)
+    same = np.concatenate([[False], np.diff(keys[order]) == 0, [False]])
+    at = np.sort(at[order[(same[1:] | same[:-1])[: len(at)]]])
+    new = np.flatnonzero(np.diff(segment[at], prepend=-1))
+    return segment[at[new]], at[new], at[np.append(new[1:], len(at))[: len(new)] - 1] + width
+
+
 def _repeats(segments: pa.Table, width: int) -> pa.RecordBatch:
     """Strings of ``width`` bytes in ``segments`` that one with a smaller id has too, as spans of bytes."""
     data, offsets = text_buffer(segments["body"])
-    sizes, ids, starts = np.diff(offsets), segments["doc_id"].to_numpy(), segments["start"].to_numpy()
+    rows, low, high = _narrowed(data, offsets, width)
+    sizes, ids, starts = high - low, segments["doc_id"].to_numpy()[rows], segments["start"].to_numpy()[rows] + low - offsets[rows]
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    data = data[np.arange(offsets[-1]) + np.repeat(low - offsets[:-1], sizes)]
     text = np.ones(len(data) + len(sizes) + 1, np.uint8)
     text[-1] = 0
     segment = np.repeat(np.arange(len(sizes)), sizes)

@@ -44,18 +44,27 @@ class Queues:
                     self.file.write(part.tobytes())
         self.held = 0
 
-    def get(self, symbol: int, k: int) -> np.ndarray | None:
-        """The ``k``-th batch put into a symbol's queue, if there is one."""
-        if k >= len(self.parts[symbol]):
-            return None
-        part = self.parts[symbol][k]
+    def _read(self, part: np.ndarray | tuple[int, int]) -> np.ndarray:
         if isinstance(part, np.ndarray):
             return part
         self.file.seek(part[0])
         return np.frombuffer(self.file.read(part[1] * ENTRY.itemsize), ENTRY)
 
+    def get(self, symbol: int, k: int) -> tuple[np.ndarray, int]:
+        """What waits in a symbol's queue from its ``k``-th batch on, up to the share of memory, and the number of the batch after it.
+
+        Most batches are small, so that scanning each by itself would cost more than its entries do.
+        """
+        some, size = [], 0
+        for part in self.parts[symbol][k:]:
+            some.append(self._read(part))
+            size += len(some[-1])
+            if size >= self.limit:
+                break
+        return np.concatenate([np.zeros(0, ENTRY), *some], dtype=ENTRY), k + len(some)
+
     def all(self, symbol: int) -> np.ndarray:
-        return np.concatenate([np.zeros(0, ENTRY), *(self.get(symbol, k) for k in range(len(self.parts[symbol])))])
+        return np.concatenate([np.zeros(0, ENTRY), *map(self._read, self.parts[symbol])], dtype=ENTRY)
 
 
 def _range_minima(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -112,11 +121,12 @@ def _induce(text: np.ndarray, rising: np.ndarray, seeds: np.ndarray, meet, memor
     up = _Scan(text, rising, False, memory_entries)
 
     def serve(scan: _Scan, symbol: int) -> np.ndarray | None:
-        k, last = 0, None
-        while (entries := scan.queues.get(symbol, k)) is not None:
+        (entries, k), last = scan.queues.get(symbol, 0), None
+        while len(entries):
             scan(entries)
-            k, last = k + 1, entries
-        return None if last is None else last[-1]["at"]
+            last = entries[-1]["at"]
+            entries, k = scan.queues.get(symbol, k)
+        return last
 
     for symbol in range(SYMBOLS):
         last = serve(up, symbol)
@@ -207,7 +217,7 @@ def _stretch_order(names: np.ndarray, most: int) -> np.ndarray:
     while width < most and len(names):
         after = np.concatenate([rank[width:] + 1, np.zeros(min(width, len(rank)), np.int64)])
         key = rank * (len(names) + 2) + after
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         rank = np.zeros(len(names), np.int64)
         rank[order] = np.cumsum(np.concatenate([[0], np.diff(key[order]) != 0]))
         if rank[order[-1]] == len(names) - 1:

@@ -6,10 +6,11 @@ import hashlib
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from matchlens.llm import byte_dedup, exact_dedup, near_duplicates, repeats, storage, window_dedup
+from matchlens.llm import byte_dedup, exact_dedup, near_duplicates, repeats, storage, suffixes, window_dedup
 from matchlens.llm.suffixes import sorted_suffixes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -166,6 +167,28 @@ def test_suffixes_and_common_prefixes(memory_entries):
             assert data[a : a + n] == data[b : b + n] and data[a + n : a + n + 1] != data[b + n : b + n + 1]
 
 
+def test_suffixes_are_scanned_many_at_a_time(monkeypatch):
+    """Random letters; each symbol's queue is served in a few scans, however many symbols filled it."""
+    scanned, scan = [], suffixes._Scan.__call__
+    monkeypatch.setattr(suffixes._Scan, "__call__", lambda self, entries: (scanned.append(len(entries)), scan(self, entries))[1])
+    text = np.random.default_rng(4).integers(1, 100, 50_000).astype(np.uint8)
+    text[-1] = 0
+    sorted_suffixes(text, 50)
+    assert len(scanned) < 2000
+
+
+def test_only_strings_that_may_be_repeated_are_sorted(monkeypatch):
+    """Invented segments around one short string, of which only the first two have 50 bytes in common."""
+    sizes, sort = [], byte_dedup.sorted_suffixes
+    monkeypatch.setattr(byte_dedup, "sorted_suffixes", lambda text, most: (sizes.append(len(text)), sort(text, most))[1])
+    rng = np.random.default_rng(6)
+    bodies = [rng.bytes(30).hex().encode() + b"sixteen bytes ab" + rng.bytes(30).hex().encode() for _ in range(100)]
+    bodies[1] = b"." + bodies[0][:60] + b"."
+    table = pa.table({"doc_id": range(100), "start": [7] * 100, "body": bodies})
+    assert byte_dedup._repeats(table, 50).to_pylist() == [{"doc_id": 1, "begin": 8, "end": 68}]
+    assert sum(sizes) < 300
+
+
 def test_empty_tables(no_docs):
     for job in (window_dedup.drop_repeated_windows, byte_dedup.drop_repeated_strings, exact_dedup.exact_groups, near_duplicates.near_duplicates):
         assert job(no_docs).count() == 0
