@@ -107,6 +107,7 @@ class PieceEncoder:
         self.model = PieceModel(data)
         self.tokenizer = self.model.tokenizer()
         self.parts = [bytes([int(p[3:5], 16)]) if kind == BYTE else p.replace(MARK, " ").encode() for p, _, kind in self.model.pieces]
+        self.sizes = np.array([len(p) for p in self.parts])
         self.original = sentencepiece.SentencePieceProcessor(model_proto=data)
         self.apart, self.remembered, self.known = self.model.words_apart() and not self.model.charsmap and not self.model.squeezed, remembered, {}
 
@@ -120,12 +121,31 @@ class PieceEncoder:
         # The library's results take far more memory than the ids, so some words at a time.
         for at in range(0, len(new), WORDS_AT_ONCE):
             some = new[at : at + WORDS_AT_ONCE]
-            found.update(zip(some, (np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)), strict=True))
+            found.update(self._word_ids(some))
         for word in new[: max(0, self.remembered - len(self.known))]:
             self.known[word] = found[word]
         known = self.known
         return [np.frombuffer(b"".join([known.get(w) or found[w] for w in words]), "<u4") for words in split]
 
+    def _word_ids(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids.
+
+        Several words are encoded as one text, as the library's cost for a text exceeds that for
+        a word.  No piece reaches into the next word, so the bytes of the pieces tell where a
+        word's ids end.  Words that could merge with a neighbour, or whose bytes the pieces don't
+        tell, are encoded by themselves.
+        """
+        joined = [w for w in words if self.model.has_bytes and w[0] == " " and w[-1] != " " and MARK not in w]
+        single = list(set(words).difference(joined))
+        yield from zip(single, (np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(single, add_special_tokens=False)), strict=True)
+        texts = ["".join(joined[at : at + WORDS_JOINED]) for at in range(0, len(joined), WORDS_JOINED)]
+        ids = np.concatenate([np.zeros(0, "<u4"), *(np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))])
+        ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(w.encode()) for w in joined]), "right")
+        data, begin = ids.tobytes(), 0
+        for word, end in zip(joined, (4 * ends).tolist(), strict=True):
+            yield word, data[begin:end]
+            begin = end
+
     def decode(self, ids: list[np.ndarray]) -> list[str]:
         """Texts of lists of ids.  Where bytes do not form characters the library's own decoder says what they become."""
         lead, out = 1 if self.model.leading_mark else 0, []
@@ -142,6 +162,7 @@ class PieceEncoder:
 
 
 WORDS_AT_ONCE = 4096
+WORDS_JOINED = 32
 encoders: dict[bytes, PieceEncoder] = {}
 
 

@@ -72,6 +72,25 @@ def test_pieces_agree_with_sentencepiece_and_decode_to_the_text(docs, no_docs, t
     assert sentencepiece_backend.encoded(no_docs, model).count() == 0
 
 
+@needs_tokenizers
+def test_new_words_are_encoded_together():
+    """Made-up words, some with blanks or blank marks where they could merge with a neighbour."""
+    with open(os.path.join(FOLDER, "piece_bpe_32k.model"), "rb") as file:
+        encoder = sentencepiece_backend.PieceEncoder(file.read())
+    tokenizer, given = encoder.tokenizer, []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **settings):
+            given.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **settings)
+
+    encoder.tokenizer = Counted()
+    texts = [" ".join(f"wörd{k}x{i}" for k in range(200)) for i in range(10)]
+    texts += ["ends in blanks   ", "   ", "", "a\u2581b \u2581 c\u2581", "\U0001f9ff\u0378 \n\n x", "two  blanks   three"]
+    assert all(encoder.agrees(texts, encoder.encode(texts)))
+    assert len(given) < 200
+
+
 def test_neighbours_of_random_vectors(spark):
     rng = np.random.default_rng(1)
     matrix = rng.standard_normal((3000, 16))
